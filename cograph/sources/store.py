@@ -76,15 +76,18 @@ def resolve_vertices(log: DataFrame, with_ids: bool = False) -> DataFrame:
     """Current vertex table of a vertex log, column by column.
 
     Each of ``community``, ``comm2`` and ``fullrun`` comes from the highest
-    ``batch_id`` that wrote it (non-NULL); NULL if none did.  ``max_by`` is a
-    partial aggregate, so a name written in many batches is combined map-side.
+    ``batch_id`` that wrote it (non-NULL); NULL if none did.  Two different
+    values written in one batch resolve to the larger, so the result does not
+    depend on partitioning.  ``max_by`` is a partial aggregate, so a name
+    written in many batches is combined map-side.
 
     With ``with_ids`` the log is grouped by the name's id instead of the name,
     which adds ``id`` and checks that distinct names have distinct ids in the
     same shuffle.
     """
     latest = [
-        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("batch_id"))).alias(c) for c in VERTEX_COLUMNS
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(F.col("batch_id"), F.col(c)))).alias(c)
+        for c in VERTEX_COLUMNS
     ]
     if not with_ids:
         return log.groupBy("name").agg(*latest)

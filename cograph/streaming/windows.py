@@ -102,7 +102,8 @@ def latest_values(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Current rows of an update log: per key, the row of the highest epoch."""
     values = [c for c in updates.columns if c not in (*keys, "_epoch")]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "_epoch").alias("_v"))
-    return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
+    ordered = [c for c in updates.columns if c != "_epoch"]
+    return latest.select(*[F.col(c) if c in keys else F.col("_v." + c).alias(c) for c in ordered])
 
 
 def run_to_table(
