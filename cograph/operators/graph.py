@@ -129,33 +129,32 @@ def _reach(sc: Column, distance: int) -> Column:
     )
 
 
-def pair_lists(lists: DataFrame, keys: Sequence[str] = ("seq",), distance: int = DEFAULT_DISTANCE) -> DataFrame:
-    """Adds ``_pairs``, each record's proximity pairs as an array, built in its own row.
+def _candidates(lists: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
+    """Every mention pair of a record within ``distance``, as rows ``(keys, x, y)``.
 
-    The sorted list and the reach counts are projected as columns first so the
-    lambdas read them instead of recomputing them.
+    Built inside each record's row: the sorted list and the reach counts are
+    projected as columns first, and the lambdas only slice and pair, so the
+    name test and the orientation run afterwards in generated code.
     """
-    s = lists.select(*keys, "mentions", _sorted_mentions(F.col("mentions")).alias("_s"))
-    s = s.select(*keys, "mentions", "_s", _reach(F.col("_s"), distance).alias("_c"))
+    s = lists.select(*keys, _sorted_mentions(F.col("mentions")).alias("_s"))
+    s = s.select(*keys, "_s", _reach(F.col("_s"), distance).alias("_c"))
     sc, cc = F.col("_s"), F.col("_c")
     pairs = F.flatten(
         F.transform(
             sc,
             lambda x, i: F.transform(
-                F.filter(
-                    F.slice(sc, i + 2, F.get(cc, i) - i - 1),
-                    lambda y: y["name"] != x["name"],
-                ),
-                lambda y: _ordered_pair(x, y),
+                F.slice(sc, i + 2, F.get(cc, i) - i - 1),
+                lambda y: F.struct(x.alias("x"), y.alias("y")),
             ),
         )
     )
-    return s.select(*keys, "mentions", pairs.alias("_pairs"))
+    return s.select(*keys, F.inline(pairs))
 
 
 def _array_pairs(lists: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
     """Pairs of each record built inside its row, with no shuffle."""
-    return pair_lists(lists, keys, distance).select(*keys, F.inline("_pairs"))
+    cands = _candidates(lists, keys, distance).where(F.col("x.name") != F.col("y.name"))
+    return cands.select(*keys, _ordered_pair(F.col("x"), F.col("y")).alias("p")).select(*keys, "p.*")
 
 
 def _banded_pairs(lists: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:

@@ -169,13 +169,12 @@ def persist_communities(store: GraphStore, labels: DataFrame, batch_id: int | No
 def batch_stats(raw: DataFrame, keys: Sequence[str] = ("seq",), distance: int = g.DEFAULT_DISTANCE) -> DataFrame:
     """Size of a batch: records, person mentions and mention pairs, in one row.
 
-    Mentions and pairs are counted inside each record's row and summed, so the
-    whole batch is one scan with a single-row aggregate.
+    Records and mentions come from the mention lists and pairs from the pair
+    rows; one single-row sum over both, so nothing is grouped by key.
     """
     lists = g.mention_lists(raw, keys, on_error="drop")
-    counted = g.pair_lists(lists, keys, distance).select(F.size("mentions").alias("_m"), F.size("_pairs").alias("_p"))
-    return counted.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum("_m"), F.lit(0)).cast("bigint").alias("mentions"),
-        F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("pairs"),
-    )
+    zero = F.lit(0).cast("bigint")
+    sizes = lists.select(F.lit(1).cast("bigint").alias("records"), F.size("mentions").cast("bigint").alias("mentions"), zero.alias("pairs"))
+    pairs = g.proximity_pairs(lists, keys, distance).select(zero.alias("records"), zero.alias("mentions"), F.lit(1).cast("bigint").alias("pairs"))
+    both = sizes.unionByName(pairs)
+    return both.agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in ("records", "mentions", "pairs")])
