@@ -447,11 +447,15 @@ def _windowed(spark: SparkSession, aggregate: DataFrame, keys: list[str]) -> Dat
 
 
 def windowed_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return _windowed(spark, w.windowed_edges(feed_stream(spark, folder)), ["window_start", "src", "dst"])
+    """Co-mention edges per 10-second arrival window sliding by 1 second."""
+    panes = _windowed(spark, w.pane_edges(feed_stream(spark, folder)), ["window_start", "src", "dst"])
+    return w.slide_panes(panes, ["src", "dst"], "weight")
 
 
 def windowed_record_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _windowed(spark, w.windowed_record_counts(feed_stream(spark, folder)), ["window_start"])
+    """Deliveries per 10-second arrival window sliding by 1 second."""
+    panes = _windowed(spark, w.pane_record_counts(feed_stream(spark, folder)), ["window_start"])
+    return w.slide_panes(panes, [], "records")
 
 
 def event_time_windowed_edges(spark: SparkSession, folder: str) -> DataFrame:

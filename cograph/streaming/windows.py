@@ -34,6 +34,60 @@ def _flat_window(df: DataFrame) -> DataFrame:
     )
 
 
+def _seconds(duration: str) -> int:
+    """Whole seconds of a duration such as ``"10 seconds"`` or ``"1 hour"``."""
+    amount, unit = duration.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(amount) * scale
+
+
+def pane_edges(stream: DataFrame, slide: str = "1 second", delay: str = "1 minute", distance: int = g.DEFAULT_DISTANCE) -> DataFrame:
+    """Co-mention edges per tumbling pane of arrival time: ``(window_start, window_end, src, dst, weight)``.
+
+    Panes as long as the slide are the building blocks of sliding windows;
+    :func:`slide_panes` sums them into windows.  Keeping state per pane
+    instead of per sliding window makes it ``size / slide`` times smaller and
+    spares expanding every pair into that many windows.
+    """
+    records = dedupe_deliveries(stream, delay)
+    edges = _edges_with_time(records, "ts", distance)
+    agg = edges.groupBy(F.window("ts", slide), "src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    return _flat_window(agg)
+
+
+def pane_record_counts(stream: DataFrame, slide: str = "1 second", delay: str = "1 minute") -> DataFrame:
+    """Distinct deliveries per tumbling pane of arrival time."""
+    records = dedupe_deliveries(stream, delay)
+    agg = records.groupBy(F.window("ts", slide)).agg(F.count(F.lit(1)).alias("records"))
+    return _flat_window(agg)
+
+
+def slide_panes(panes: DataFrame, keys: Sequence[str], value: str, size: str = "10 seconds", slide: str = "1 second") -> DataFrame:
+    """Sliding windows from panes: each window sums the ``size / slide`` panes it covers.
+
+    ``panes`` has ``window_start`` and ``window_end`` of panes one slide long;
+    windows start at every multiple of ``slide`` (aligned to the epoch), as
+    Spark's sliding windows do.  Only windows holding at least one pane appear.
+    """
+    n = _seconds(size) // _seconds(slide)
+    if n * _seconds(slide) != _seconds(size):
+        raise ValueError("the window size must be a whole number of slides")
+    step = F.make_dt_interval(secs=F.lit(_seconds(slide)))
+    starts = panes.select(
+        *keys,
+        value,
+        F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k"),
+        "window_start",
+    ).withColumn("window_start", F.col("window_start") - step * F.col("_k"))
+    summed = starts.groupBy("window_start", *keys).agg(F.sum(value).cast("bigint").alias(value))
+    return summed.select(
+        "window_start",
+        (F.col("window_start") + F.make_dt_interval(secs=F.lit(_seconds(size)))).alias("window_end"),
+        *keys,
+        value,
+    )
+
+
 def windowed_edges(
     stream: DataFrame,
     size: str = "10 seconds",
@@ -41,11 +95,12 @@ def windowed_edges(
     delay: str = "1 minute",
     distance: int = g.DEFAULT_DISTANCE,
 ) -> DataFrame:
-    """Co-mention edges per sliding arrival-time window.
+    """Co-mention edges per sliding arrival-time window, as one streaming aggregate.
 
     ``(window_start, window_end, src, dst, weight)``; each delivery counts once
     and lands in ``size / slide`` windows.  ``delay`` is how late (in arrival
-    time) a replay or a straggler may still come.
+    time) a replay or a straggler may still come.  For long runs prefer
+    :func:`pane_edges` with :func:`slide_panes`, which keeps less state.
     """
     records = dedupe_deliveries(stream, delay)
     edges = _edges_with_time(records, "ts", distance)
