@@ -90,7 +90,11 @@ def read_zip_lines(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(_unzip_batches, LINES_SCHEMA)
 
 
+def archive_files(spark: SparkSession, glob: str) -> DataFrame:
+    """The zip files matching ``glob`` as ``(path, content)``, read with the binary file source."""
+    return spark.read.format("binaryFile").load(glob).select("path", "content")
+
+
 def read_zip_files(spark: SparkSession, glob: str) -> DataFrame:
-    """Lines of the zip files matching ``glob``, read with the binary file source."""
-    files = spark.read.format("binaryFile").load(glob)
-    return read_zip_lines(files)
+    """Lines of the zip files matching ``glob``."""
+    return read_zip_lines(archive_files(spark, glob))
