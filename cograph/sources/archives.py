@@ -12,12 +12,18 @@ of archives, or ``spark.read.format("binaryFile")`` over a glob of zip files.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# The decoder runs in Python workers; shipping this module's functions by
+# value means executors need pyarrow but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINES_SCHEMA = "path string, entry string, line_no int, value string"
 _ARROW_SCHEMA = pa.schema(
     [("path", pa.string()), ("entry", pa.string()), ("line_no", pa.int32()), ("value", pa.string())]
