@@ -333,6 +333,105 @@ NEAR_DUPLICATE_PAIRS = _near(SIMHASH_TABLE)
 
 WEIGHTED_NEAR_DUPLICATE_PAIRS = _near(WEIGHTED_SIMHASH_TABLE)
 
+# -- typed record fields --------------------------------------------------------
+
+
+def _field_items(field_index: int) -> str:
+    """Rows ``(seq, pos, item)`` of a list field's non-empty items."""
+    return f"""
+items AS (SELECT seq, {_list_items(field_index)} AS its FROM f),
+item_pos AS (SELECT seq, its, generate_subscripts(its, 1) AS i FROM items),
+item_rows AS (SELECT seq, CAST(i - 1 AS INTEGER) AS pos, its[i] AS item FROM item_pos)"""
+
+
+def _pieces(text: str) -> str:
+    """Pieces of a ``#`` tuple with trailing empty pieces dropped."""
+    return f"string_split(regexp_replace({text}, '#+$', ''), '#')"
+
+
+def _is_int(text: str) -> str:
+    return f"regexp_full_match(trim({text}), '[+-]?[0-9]+')"
+
+
+def _coordinate(text: str) -> str:
+    return f"CASE WHEN {text} = '' THEN CAST(0 AS FLOAT) ELSE TRY_CAST({text} AS FLOAT) END"
+
+
+def _location_ok(p: str) -> str:
+    return (
+        f"(len({p}) >= 7 AND {_is_int(p + '[1]')} AND TRY_CAST({p}[1] AS INTEGER) IS NOT NULL"
+        f" AND {_coordinate(p + '[5]')} IS NOT NULL AND {_coordinate(p + '[6]')} IS NOT NULL)"
+    )
+
+
+def _location_struct(p: str) -> str:
+    return (
+        f"{{'location_type': TRY_CAST({p}[1] AS INTEGER), 'name': {p}[2], 'country_code': {p}[3],"
+        f" 'adm1_code': {p}[4], 'latitude': {_coordinate(p + '[5]')}, 'longitude': {_coordinate(p + '[6]')},"
+        f" 'feature_id': {p}[7]}}"
+    )
+
+
+ARTICLE_LOCATIONS = "WITH" + _RECORDS + "," + _field_items(9) + f""",
+parts AS (SELECT seq, pos, {_pieces("item")} AS p FROM item_rows)
+SELECT seq, pos, TRY_CAST(p[1] AS INTEGER) AS location_type, p[2] AS name, p[3] AS country_code,
+       p[4] AS adm1_code, {_coordinate("p[5]")} AS latitude, {_coordinate("p[6]")} AS longitude, p[7] AS feature_id
+FROM parts WHERE {_location_ok("p")}"""
+
+ARTICLE_COUNTS = "WITH" + _RECORDS + "," + _field_items(5) + f""",
+parts AS (SELECT seq, pos, {_pieces("item")} AS p FROM item_rows),
+located AS (
+  SELECT seq, pos, p, CASE WHEN len(p) > 4 THEN {_pieces("array_to_string(p[4:], '#')")} END AS lp FROM parts)
+SELECT seq, pos, p[1] AS count_type, TRY_CAST(p[2] AS BIGINT) AS num, p[3] AS object_type,
+       CASE WHEN len(p) > 4 THEN {_location_struct("lp")} END AS location
+FROM located
+WHERE len(p) >= 3 AND {_is_int("p[2]")} AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL
+  AND (len(p) <= 4 OR {_location_ok("lp")})"""
+
+_TONE_NAMES = ("score", "positive_score", "negative_score", "polarity", "activity_density", "self_density", "word_count")
+
+ARTICLE_TONE = "WITH" + _RECORDS + "," + _field_items(16) + f""",
+parts AS (SELECT seq, pos, {_pieces("item")} AS p FROM item_rows)
+SELECT seq, pos, {", ".join(f"TRY_CAST(p[{i + 1}] AS FLOAT) AS {n}" for i, n in enumerate(_TONE_NAMES))}
+FROM parts
+WHERE len(p) >= 5
+  AND {" AND ".join(f"(len(p) < {i + 1} OR TRY_CAST(p[{i + 1}] AS FLOAT) IS NOT NULL)" for i in range(7))}"""
+
+ORDER_MENTIONS = "WITH" + _RECORDS + "," + _mentions(12, "pm") + """
+SELECT seq, list({'name': name, 'offset': "offset"} ORDER BY "offset", pos) AS mentions FROM pm GROUP BY seq"""
+
+# -- store tables -----------------------------------------------------------------
+
+CREATE_GRAPH_TABLES = """
+SELECT * FROM (VALUES
+  ('entities', 1, 'name', 'string'), ('entities', 2, 'community', 'string'),
+  ('entities', 3, 'comm2', 'string'), ('entities', 4, 'fullrun', 'boolean'),
+  ('entities', 5, 'batch_id', 'bigint'),
+  ('relations', 1, 'src', 'string'), ('relations', 2, 'dst', 'string'),
+  ('relations', 3, 'weight', 'bigint'), ('relations', 4, 'batch_id', 'bigint'),
+  ('sample_relations', 1, 'src', 'string'), ('sample_relations', 2, 'dst', 'string'),
+  ('sample_relations', 3, 'weight', 'bigint'), ('sample_relations', 4, 'batch_id', 'bigint')
+) t(table_name, ordinal, column_name, data_type)"""
+
+READ_RECORD_STREAM = """
+SELECT seq, any_value(ts) AS ts, any_value(host) AS host, any_value(value) AS value FROM gkg_feed GROUP BY seq"""
+
+# -- triangles --------------------------------------------------------------------
+
+TRIANGLE_STATS = "WITH" + _VERTICES + """,
+s AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM relations WHERE src <> dst),
+ends AS (SELECT a AS name FROM s UNION ALL SELECT b FROM s),
+deg AS (SELECT name, count(*) AS degree FROM ends GROUP BY name),
+tri AS (
+  SELECT x.a AS u, x.b AS v, y.b AS w FROM s x JOIN s y ON x.a = y.a AND x.b < y.b
+  JOIN s z ON z.a = x.b AND z.b = y.b),
+per AS (SELECT name, count(*) AS t FROM (SELECT u AS name FROM tri UNION ALL SELECT v FROM tri UNION ALL SELECT w FROM tri) GROUP BY name),
+names AS (SELECT name FROM v UNION SELECT name FROM deg)
+SELECT n.name, CAST(coalesce(d.degree, 0) AS BIGINT) AS degree, CAST(coalesce(p.t, 0) AS BIGINT) AS triangles,
+       CASE WHEN coalesce(d.degree, 0) >= 2 THEN 2.0 * coalesce(p.t, 0) / (d.degree * (d.degree - 1)) ELSE 0.0 END AS clustering
+FROM names n LEFT JOIN deg d ON d.name = n.name LEFT JOIN per p ON p.name = n.name"""
+
+
 #: Job name to the statement stating its result.
 ORACLES: dict[str, str] = {
     "read_vertices": READ_VERTICES,
@@ -376,6 +475,14 @@ ORACLES: dict[str, str] = {
     "stream_append": STREAM_APPEND,
     "stream_refresh": STREAM_REFRESH,
     "windowed_record_counts": WINDOWED_RECORD_COUNTS,
+    "article_locations": ARTICLE_LOCATIONS,
+    "article_counts": ARTICLE_COUNTS,
+    "article_tone": ARTICLE_TONE,
+    "order_mentions": ORDER_MENTIONS,
+    "create_graph_tables": CREATE_GRAPH_TABLES,
+    "compact_store": READ_EDGES,
+    "read_record_stream": READ_RECORD_STREAM,
+    "triangle_stats": TRIANGLE_STATS,
     "windowed_edges": WINDOWED_EDGES,
     "shingle_table": SHINGLE_TABLE,
     "simhash_table": SIMHASH_TABLE,
