@@ -22,9 +22,16 @@ from cograph.functions import fields as fx
 ON_ERROR = ("fail", "drop")
 
 
-def distinct_records(feed: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per delivery: replayed deliveries share ``key`` and are copies."""
-    return feed.dropDuplicates([key])
+def distinct_records(feed: DataFrame, key: str = "seq", exact_copies: bool = True) -> DataFrame:
+    """One row per delivery.
+
+    A replayed delivery repeats its ``key`` with an identical row, so a
+    distinct over whole rows keeps one row per key and runs as a hash
+    aggregate.  Pass ``exact_copies=False`` for feeds whose repeats may differ
+    in other columns: then one arbitrary row per key is kept, at the price of
+    a sort-based aggregate.
+    """
+    return feed.distinct() if exact_copies else feed.dropDuplicates([key])
 
 
 def _check_on_error(on_error: str) -> None:
