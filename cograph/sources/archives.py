@@ -87,13 +87,27 @@ def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield flush()
 
 
-def read_zip_lines(archives: DataFrame) -> DataFrame:
+def spread(archives: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Archives over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A small archive table may be one file and so one task; moving its
+    compressed bytes is cheap and lets every core unzip and parse.  A table
+    that already has enough partitions is left alone, so large loads never
+    pay for an extra shuffle.
+    """
+    want = min_partitions or archives.sparkSession.sparkContext.defaultParallelism
+    if archives.rdd.getNumPartitions() >= want:
+        return archives
+    return archives.repartition(want)
+
+
+def read_zip_lines(archives: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Every line of every entry of every archive: ``(path, entry, line_no, value)``.
 
     An archive repeated under another path yields its lines again under that
     path.  Entries are decoded as UTF-8 (undecodable bytes become U+FFFD).
     """
-    return archives.select("path", "content").mapInArrow(_unzip_batches, LINES_SCHEMA)
+    return spread(archives.select("path", "content"), min_partitions).mapInArrow(_unzip_batches, LINES_SCHEMA)
 
 
 def archive_files(spark: SparkSession, glob: str) -> DataFrame:

@@ -130,19 +130,22 @@ def _col_or_null(df: DataFrame, c: str):
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for jobs' own tables: the session's ``spark.checkpoint.dir``.
+    """The shared folder for jobs' own tables: the session's checkpoint folder.
 
-    Executors on every node must see this folder, so nothing falls back to a
-    machine-local temporary directory.
+    Taken from ``spark.checkpoint.dir`` or, failing that, from the folder set
+    with ``SparkContext.setCheckpointDir``.  Executors on every node must see
+    this folder, so nothing falls back to a machine-local temporary directory.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster")
 
 
 def scratch_path(spark: SparkSession, prefix: str) -> str:
