@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
 SCHEMAS["sample_relations"] = SCHEMAS["relations"]
 TABLES = ("entities", "relations", "sample_relations")
 
+BATCH_REGISTRY_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("table_name", T.StringType())]
+)
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("record_key", T.StringType()),
@@ -172,6 +176,7 @@ class GraphStore:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.seeds = dict(seeds or {})
+        self._seed_max: int | None = None
         unknown = set(self.seeds) - set(TABLES)
         if unknown:
             raise ValueError(f"unknown store tables {sorted(unknown)}")
@@ -268,11 +273,25 @@ class GraphStore:
     # -- batches -----------------------------------------------------------
 
     def max_batch_id(self) -> int:
-        """Highest batch id written to any log (0 for an empty store)."""
-        frames = [self.log(t).select("batch_id") for t in TABLES]
-        stacked = frames[0].unionByName(frames[1]).unionByName(frames[2])
-        value = stacked.agg(F.max("batch_id")).first()[0]
-        return int(value) if value is not None else 0
+        """Highest batch id written to any log (0 for an empty store).
+
+        The store's own batches are looked up in its small batch registry, so
+        this does not scan the logs; seed logs are scanned once per store
+        object, since they never change.
+        """
+        if self._seed_max is None:
+            seeds = [self._seed(t) for t in TABLES if t in self.seeds]
+            found = 0
+            if seeds:
+                stacked = seeds[0].select("batch_id")
+                for other in seeds[1:]:
+                    stacked = stacked.unionByName(other.select("batch_id"))
+                value = stacked.agg(F.max("batch_id")).first()[0]
+                found = int(value) if value is not None else 0
+            self._seed_max = found
+        registry = self._read(self._meta("batches") if self.root else None, BATCH_REGISTRY_SCHEMA)
+        own = registry.agg(F.max("batch_id")).first()[0] if registry is not None else None
+        return max(self._seed_max, int(own) if own is not None else 0)
 
     def next_batch_id(self) -> int:
         return self.max_batch_id() + 1
@@ -296,6 +315,12 @@ class GraphStore:
             .partitionBy("batch_id")
             .parquet(self.path(table))
         )
+        self._register(batch_id, table)
+
+    def _register(self, batch_id: int, table: str) -> None:
+        """Records a written batch in the registry (one tiny file per write)."""
+        entry = self.spark.createDataFrame([(batch_id, table)], BATCH_REGISTRY_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._meta("batches"))
 
     def write_vertices(self, updates: DataFrame, batch_id: int) -> None:
         """One vertex batch: each row writes its non-NULL columns for its name."""
