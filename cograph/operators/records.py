@@ -216,6 +216,20 @@ def malformed_items(raw: DataFrame, keys: Sequence[str] = ("seq",), fields: Sequ
     return raw.select(*keys, F.inline(rejected_items(F.col("value"), fields)))
 
 
+def malformed_summary(raw: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
+    """Rejected items per field: ``(field, items, records)``.
+
+    ``records`` counts the records holding at least one rejected item in that
+    field.  A data-quality view of the quarantine that needs no free-text
+    reason.
+    """
+    bad = malformed_items(raw, keys)
+    per_record = bad.groupBy("field", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    return per_record.groupBy("field").agg(
+        F.sum("_n").cast("bigint").alias("items"), F.count(F.lit(1)).alias("records")
+    )
+
+
 def articles(raw: DataFrame, keys: Sequence[str] = ("seq",), on_error: str = "fail") -> DataFrame:
     """Full records (at least 23 fields) as one typed, nested row each."""
     _check_on_error(on_error)

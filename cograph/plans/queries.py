@@ -193,6 +193,12 @@ def detect_communities(spark: SparkSession, folder: str) -> DataFrame:
     return c.detect_communities(read_vertices(spark, folder), read_edges(spark, folder))
 
 
+def community_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, internal and boundary weight, and conductance of each detector community."""
+    labels = label_communities(spark, folder).select("name", "community")
+    return c.community_quality(labels, read_edges(spark, folder))
+
+
 def update_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Labels revised around the feed's new edges."""
     current = label_communities(spark, folder).select("name", "community")
@@ -259,6 +265,11 @@ def malformed_items(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected items and affected records per field of the feed."""
+    return r.malformed_summary(feed_records(spark, folder))
+
+
 def read_zip_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every zipped archive."""
     return read_zip_lines(table(spark, folder, "gkg_archives"))

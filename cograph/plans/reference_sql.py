@@ -432,6 +432,23 @@ SELECT n.name, CAST(coalesce(d.degree, 0) AS BIGINT) AS degree, CAST(coalesce(p.
 FROM names n LEFT JOIN deg d ON d.name = n.name LEFT JOIN per p ON p.name = n.name"""
 
 
+COMMUNITY_QUALITY = "WITH" + _VERTICES + "," + _EDGES + """,
+lab AS (SELECT v.name, coalesce(l.community, v.name) AS community FROM v LEFT JOIN community_labels l ON l.id = v.name),
+ends AS (SELECT e.weight, ls.community AS cs, ld.community AS cd
+         FROM e LEFT JOIN lab ls ON ls.name = e.src LEFT JOIN lab ld ON ld.name = e.dst),
+sides AS (
+  SELECT cs AS community, 1 AS n, weight AS w, 0 AS b FROM ends WHERE cs = cd
+  UNION ALL SELECT cs, 0, 0, weight FROM ends WHERE cs IS NOT NULL AND cs IS DISTINCT FROM cd
+  UNION ALL SELECT cd, 0, 0, weight FROM ends WHERE cd IS NOT NULL AND cd IS DISTINCT FROM cs),
+per AS (SELECT community, sum(n) AS ie, sum(w) AS iw, sum(b) AS bw FROM sides GROUP BY community),
+mem AS (SELECT community, count(*) AS members FROM lab GROUP BY community)
+SELECT m.community, m.members, CAST(coalesce(p.ie, 0) AS BIGINT) AS internal_edges,
+       CAST(coalesce(p.iw, 0) AS BIGINT) AS internal_weight, CAST(coalesce(p.bw, 0) AS BIGINT) AS boundary_weight,
+       CASE WHEN 2 * coalesce(p.iw, 0) + coalesce(p.bw, 0) > 0
+            THEN coalesce(p.bw, 0) / (2 * coalesce(p.iw, 0) + coalesce(p.bw, 0)) ELSE 0.0 END AS conductance
+FROM mem m LEFT JOIN per p ON p.community = m.community"""
+
+
 #: Job name to the statement stating its result.
 ORACLES: dict[str, str] = {
     "read_vertices": READ_VERTICES,
@@ -483,6 +500,7 @@ ORACLES: dict[str, str] = {
     "compact_store": READ_EDGES,
     "read_record_stream": READ_RECORD_STREAM,
     "triangle_stats": TRIANGLE_STATS,
+    "community_quality": COMMUNITY_QUALITY,
     "windowed_edges": WINDOWED_EDGES,
     "shingle_table": SHINGLE_TABLE,
     "simhash_table": SIMHASH_TABLE,

@@ -75,3 +75,14 @@ def test_articles_skip_short_records_and_keep_order(spark):
 def test_unknown_error_mode_is_refused(spark):
     with pytest.raises(ValueError):
         r.person_mentions(_raw(spark, ""), on_error="ignore")
+
+
+def test_malformed_summary_counts_items_and_records(spark):
+    rows = [
+        (1, record("r1", {12: "Ann;Bo,x;Cy,3", 9: "1#A#B#C#1#2#"})),
+        (2, record("r2", {12: "Dee"})),
+        (3, record("r3", {12: "Eve,1"})),
+    ]
+    raw = spark.createDataFrame(rows, "seq bigint, value string")
+    got = {(x.field, x.items, x.records) for x in r.malformed_summary(raw).collect()}
+    assert got == {(12, 3, 2), (9, 1, 1)}
