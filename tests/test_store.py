@@ -111,3 +111,18 @@ def test_stream_append_counts_each_epoch_once(spark, scratch):
     edges = {(r.src, r.dst): r.weight for r in restarted.graph().edges.collect()}
     assert edges == {("A", "B"): 2, ("A", "C"): 1, ("B", "C"): 1}
     assert {r.name for r in restarted.graph().vertices.collect()} == {"A", "B", "C"}
+
+
+def test_stream_refresh_samples_once_and_replays_safely(spark, scratch):
+    store = GraphStore(spark, scratch + "/store")
+    rows = [(i, mentions_record(f"r{i}", f"N{i},0;M{i},5")) for i in range(5)]
+    feed = spark.createDataFrame(rows, "seq bigint, value string")
+    batch.accumulate_record_edges(store, feed)
+    batch.upsert_record_vertices(store, feed)
+    job = u.StreamRefresh(store, 2, scratch + "/checkpoint")
+    delivery = spark.createDataFrame([(9, mentions_record("r9", "M0,0;N0,3;Z,9"))], "seq bigint, value string")
+    job.apply(delivery, 0)
+    restarted = u.StreamRefresh(store, 2, scratch + "/checkpoint")
+    restarted.apply(delivery, 0)
+    edges = {(r.src_name, r.dst_name): r.weight for r in restarted.reload(materialize=False).edges.collect()}
+    assert edges == {("M0", "N0"): 2, ("M1", "N1"): 1, ("M0", "Z"): 1, ("N0", "Z"): 1}
