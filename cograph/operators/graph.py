@@ -187,11 +187,16 @@ def _banded_pairs(lists: DataFrame, keys: Sequence[str], distance: int) -> DataF
     return kept.select(*keys, _ordered_pair(x, y).alias("p")).select(*keys, "p.*")
 
 
+#: In ``method="auto"``, records with more mentions than this use the band join.
+ROW_PAIRING_LIMIT = 4096
+
+
 def proximity_pairs(
     lists: DataFrame,
     keys: Sequence[str] = ("seq",),
     distance: int = DEFAULT_DISTANCE,
     method: str = "array",
+    array_limit: int = ROW_PAIRING_LIMIT,
 ) -> DataFrame:
     """Unordered pairs of differently named mentions of one record within ``distance``.
 
@@ -199,7 +204,10 @@ def proximity_pairs(
     with ``pos_a < pos_b``; the gap is inclusive.  Repeated mentions give
     repeated pairs.  ``method="array"`` pairs inside each record's row without
     a shuffle; ``method="join"`` uses a band join on offset bins, which spreads
-    one record over many tasks.  Both give the same rows.
+    one record over many tasks and streams its pairs instead of holding them
+    in one row.  ``method="auto"`` pairs records of up to ``array_limit``
+    mentions in their rows and joins the rest; it reads ``lists`` twice, so
+    give it cached input.  All give the same rows.
     """
     if distance < 0:
         raise ValueError("distance must not be negative")
@@ -207,6 +215,10 @@ def proximity_pairs(
         return _array_pairs(lists, keys, distance)
     if method == "join":
         return _banded_pairs(lists, keys, distance)
+    if method == "auto":
+        small = lists.where(F.size("mentions") <= array_limit)
+        large = lists.where(F.size("mentions") > array_limit)
+        return _array_pairs(small, keys, distance).unionByName(_banded_pairs(large, keys, distance))
     raise ValueError(f"unknown pairing method {method!r}")
 
 

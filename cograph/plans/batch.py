@@ -65,7 +65,9 @@ def write_record_batch(
         lists = parsed.select(*keys, "mentions")
         bad = parsed.select(*keys, F.inline("bad"))
         vertices = g.extract_vertices(lists, label=vertex_columns)
-        edges = g.edge_weights(g.proximity_pairs(lists, keys, distance))
+        # The lists are cached, so records too long to pair in one row can
+        # take the band join without parsing the batch again.
+        edges = g.edge_weights(g.proximity_pairs(lists, keys, distance, method="auto"))
         store.write_vertices(vertices, batch_id)
         store.write_edges(edges, batch_id, edge_table)
         store.write_quarantine(

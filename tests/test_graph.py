@@ -88,15 +88,15 @@ mention = st.tuples(names, st.integers(min_value=-50, max_value=3000))
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.lists(mention, max_size=12), min_size=1, max_size=4))
-def test_both_pairing_methods_match_brute_force(spark, recs):
+def test_pairing_methods_match_brute_force(spark, recs):
     rows = [(i, mentions_record(f"r{i}", ";".join(f"{n},{o}" for n, o in ms))) for i, ms in enumerate(recs)]
     lists = g.mention_lists(_raw(spark, rows))
     expected = Counter()
     for ms in recs:
         expected.update(_brute_force(ms, 1000))
-    for method in ("array", "join"):
+    for method, limit in (("array", 0), ("join", 0), ("auto", 5)):
         got = Counter()
-        for r in g.edge_weights(g.proximity_pairs(lists, method=method)).collect():
+        for r in g.edge_weights(g.proximity_pairs(lists, method=method, array_limit=limit)).collect():
             got[(r.src, r.dst)] = r.weight
         assert got == expected, method
 
