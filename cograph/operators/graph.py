@@ -25,9 +25,6 @@ from cograph.operators import records
 #: Largest gap in characters between two mentions that still links them.
 DEFAULT_DISTANCE = 1000
 
-PAIR_COLUMNS = ("pos_a", "pos_b", "name_a", "name_b", "offset_a", "offset_b")
-
-
 @dataclass(frozen=True)
 class Graph:
     """Vertices ``(name, community, fullrun, ...)`` and edges ``(src, dst, weight)``."""
@@ -51,17 +48,6 @@ def mention_lists(
     return raw.select(*keys, records.mention_array(F.col("value"), index, on_error).alias("mentions"))
 
 
-def lists_from_mentions(mentions: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
-    """Mention lists from exploded mention rows ``(keys, pos, name, offset)``.
-
-    Use this for positioned mentions that come from elsewhere than a record
-    line; it groups by record, so it costs one shuffle.
-    """
-    return mentions.groupBy(*keys).agg(
-        F.collect_list(F.struct("pos", "name", "offset")).alias("mentions")
-    )
-
-
 def order_mentions(lists: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
     """Each record's mentions as ``(name, offset)`` sorted by offset, ties by pos."""
     ordered = F.array_sort(

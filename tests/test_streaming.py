@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from cograph.operators import graph as g
 from cograph.plans import queries
 from cograph.sources.feed import read_record_stream
 from cograph.sources.store import GraphStore
@@ -78,3 +77,24 @@ def test_event_time_windows_are_exact_without_late_records(spark):
     df = spark.createDataFrame(rows, "seq bigint, value string")
     got = {(str(r.window_start), r.src, r.dst): r.weight for r in w.event_time_windowed_edges(df).collect()}
     assert got == {("2026-03-01 01:00:00", "A", "B"): 2, ("2026-03-01 02:00:00", "A", "C"): 1}
+
+
+def test_text_stream_of_raw_lines(spark, scratch):
+    from cograph.sources.feed import read_text_stream
+
+    from .records import mentions_record
+
+    landing = os.path.join(scratch, "text")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.txt"), "w") as fh:
+        fh.write(mentions_record("r1", "A,0;B,5") + "\n" + mentions_record("r2", "A,0;B,9") + "\n")
+    stream = read_text_stream(spark, landing)
+    out = os.path.join(scratch, "out")
+    query = (
+        stream.select("ts", "value").writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", out + "_ck").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    lines = spark.read.parquet(out)
+    edges = queries.g.records_to_graph(lines, keys=("ts",)).edges.collect()
+    assert [(r.src, r.dst, r.weight) for r in edges] == [("A", "B", 2)]
