@@ -17,6 +17,7 @@ Fingerprints are held as unsigned 32-bit values in ``bigint``.
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,6 +138,26 @@ def _blocks(n_blocks: int) -> list[int]:
     return masks
 
 
+def choose_blocks(distinct_fingerprints: int, max_distance: int, largest: int = 16) -> int:
+    """Block count that minimises the rows of the candidate join.
+
+    Each fingerprint is keyed once per combination of ``blocks - max_distance``
+    blocks, and each key bucket pairs up everything in it.  More blocks mean
+    more keys per fingerprint but longer keys, so fewer candidates; the best
+    count grows with the number of distinct fingerprints.
+    """
+    n = max(distinct_fingerprints, 1)
+    best, best_cost = None, None
+    for b in range(max_distance + 1, min(largest, BITS) + 1):
+        keys = comb(b, b - max_distance)
+        # The shortest keys (the smallest blocks) give the most crowded buckets.
+        key_bits = bin(sum(_blocks(b)[max_distance:])).count("1")
+        cost = n * keys + keys * n * n / 2 ** (key_bits + 1)
+        if best_cost is None or cost < best_cost:
+            best, best_cost = b, cost
+    return best
+
+
 def near_duplicate_pairs(fps: DataFrame, max_distance: int = 3, blocks: int | None = None) -> DataFrame:
     """Document pairs whose fingerprints differ in at most ``max_distance`` bits.
 
@@ -144,20 +165,22 @@ def near_duplicate_pairs(fps: DataFrame, max_distance: int = 3, blocks: int | No
     runs on distinct fingerprints: the 32 bits are cut into ``blocks`` blocks,
     and two fingerprints within the distance agree on at least
     ``blocks - max_distance`` whole blocks, so joining on every combination of
-    that many blocks finds every pair.  Each pair is kept only under the first
+    that many blocks finds every pair.  Without ``blocks`` the count is chosen
+    from the number of distinct fingerprints (:func:`choose_blocks`).  Each
+    pair is kept only under the first
     combination it matches, so no distinct is needed.  Documents sharing a
     fingerprint pair up at distance 0.
     """
     k = max_distance
     if not 0 <= k < BITS:
         raise ValueError("max_distance must be between 0 and 31")
-    n_blocks = blocks or max(2 * k, k + 1)
+    distinct = fps.select("simhash").distinct()
+    n_blocks = blocks or choose_blocks(distinct.count(), k)
     if n_blocks <= k or n_blocks > BITS:
         raise ValueError("blocks must exceed max_distance and be at most 32")
     masks = _blocks(n_blocks)
     combos = [sum(masks[i] for i in c) for c in combinations(range(n_blocks), n_blocks - k)]
 
-    distinct = fps.select("simhash").distinct()
     keyed = distinct.select(
         "simhash",
         F.posexplode(F.array(*[F.col("simhash").bitwiseAND(F.lit(m)) for m in combos])).alias("combo", "key"),
