@@ -38,6 +38,13 @@ def _side(edge_log: DataFrame, names: DataFrame, key: str, other: str) -> DataFr
     )
 
 
+def _both_sides(edge_log: DataFrame, names: DataFrame) -> DataFrame:
+    """Neighbour rows of both orientations, tagged with the side the name is on."""
+    out = _side(edge_log, names, "src", "dst")
+    inbound = _side(edge_log, names, "dst", "src").where(F.col("name") != F.col("neighbor"))
+    return out.unionByName(inbound)
+
+
 def neighbors(edge_log: DataFrame, names: DataFrame, direction: str = "out") -> DataFrame:
     """Neighbours of ``names`` in the stored graph: ``(name, neighbor, weight)``.
 
@@ -47,11 +54,9 @@ def neighbors(edge_log: DataFrame, names: DataFrame, direction: str = "out") ->
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {DIRECTIONS}")
-    out = _side(edge_log, names, "src", "dst")
     if direction == "out":
-        return out.drop("_side")
-    inbound = _side(edge_log, names, "dst", "src").where(F.col("name") != F.col("neighbor"))
-    return out.unionByName(inbound).drop("_side")
+        return _side(edge_log, names, "src", "dst").drop("_side")
+    return _both_sides(edge_log, names).drop("_side")
 
 
 def neighbor_lookup(edge_log: DataFrame, name: str, direction: str = "out") -> DataFrame:
@@ -97,12 +102,10 @@ def lookup_session(names: DataFrame, vertex_log: DataFrame, edge_log: DataFrame)
     """
     wanted = _names(names)
     found = vertex_log.select("name").join(wanted, "name", "left_semi").distinct().withColumn("found", F.lit(True))
-    both = neighbors(edge_log, wanted, "both")
-    out = _side(edge_log, wanted, "src", "dst")
-    stats = (
-        both.groupBy("name")
-        .agg(F.count(F.lit(1)).alias("degree"), F.sum("weight").alias("strength"))
-        .join(out.groupBy("name").agg(F.count(F.lit(1)).alias("out_degree")), "name", "left")
+    stats = _both_sides(edge_log, wanted).groupBy("name").agg(
+        F.count(F.lit(1)).alias("degree"),
+        F.sum("weight").alias("strength"),
+        F.count_if(F.col("_side") == "src").alias("out_degree"),
     )
     return (
         wanted.join(found, "name", "left")

@@ -478,7 +478,9 @@ def stream_batches(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "batch-stats")
 
     def record(df: DataFrame, epoch: int) -> None:
-        batch.batch_stats(df).withColumn("batch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(out)
+        # One partition per micro-batch: a replayed micro-batch replaces its row.
+        stats = batch.batch_stats(df).withColumn("batch", F.lit(epoch).cast("bigint"))
+        stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
 
     u.stream_batches(feed_stream(spark, folder), record, out + "_checkpoint")
     return spark.read.schema("records bigint, mentions bigint, pairs bigint, batch bigint").parquet(out).select(
