@@ -98,3 +98,29 @@ def test_text_stream_of_raw_lines(spark, scratch):
     lines = spark.read.parquet(out)
     edges = queries.g.records_to_graph(lines, keys=("ts",)).edges.collect()
     assert [(r.src, r.dst, r.weight) for r in edges] == [("A", "B", 2)]
+
+
+def test_event_time_windows_count_records_within_lateness(spark, scratch):
+    def line(rid, date, mentions):
+        # Field 1 is the record's date, field 12 its person mentions.
+        return f"{rid}\t{date}\t" + "\t" * 10 + mentions
+
+    landing = os.path.join(scratch, "feed")
+    first = [(1, line("r1", "20260301100000", "A,0;B,5")), (2, line("r2", "20260301103000", "A,0;C,5"))]
+    second = [
+        (3, line("r3", "20260301083000", "A,0;B,5")),  # 2 hours behind the newest: must count
+        (4, line("r4", "20260301050000", "A,0;D,5")),  # 5.5 hours behind: may be dropped
+        (3, line("r3", "20260301083000", "A,0;B,5")),  # replayed delivery
+    ]
+    schema = "seq bigint, ts timestamp, host string, value string"
+    for name, rows in (("f1", first), ("f2", second)):
+        df = spark.createDataFrame([(s, None, None, v) for s, v in rows], "seq bigint, ts timestamp, host string, value string")
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, name))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
+    out = os.path.join(scratch, "windows")
+    rows = w.run_to_table(w.event_time_windowed_edges(stream), ["window_start", "src", "dst"], out, out + "_ck").collect()
+    got = {(str(r.window_start), r.src, r.dst): r.weight for r in rows}
+    assert got[("2026-03-01 10:00:00", "A", "B")] == 1
+    assert got[("2026-03-01 10:00:00", "A", "C")] == 1
+    assert got[("2026-03-01 08:00:00", "A", "B")] == 1
+    assert got.get(("2026-03-01 05:00:00", "A", "D"), 0) in (0, 1)
