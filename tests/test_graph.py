@@ -99,6 +99,13 @@ def test_pairing_methods_match_brute_force(spark, recs):
         for r in g.edge_weights(g.proximity_pairs(lists, method=method, array_limit=limit)).collect():
             got[(r.src, r.dst)] = r.weight
         assert got == expected, method
+    assert all(src.encode() < dst.encode() for src, dst in expected)
+    # The order of items in the field does not matter.
+    reversed_rows = [(i, mentions_record(f"r{i}", ";".join(f"{n},{o}" for n, o in reversed(ms)))) for i, ms in enumerate(recs)]
+    again = Counter()
+    for r in g.records_to_graph(_raw(spark, reversed_rows)).edges.collect():
+        again[(r.src, r.dst)] = r.weight
+    assert again == expected
 
 
 def test_repeated_lines_count_twice(spark):
