@@ -5,6 +5,9 @@ from __future__ import annotations
 import io
 import zipfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from cograph.operators import graph as g
 from cograph.plans import batch
 from cograph.sources.archives import entry_lines, read_zip_lines
@@ -56,3 +59,25 @@ def test_bulk_load_equals_graph_of_lines(spark, scratch):
     assert got == expected == {("Alice", "Bob"): 3, ("Alice", "Carol"): 2, ("Bob", "Carol"): 3}
     batch.bulk_load(store, _archives(spark), batch_id=bid)
     assert {(r.src, r.dst): r.weight for r in store.edges().collect()} == expected
+
+
+lines = st.lists(st.text(alphabet="ab é\tЖ", max_size=6), max_size=6)
+entry = st.tuples(lines, st.sampled_from(["\n", "\r\n"]), st.booleans())
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(entry, min_size=1, max_size=4))
+def test_zip_round_trip(spark, entries):
+    files, expected = [], []
+    for k, (text_lines, ending, final) in enumerate(entries):
+        data = ending.join(text_lines) + (ending if final and text_lines else "")
+        files.append((f"e{k}.txt", data))
+        want = list(text_lines)
+        if want and not final and want[-1] == "":
+            want.pop()
+        if data == "":
+            want = []
+        expected += [(f"e{k}.txt", n, v) for n, v in enumerate(want, start=1)]
+    archives = spark.createDataFrame([("x.zip", _zip(files))], "path string, content binary")
+    got = sorted((r.entry, r.line_no, r.value) for r in read_zip_lines(archives).collect())
+    assert got == sorted(expected)
