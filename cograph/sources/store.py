@@ -54,6 +54,8 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 SCHEMAS["sample_relations"] = SCHEMAS["relations"]
 TABLES = ("entities", "relations", "sample_relations")
+#: Columns written with Parquet bloom filters, for point lookups on unsorted columns.
+BLOOM_FILTERED = {"relations": ("dst",), "sample_relations": ("dst",)}
 
 BATCH_REGISTRY_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("table_name", T.StringType())]
@@ -307,14 +309,15 @@ class GraphStore:
             else:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         # Sorting each file by the lookup key lets Parquet statistics skip
-        # row groups for point lookups on names.
+        # row groups for point lookups on names; a bloom filter does the same
+        # for the edge column that is not sorted.
         out = df.select(*cols).sortWithinPartitions(*sort_by)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path(table))
-        )
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        for column in BLOOM_FILTERED.get(table, ()):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+            # Sized to the values actually written rather than the 1 MB default.
+            writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+        writer.partitionBy("batch_id").parquet(self.path(table))
         self._register(batch_id, table)
 
     def _register(self, batch_id: int, table: str) -> None:
