@@ -449,6 +449,47 @@ SELECT m.community, m.members, CAST(coalesce(p.ie, 0) AS BIGINT) AS internal_edg
 FROM mem m LEFT JOIN per p ON p.community = m.community"""
 
 
+def _listed(statement: str, value: str, where: str = "") -> str:
+    """Per record, the rows of ``statement`` as a list in ``pos`` order."""
+    return f"(SELECT seq, list({value} ORDER BY pos) AS l FROM ({statement}) {where} GROUP BY seq)"
+
+
+_COUNT_VALUE = "{'count_type': count_type, 'num': num, 'object_type': object_type, 'location': location}"
+_LOCATION_VALUE = (
+    "{'location_type': location_type, 'name': name, 'country_code': country_code, 'adm1_code': adm1_code,"
+    " 'latitude': latitude, 'longitude': longitude, 'feature_id': feature_id}"
+)
+_TONE_VALUE = "{" + ", ".join(f"'{n}': {n}" for n in _TONE_NAMES) + "}"
+_MENTION_VALUE = """{'name': name, 'offset': "offset"}"""
+
+ARTICLES = f"""
+WITH full_records AS (
+  SELECT seq, string_split(value, chr(9)) AS fs
+  FROM (SELECT seq, any_value(value) AS value FROM gkg_feed GROUP BY seq)
+  WHERE len(string_split(value, chr(9))) >= 23),
+counts AS {_listed(ARTICLE_COUNTS, _COUNT_VALUE)},
+themes AS {_listed(ARTICLE_THEMES, "theme")},
+locations AS {_listed(ARTICLE_LOCATIONS, _LOCATION_VALUE)},
+persons AS {_listed(ARTICLE_ENTITIES, "name", "WHERE kind = 'person'")},
+person_mentions AS {_listed(PERSON_MENTIONS, _MENTION_VALUE)},
+organizations AS {_listed(ARTICLE_ENTITIES, "name", "WHERE kind = 'organization'")},
+organization_mentions AS {_listed(ORGANIZATION_MENTIONS, _MENTION_VALUE)},
+tone AS {_listed(ARTICLE_TONE, _TONE_VALUE)},
+all_names AS {_listed(ARTICLE_NAMES, "name")}
+SELECT r.seq, coalesce(r.fs[1], '') AS record_id, coalesce(r.fs[2], '') AS date,
+       CASE WHEN {_is_int("r.fs[3]")} THEN TRY_CAST(trim(r.fs[3]) AS INTEGER) END AS source_collection_id,
+       coalesce(r.fs[4], '') AS source_name, coalesce(r.fs[5], '') AS document_id,
+       coalesce(c.l, []) AS counts, coalesce(th.l, []) AS themes, coalesce(lo.l, []) AS locations,
+       coalesce(pe.l, []) AS persons, coalesce(pm.l, []) AS person_mentions,
+       coalesce(og.l, []) AS organizations, coalesce(om.l, []) AS organization_mentions,
+       coalesce(tn.l, []) AS tone, coalesce(an.l, []) AS all_names
+FROM full_records r
+LEFT JOIN counts c USING (seq) LEFT JOIN themes th USING (seq) LEFT JOIN locations lo USING (seq)
+LEFT JOIN persons pe USING (seq) LEFT JOIN person_mentions pm USING (seq)
+LEFT JOIN organizations og USING (seq) LEFT JOIN organization_mentions om USING (seq)
+LEFT JOIN tone tn USING (seq) LEFT JOIN all_names an USING (seq)"""
+
+
 #: Job name to the statement stating its result.
 ORACLES: dict[str, str] = {
     "read_vertices": READ_VERTICES,
@@ -495,6 +536,7 @@ ORACLES: dict[str, str] = {
     "article_locations": ARTICLE_LOCATIONS,
     "article_counts": ARTICLE_COUNTS,
     "article_tone": ARTICLE_TONE,
+    "articles": ARTICLES,
     "order_mentions": ORDER_MENTIONS,
     "create_graph_tables": CREATE_GRAPH_TABLES,
     "compact_store": READ_EDGES,
