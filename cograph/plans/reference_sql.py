@@ -490,6 +490,25 @@ LEFT JOIN organizations og USING (seq) LEFT JOIN organization_mentions om USING
 LEFT JOIN tone tn USING (seq) LEFT JOIN all_names an USING (seq)"""
 
 
+def _positions(field_index: int) -> str:
+    """``(seq, pos)`` of every non-empty item of a list field."""
+    return (
+        f"SELECT seq, CAST(i - 1 AS INTEGER) AS pos FROM (SELECT seq, its, generate_subscripts(its, 1) AS i"
+        f" FROM (SELECT seq, {_list_items(field_index)} AS its FROM f))"
+    )
+
+
+# A field's rejected items are its items that the field's parser does not return.
+QUARANTINE_SUMMARY = "WITH" + _RECORDS + f""",
+bad AS (
+  SELECT 5 AS field, * FROM ({_positions(5)} EXCEPT SELECT seq, pos FROM ({ARTICLE_COUNTS}))
+  UNION ALL SELECT 9, * FROM ({_positions(9)} EXCEPT SELECT seq, pos FROM ({ARTICLE_LOCATIONS}))
+  UNION ALL SELECT 12, * FROM ({_positions(12)} EXCEPT SELECT seq, pos FROM ({PERSON_MENTIONS}))
+  UNION ALL SELECT 14, * FROM ({_positions(14)} EXCEPT SELECT seq, pos FROM ({ORGANIZATION_MENTIONS}))
+  UNION ALL SELECT 16, * FROM ({_positions(16)} EXCEPT SELECT seq, pos FROM ({ARTICLE_TONE})))
+SELECT field, count(*) AS items, count(DISTINCT seq) AS records FROM bad GROUP BY field"""
+
+
 #: Job name to the statement stating its result.
 ORACLES: dict[str, str] = {
     "read_vertices": READ_VERTICES,
@@ -543,6 +562,7 @@ ORACLES: dict[str, str] = {
     "read_record_stream": READ_RECORD_STREAM,
     "triangle_stats": TRIANGLE_STATS,
     "community_quality": COMMUNITY_QUALITY,
+    "quarantine_summary": QUARANTINE_SUMMARY,
     "windowed_edges": WINDOWED_EDGES,
     "shingle_table": SHINGLE_TABLE,
     "simhash_table": SIMHASH_TABLE,
