@@ -7,6 +7,12 @@ batches.  Everything downstream is native Spark.
 
 Input is any DataFrame with ``path`` and ``content`` (binary) columns: a table
 of archives, or ``spark.read.format("binaryFile")`` over a glob of zip files.
+
+Memory per Python worker is bounded: an Arrow batch never spans partitions,
+and a partition of either input holds about ``spark.sql.files.maxPartitionBytes``
+of compressed archives at most; ``spark.sql.execution.arrow.maxRecordsPerBatch``
+(small in :data:`cograph.session.SETTINGS`) cuts it further.  One archive is
+expanded at a time and lines leave in batches of :data:`BATCH_LINES`.
 """
 
 from __future__ import annotations
