@@ -216,6 +216,28 @@ def malformed_items(raw: DataFrame, keys: Sequence[str] = ("seq",), fields: Sequ
     return raw.select(*keys, F.inline(rejected_items(F.col("value"), fields)))
 
 
+def mention_timeline(raw: DataFrame, keys: Sequence[str] = ("seq",), unit: str = "hour") -> DataFrame:
+    """Attention over time: per person and ``unit`` of the record's own date,
+    the records mentioning them and their mentions.
+
+    ``(name, period, records, mentions)``; records whose date (field 1) does not
+    parse are left out.  Mentions are first counted per record and name, then
+    per period, both as partial aggregates, so a person named in a large share
+    of all records is combined map-side instead of in one task.
+    """
+    f = _with_fields(raw, keys)
+    dated = f.select(
+        *keys,
+        F.date_trunc(unit, fx.parse_epoch_time(fx.field(F.col("_f"), fx.DATE))).alias("period"),
+        F.posexplode(fx.items(fx.field(F.col("_f"), fx.PERSON_MENTIONS))).alias("pos", "item"),
+    ).where(F.col("period").isNotNull())
+    parsed = dated.select(*keys, "period", fx.parse_mention(F.col("item")).alias("m")).where(F.col("m._ok"))
+    per_record = parsed.groupBy(*keys, "period", F.col("m.name").alias("name")).agg(F.count(F.lit(1)).alias("_n"))
+    return per_record.groupBy("name", "period").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("_n").cast("bigint").alias("mentions")
+    )
+
+
 def malformed_summary(raw: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
     """Rejected items per field: ``(field, items, records)``.
 

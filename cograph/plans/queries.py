@@ -265,6 +265,11 @@ def malformed_items(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mention_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and mentions per person and hour of the record's own date."""
+    return r.mention_timeline(feed_records(spark, folder))
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected items and affected records per field of the feed."""
     return r.malformed_summary(feed_records(spark, folder))

@@ -509,6 +509,16 @@ bad AS (
 SELECT field, count(*) AS items, count(DISTINCT seq) AS records FROM bad GROUP BY field"""
 
 
+MENTION_TIMELINE = "WITH" + _RECORDS + "," + _mentions(12, "pm") + """,
+dated AS (
+  SELECT seq, date_trunc('hour', make_timestamp(
+           CAST(substr(fs[2], 1, 4) AS BIGINT), CAST(substr(fs[2], 5, 2) AS BIGINT), CAST(substr(fs[2], 7, 2) AS BIGINT),
+           CAST(substr(fs[2], 9, 2) AS BIGINT), CAST(substr(fs[2], 11, 2) AS BIGINT), CAST(substr(fs[2], 13, 2) AS DOUBLE))) AS period
+  FROM f WHERE regexp_full_match(coalesce(fs[2], ''), '[0-9]{14}')),
+per AS (SELECT pm.name, d.period, pm.seq, count(*) AS n FROM pm JOIN dated d USING (seq) GROUP BY 1, 2, 3)
+SELECT name, period, count(*) AS records, CAST(sum(n) AS BIGINT) AS mentions FROM per GROUP BY name, period"""
+
+
 #: Job name to the statement stating its result.
 ORACLES: dict[str, str] = {
     "read_vertices": READ_VERTICES,
@@ -563,6 +573,7 @@ ORACLES: dict[str, str] = {
     "triangle_stats": TRIANGLE_STATS,
     "community_quality": COMMUNITY_QUALITY,
     "quarantine_summary": QUARANTINE_SUMMARY,
+    "mention_timeline": MENTION_TIMELINE,
     "windowed_edges": WINDOWED_EDGES,
     "shingle_table": SHINGLE_TABLE,
     "simhash_table": SIMHASH_TABLE,

@@ -86,3 +86,19 @@ def test_malformed_summary_counts_items_and_records(spark):
     raw = spark.createDataFrame(rows, "seq bigint, value string")
     got = {(x.field, x.items, x.records) for x in r.malformed_summary(raw).collect()}
     assert got == {(12, 3, 2), (9, 1, 1)}
+
+
+def test_mention_timeline_counts_records_and_mentions_per_hour(spark):
+    rows = [
+        (1, record("r1", {1: "20260301101500", 12: "Ann,0;Ann,9;Bo,4"})),
+        (2, record("r2", {1: "20260301105900", 12: "Ann,3"})),
+        (3, record("r3", {1: "20260301110000", 12: "Ann,3;Bo,x"})),
+        (4, record("r4", {1: "not a date", 12: "Ann,3"})),
+    ]
+    raw = spark.createDataFrame(rows, "seq bigint, value string")
+    got = {(x.name, str(x.period), x.records, x.mentions) for x in r.mention_timeline(raw).collect()}
+    assert got == {
+        ("Ann", "2026-03-01 10:00:00", 2, 3),
+        ("Bo", "2026-03-01 10:00:00", 1, 1),
+        ("Ann", "2026-03-01 11:00:00", 1, 1),
+    }
