@@ -64,8 +64,10 @@ def shingle_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def _votes(docs: DataFrame, id_col: str, text_col: str, weighted: bool) -> DataFrame:
     """Per-shingle rows with the vote weight; texts without shingles keep one null row."""
     w = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col)).alias("_w"))
-    sh = w.select("doc_id", shingles_of(F.col("_w")).alias("_sh"))
-    ex = sh.select("doc_id", F.size("_sh").alias("_n"), F.posexplode_outer("_sh").alias("pos", "_s"))
+    # The count is projected before the explode: computed beside the generator
+    # it would carry the whole shingle array into every exploded row.
+    sh = w.select("doc_id", shingles_of(F.col("_w")).alias("_sh")).select("doc_id", "_sh", F.size("_sh").alias("_n"))
+    ex = sh.select("doc_id", "_n", F.posexplode_outer("_sh").alias("pos", "_s"))
     hashed = ex.select("doc_id", "_n", "pos", java_string_hash(F.col("_s")).cast("bigint").alias("hash"))
     weight = (F.col("_n") - F.col("pos")) if weighted else F.lit(1)
     return hashed.select("doc_id", "hash", F.when(F.col("hash").isNotNull(), weight).otherwise(0).cast("bigint").alias("_wt"))

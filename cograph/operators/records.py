@@ -65,12 +65,14 @@ def project_fields(raw: DataFrame, mapping: dict[str, int], keys: Sequence[str]
 
 def _mentions(raw: DataFrame, keys: Sequence[str], index: int, on_error: str) -> DataFrame:
     _check_on_error(on_error)
-    f = _with_fields(raw, keys)
-    exploded = f.select(
+    f = _with_fields(raw, keys).select(
         *keys,
         fx.field(F.col("_f"), fx.RECORD_ID).alias("record_id"),
-        F.posexplode(fx.items(fx.field(F.col("_f"), index))).alias("pos", "item"),
+        fx.items(fx.field(F.col("_f"), index)).alias("_items"),
     )
+    # Everything but the items is projected before the explode, so exploded
+    # rows carry the record id, not the whole split record.
+    exploded = f.select(*keys, "record_id", F.posexplode("_items").alias("pos", "item"))
     parsed = exploded.select(*keys, "record_id", "pos", fx.parse_mention(F.col("item")).alias("m"))
     return parsed.where(_keep_or_fail(F.col("m"), "mention", on_error)).select(
         *keys, "record_id", "pos", F.col("m.name").alias("name"), F.col("m.offset").alias("offset")
@@ -225,12 +227,12 @@ def mention_timeline(raw: DataFrame, keys: Sequence[str] = ("seq",), unit: str =
     per period, both as partial aggregates, so a person named in a large share
     of all records is combined map-side instead of in one task.
     """
-    f = _with_fields(raw, keys)
-    dated = f.select(
+    f = _with_fields(raw, keys).select(
         *keys,
         F.date_trunc(unit, fx.parse_epoch_time(fx.field(F.col("_f"), fx.DATE))).alias("period"),
-        F.posexplode(fx.items(fx.field(F.col("_f"), fx.PERSON_MENTIONS))).alias("pos", "item"),
-    ).where(F.col("period").isNotNull())
+        fx.items(fx.field(F.col("_f"), fx.PERSON_MENTIONS)).alias("_items"),
+    )
+    dated = f.where(F.col("period").isNotNull()).select(*keys, "period", F.posexplode("_items").alias("pos", "item"))
     parsed = dated.select(*keys, "period", fx.parse_mention(F.col("item")).alias("m")).where(F.col("m._ok"))
     per_record = parsed.groupBy(*keys, "period", F.col("m.name").alias("name")).agg(F.count(F.lit(1)).alias("_n"))
     return per_record.groupBy("name", "period").agg(
