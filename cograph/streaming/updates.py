@@ -78,8 +78,14 @@ def stream_batches(
     trigger: dict | None = None,
     delay: str = "1 hour",
 ) -> StreamingQuery:
-    """Applies a graph update to every non-empty micro-batch of deduplicated deliveries."""
-    return run_stream(dedupe_deliveries(stream, delay), update, checkpoint, trigger)
+    """Applies a graph update to every non-empty micro-batch of deduplicated deliveries.
+
+    Each micro-batch's progress report carries the observed metric
+    ``deliveries`` (``records``: deliveries after deduplication), so batch
+    sizes are visible without an extra count.
+    """
+    deliveries = dedupe_deliveries(stream, delay).observe("deliveries", F.count(F.lit(1)).alias("records"))
+    return run_stream(deliveries, update, checkpoint, trigger)
 
 
 def stream_persist(

@@ -39,7 +39,9 @@ def test_stream_persist_matches_batch_after_restart(spark, scratch):
     _land(spark, feed, landing, top // 3, 2 * top // 3, "f2again")
     _land(spark, feed, landing, 2 * top // 3, top, "f3")
     stream = read_record_stream(spark, _files(landing), max_files_per_trigger=1)
-    u.stream_persist(stream, store, checkpoint)
+    query = u.stream_persist(stream, store, checkpoint)
+    observed = [p["observedMetrics"]["deliveries"]["records"] for p in query.recentProgress if p.get("observedMetrics")]
+    assert observed and sum(observed) > 0
 
     expected = {(r.src, r.dst): r.weight for r in queries.accumulate_edges(spark, where).collect()}
     got = {(r.src, r.dst): r.weight for r in store.edges().collect()}
