@@ -68,11 +68,12 @@ def write_record_batch(
         # The lists are cached, so records too long to pair in one row can
         # take the band join without parsing the batch again.
         edges = g.edge_weights(g.proximity_pairs(lists, keys, distance, method="auto"))
-        store.write_vertices(vertices, batch_id)
-        store.write_edges(edges, batch_id, edge_table)
+        store.write_vertices(vertices, batch_id, register=False)
+        store.write_edges(edges, batch_id, edge_table, register=False)
         store.write_quarantine(
             bad.select(record_key(keys).alias("record_key"), "field", "pos", "item", "reason"), batch_id
         )
+        store.register(batch_id, edge_table)
     finally:
         parsed.unpersist()
 

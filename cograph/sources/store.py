@@ -298,7 +298,9 @@ class GraphStore:
     def next_batch_id(self) -> int:
         return self.max_batch_id() + 1
 
-    def _write_batch(self, df: DataFrame, table: str, batch_id: int, sort_by: tuple[str, ...]) -> None:
+    def _write_batch(
+        self, df: DataFrame, table: str, batch_id: int, sort_by: tuple[str, ...], register: bool = True
+    ) -> None:
         schema = SCHEMAS[table]
         cols = []
         for f in schema.fields:
@@ -318,22 +320,29 @@ class GraphStore:
             # Sized to the values actually written rather than the 1 MB default.
             writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
         writer.partitionBy("batch_id").parquet(self.path(table))
-        self._register(batch_id, table)
+        if register:
+            self.register(batch_id, table)
 
-    def _register(self, batch_id: int, table: str) -> None:
-        """Records a written batch in the registry (one tiny file per write)."""
+    def register(self, batch_id: int, table: str) -> None:
+        """Records a written batch in the registry (one tiny file per call)."""
         entry = self.spark.createDataFrame([(batch_id, table)], BATCH_REGISTRY_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._meta("batches"))
 
-    def write_vertices(self, updates: DataFrame, batch_id: int) -> None:
-        """One vertex batch: each row writes its non-NULL columns for its name."""
-        self._write_batch(updates, "entities", batch_id, ("name",))
+    def write_vertices(self, updates: DataFrame, batch_id: int, register: bool = True) -> None:
+        """One vertex batch: each row writes its non-NULL columns for its name.
 
-    def write_edges(self, increments: DataFrame, batch_id: int, table: str = "relations") -> None:
+        With ``register=False`` the caller records the batch itself (see
+        :meth:`register`), e.g. once after writing several tables.
+        """
+        self._write_batch(updates, "entities", batch_id, ("name",), register)
+
+    def write_edges(
+        self, increments: DataFrame, batch_id: int, table: str = "relations", register: bool = True
+    ) -> None:
         """One edge batch of counter increments; re-running the batch replaces it."""
         if table not in ("relations", "sample_relations"):
             raise ValueError(f"not an edge table: {table}")
-        self._write_batch(increments, table, batch_id, ("src", "dst"))
+        self._write_batch(increments, table, batch_id, ("src", "dst"), register)
 
     def write_quarantine(self, bad_items: DataFrame, batch_id: int) -> None:
         """Malformed items skipped by a batch, kept for inspection."""
