@@ -66,7 +66,7 @@ def items(text: Column, sep: str = ";") -> Column:
 def pieces(item: Column, sep: str) -> Column:
     """Pieces of a tuple item with trailing empty pieces dropped.
 
-    Mirrors the usual ``String.split`` contract: ``'KILL#2#'`` has two pieces.
+    Behaves like the usual ``String.split``: ``'KILL#2#'`` has two pieces.
     An item made only of separators has no pieces.
     """
     stripped = F.regexp_replace(item, "(" + _quote(sep) + ")+$", "")
