@@ -19,7 +19,7 @@ from cograph.operators import graph as g
 from cograph.operators import records
 from cograph.operators.sampling import first_edges
 from cograph.sources.archives import read_zip_lines
-from cograph.sources.store import GraphStore
+from cograph.sources.store import GraphStore, resolve_vertices
 
 ARCHIVE_KEYS = ("path", "entry", "line_no")
 
@@ -134,10 +134,22 @@ def load_graph(store: GraphStore, min_weight: int = 2) -> g.Graph:
     return g.Graph(vertices.select("name", "community", "fullrun", "id"), edges)
 
 
+def endpoint_vertex_table(store: GraphStore, edges: DataFrame) -> DataFrame:
+    """Resolved vertices (labels reset, with ids) of the names that ``edges`` touch.
+
+    The vertex log is cut to those names before it is resolved, so the cost
+    follows the edges, not the whole vertex table.
+    """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+    wanted = store.log("entities").join(ends, "name", "left_semi")
+    return g.reset_communities(resolve_vertices(wanted, with_ids=True).drop("comm2"))
+
+
 def sample_graph(store: GraphStore) -> g.Graph:
     """The graph of the stored sample: kept edges and only the vertices they touch."""
-    vertices = g.reset_communities(store.vertices(with_ids=True).drop("comm2"))
-    edges = g.resolve_endpoints(store.sample_edges(), vertices)
+    sample = store.sample_edges()
+    vertices = endpoint_vertex_table(store, sample)
+    edges = g.resolve_endpoints(sample, vertices)
     touched = g.endpoint_vertices(
         vertices, edges.select(F.col("src_name").alias("src"), F.col("dst_name").alias("dst"))
     )

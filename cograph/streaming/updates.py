@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cograph.operators import graph as g
 from cograph.operators.sampling import first_edges
-from cograph.plans.batch import sample_graph, write_record_batch
+from cograph.plans.batch import endpoint_vertex_table, sample_graph, write_record_batch
 from cograph.sources.feed import dedupe_deliveries
 from cograph.sources.store import GraphStore
 
@@ -125,8 +125,9 @@ class StreamAppend:
         self.spark = store.spark
         self.distance = distance
         self.state_dir = state_dir.rstrip("/")
-        vertices = g.reset_communities(store.vertices().drop("comm2")).select("name", "community", "fullrun")
-        edges = g.resolve_endpoints(first_edges(store.edges(), n), vertices).select(
+        sample = first_edges(store.edges(), n).persist(StorageLevel.MEMORY_AND_DISK)
+        vertices = endpoint_vertex_table(store, sample).select("name", "community", "fullrun")
+        edges = g.resolve_endpoints(sample, vertices).select(
             F.col("src_name").alias("src"), F.col("dst_name").alias("dst"), "weight"
         )
         self.base = g.Graph(
