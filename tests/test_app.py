@@ -45,3 +45,21 @@ def test_stream_and_label_modes(spark, scratch):
     assert app.run(spark, ["labels", "--store", store_dir, "--labels", labels]) == 0
     got = {r.name: (r.community, r.fullrun) for r in GraphStore(spark, store_dir).vertices().collect()}
     assert got["Ann"] == ("Bo", True) and got["Cy"] == ("Cy", True)
+
+
+def test_refresh_and_compact_modes(spark, scratch):
+    # Deliveries made up for the test, landed as one Parquet file.
+    feed = os.path.join(scratch, "feed")
+    rows = [(1, None, None, mentions_record("r1", "Ann,0;Bo,10")), (2, None, None, mentions_record("r2", "Bo,0;Cy,5"))]
+    spark.createDataFrame(rows, "seq bigint, ts timestamp, host string, value string").coalesce(1).write.parquet(os.path.join(feed, "part"))
+    store_dir = os.path.join(scratch, "store")
+    common = ["--store", store_dir, "--feed", os.path.join(feed, "*")]
+    assert app.run(spark, ["refresh", *common, "--checkpoint", os.path.join(scratch, "refresh"), "--sample", "5"]) == 0
+    store = GraphStore(spark, store_dir)
+    assert {(r.src, r.dst): r.weight for r in store.sample_edges().collect()} == {("Ann", "Bo"): 1, ("Bo", "Cy"): 1}
+    assert store.edges().count() == 0
+    target = os.path.join(scratch, "compacted")
+    assert app.run(spark, ["compact", "--store", store_dir, "--to", target]) == 0
+    compacted = GraphStore(spark, target)
+    assert sorted(compacted.sample_edges().collect()) == sorted(store.sample_edges().collect())
+    assert sorted(compacted.vertices().collect()) == sorted(store.vertices().collect())
