@@ -123,3 +123,13 @@ def test_strict_mode_rejects_bad_items(spark):
         g.records_to_graph(raw).edges.collect()
     dropped = g.records_to_graph(raw, on_error="drop").vertices.select(F.col("name")).collect()
     assert [r.name for r in dropped] == ["Ann"]
+
+
+def test_graph_building_shuffles_only_for_dedup_and_edge_counts(spark):
+    from cograph.operators import records as rec
+
+    raw = _raw(spark).withColumn("ts", F.current_timestamp())
+    plan = g.records_to_graph(rec.distinct_records(raw)).edges._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan
+    assert "partial_count" in plan
