@@ -69,3 +69,10 @@ def test_near_duplicates_equal_brute_force(spark):
     for blocks in (None, 4, 8):
         got = {(r.a, r.b, r.distance) for r in h.near_duplicate_pairs(fps, 3, blocks).collect()}
         assert got == expected, blocks
+
+
+def test_fingerprints_shuffle_once_after_partial_sums(spark):
+    plan = h.simhash_table(_docs(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Join" not in plan
+    assert "partial_sum" in plan
