@@ -22,6 +22,8 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cograph.sources.store import work_root
+
 BITS = 32
 # Whitespace as the JVM's regular expressions define ``\s``.
 _WHITESPACE_ONLY = "^[ \\t\\n\\x0B\\f\\r]*$"
@@ -176,6 +178,11 @@ def near_duplicate_pairs(fps: DataFrame, max_distance: int = 3, blocks: int | No
     k = max_distance
     if not 0 <= k < BITS:
         raise ValueError("max_distance must be between 0 and 31")
+    if blocks is None:
+        # Counting fingerprints and joining them would compute them twice;
+        # a reliable checkpoint computes them once for both.
+        work_root(fps.sparkSession)
+        fps = fps.select("doc_id", "simhash").checkpoint(eager=True)
     distinct = fps.select("simhash").distinct()
     n_blocks = blocks or choose_blocks(distinct.count(), k)
     if n_blocks <= k or n_blocks > BITS:
