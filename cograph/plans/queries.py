@@ -31,7 +31,7 @@ from cograph.operators.sampling import first_edges
 from cograph.plans import batch
 from cograph.sources.archives import read_zip_lines
 from cograph.sources.feed import FEED_SCHEMA, dedupe_deliveries, read_feed
-from cograph.sources.store import GraphStore, read_log, resolve_edges, resolve_vertices, scratch_path
+from cograph.sources.store import GraphStore, read_log, resolve_edges, resolve_vertices, scratch_path, work_root
 from cograph.streaming import updates as u
 from cograph.streaming import windows as w
 
@@ -202,10 +202,14 @@ def community_quality(spark: SparkSession, folder: str) -> DataFrame:
 def update_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Labels revised around the feed's new edges."""
     current = label_communities(spark, folder).select("name", "community")
-    fresh = g.records_to_graph(feed_records(spark, folder), on_error="drop")
-    edges = g.sum_edges(read_edges(spark, folder), fresh.edges)
-    vertices = read_vertices(spark, folder).select("name").unionByName(fresh.vertices.select("name")).distinct()
-    return c.update_communities(current, vertices, edges, fresh.edges)
+    work_root(spark)
+    # The batch feeds four steps; checkpointing its parse and its edges once
+    # keeps the feed from being parsed again for each of them.
+    lists = g.mention_lists(feed_records(spark, folder), on_error="drop").checkpoint(eager=True)
+    fresh_edges = g.edge_weights(g.proximity_pairs(lists)).checkpoint(eager=True)
+    edges = g.sum_edges(read_edges(spark, folder), fresh_edges)
+    vertices = read_vertices(spark, folder).select("name").unionByName(g.extract_vertices(lists).select("name")).distinct()
+    return c.update_communities(current, vertices, edges, fresh_edges)
 
 
 # ---------------------------------------------------------------------------
