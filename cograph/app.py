@@ -96,8 +96,10 @@ def run(spark: SparkSession, argv: list[str]) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    args = sys.argv[1:] if argv is None else argv
+    _parser().parse_args(args)  # reject bad arguments (and answer --help) before starting Spark
     spark = build_session("cograph")
     try:
-        return run(spark, sys.argv[1:] if argv is None else argv)
+        return run(spark, args)
     finally:
         spark.stop()
