@@ -93,29 +93,25 @@ class BytePairVocabulary(dict):
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of one pre-token after all merges."""
-        symbol = [self.symbols[b] for b in data]
-        n = len(symbol)
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        merges, queue = self.merges, []
-
-        def offer(at: int, right: int) -> None:
-            found = merges.get((symbol[at], symbol[right]))
-            if found:
-                heapq.heappush(queue, (found[0], at, right, symbol[at], symbol[right], found[1]))
-
-        for i in range(n - 1):
-            offer(i, i + 1)
+        n, find = len(data), self.merges.get
+        # A closing symbol that merges with nothing ends the list on both sides.
+        symbol = [*map(self.symbols.__getitem__, data), -1]
+        before, after = list(range(-1, n)), list(range(1, n + 2))
+        # Entries are rank * n + place: the lowest rank first, then the leftmost.
+        queue = [m[0] * n + i for i, m in enumerate(map(find, zip(symbol, symbol[1:]))) if m]
+        heapq.heapify(queue)
         while queue:
-            _, at, right, left_id, right_id, merged = heapq.heappop(queue)
-            if symbol[at] != left_id or symbol[right] != right_id or after[at] != right:
-                continue  # one of the two has been merged since
-            symbol[at], symbol[right] = merged, -1
-            after[at] = after[right]
-            if after[at] < n:
-                before[after[at]] = at
-                offer(at, after[at])
-            if before[at] >= 0:
-                offer(before[at], at)
+            rank, at = divmod(heapq.heappop(queue), n)
+            right = after[at]
+            found = find((symbol[at], symbol[right]))
+            if not found or found[0] != rank:
+                continue  # stale: one of the two has been merged since
+            symbol[at], symbol[right] = found[1], -1
+            right = after[at] = after[right]
+            before[right] = at
+            for i, pair in (at, (found[1], symbol[right])), (before[at], (symbol[before[at]], found[1])):
+                if new := find(pair):
+                    heapq.heappush(queue, new[0] * n + i)
         return [s for s in symbol if s >= 0]
 
     def encode(self, text: str) -> bytes:
