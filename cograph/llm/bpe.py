@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,23 @@ from cograph.llm.text import text_runs
 #: How byte-level vocabularies cut a text before any merge.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+
+
+def plain_pattern() -> re.Pattern:
+    """:data:`PRE_TOKENS` for texts without characters above U+FFFF, for the faster standard engine.
+
+    Its character classes are spelled out from the properties the full pattern names.
+    """
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    letters, numbers, spaces = (
+        "".join(f"{re.escape(m[0])}-{re.escape(m[-1])}" for m in regex.findall(kind + "+", characters))
+        for kind in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    signs = f"[^{spaces}{letters}{numbers}]"
+    pattern = PRE_TOKENS.replace(r"[^\s\p{L}\p{N}]", signs).replace(r"(?!\S)", f"(?![^{spaces}])")
+    return re.compile(pattern.replace(r"\p{L}", f"[{letters}]").replace(r"\p{N}", f"[{numbers}]").replace(r"\s", f"[{spaces}]"))
+
+
 #: Pre-tokens kept per worker, and the longest that is kept.
 REMEMBERED = 1 << 19
 REMEMBERED_CHARS = 64
@@ -58,8 +76,8 @@ class BytePairVocabulary(dict):
         super().__init__()
         self.pieces, self.merges, self.special = pieces, merges, special
         self.symbols = {p[0]: i for i, p in reversed(list(enumerate(pieces))) if len(p) == 1}
-        self.cut = regex.compile(PRE_TOKENS)
-        self.added = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
+        self.cut, self.cut_plain = regex.compile(PRE_TOKENS), plain_pattern()
+        self.added = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def __reduce__(self):
         return BytePairVocabulary, (self.pieces, self.merges, self.special)
@@ -101,30 +119,36 @@ class BytePairVocabulary(dict):
         queue = [m[0] * n + i for i, m in enumerate(map(find, zip(symbol, symbol[1:]))) if m]
         heapq.heapify(queue)
         while queue:
-            rank, at = divmod(heapq.heappop(queue), n)
+            entry = heapq.heappop(queue)
+            at = entry % n
             right = after[at]
             found = find((symbol[at], symbol[right]))
-            if not found or found[0] != rank:
+            if not found or found[0] != entry // n:
                 continue  # stale: one of the two has been merged since
-            symbol[at], symbol[right] = found[1], -1
+            merged = symbol[at] = found[1]
+            symbol[right] = -1
             right = after[at] = after[right]
             before[right] = at
-            for i, pair in (at, (found[1], symbol[right])), (before[at], (symbol[before[at]], found[1])):
-                if new := find(pair):
-                    heapq.heappush(queue, new[0] * n + i)
+            left = before[at]
+            if found := find((merged, symbol[right])):
+                heapq.heappush(queue, found[0] * n + at)
+            if found := find((symbol[left], merged)):
+                heapq.heappush(queue, found[0] * n + left)
         return [s for s in symbol if s >= 0]
 
     def encode(self, text: str) -> bytes:
         """The text's ids as packed 32-bit integers."""
-        if not self.added:
-            return b"".join(map(self.__getitem__, self.cut.findall(text)))
-        out, done = [], 0
-        for found in self.added.finditer(text):
-            out += map(self.__getitem__, self.cut.findall(text[done : found.start()]))
-            out.append(np.int32(self.special[found.group()]).tobytes())
-            done = found.end()
-        out += map(self.__getitem__, self.cut.findall(text[done:] if done else text))
-        return b"".join(out)
+        # Characters above U+FFFF take two units in UTF-16.
+        plain = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+        cut = self.cut_plain if plain else self.cut
+        parts = self.added.split(text) if self.added else [text]
+        if len(parts) == 1:
+            return b"".join(map(self.__getitem__, cut.findall(text)))
+        # Every second part is an added token.
+        return b"".join(
+            np.int32(self.special[part]).tobytes() if i % 2 else b"".join(map(self.__getitem__, cut.findall(part)))
+            for i, part in enumerate(parts)
+        )
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that aren't UTF-8 become U+FFFD."""
@@ -161,7 +185,7 @@ def encode(docs: DataFrame, vocabulary: BytePairVocabulary, text: str = "text",
 
 
 def decode(tokens: DataFrame, vocabulary: BytePairVocabulary, ids: str = "token_ids", text: str = "text") -> DataFrame:
-    """Adds the text that the token ids stand for; null ids give an empty text."""
+    """Replaces the token ids by the text they stand for; null ids give an empty text."""
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +195,7 @@ def decode(tokens: DataFrame, vocabulary: BytePairVocabulary, ids: str = "token_
             sizes = lists.value_lengths().fill_null(0).to_numpy()
             ends, values = np.cumsum(sizes), lists.flatten().to_numpy()
             texts = [decoder.decode(values[e - n : e].tolist()) for e, n in zip(ends, sizes)]
-            yield _with(batch, 0, len(lists), text, text, pa.array(texts, pa.string()))
+            yield _with(batch, 0, len(lists), ids, text, pa.array(texts, pa.string()))
 
-    tokens = tokens.drop(text)
-    return tokens.mapInArrow(run, tokens.withColumn(text, F.lit(None).cast("string")).schema)
+    tokens = tokens.drop(text) if text != ids else tokens
+    return tokens.mapInArrow(run, tokens.drop(ids).withColumn(text, F.lit(None).cast("string")).schema)

@@ -31,9 +31,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     words = vocabulary()
     tokens = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), words)
-    return bpe.decode(tokens, words).select(
+    # As text, an array reads "[1, 2, 3]".
+    joined = F.btrim(F.replace(F.col("token_ids").cast("string"), F.lit(" "), F.lit("")), F.lit("[]"))
+    digests = tokens.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
+        "token_ids",
     )
+    decoded = bpe.decode(digests, words)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

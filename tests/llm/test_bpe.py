@@ -34,6 +34,12 @@ def test_ids_equal_the_library_and_decode_back(words, library, text):
     assert words.decode(want) == text == library.decode(want, skip_special_tokens=False)
 
 
+def test_every_character_is_cut_alike_by_both_patterns(words):
+    for first in [*range(0, 0xD800, 64), *range(0xE000, 0x10000, 64)]:
+        text = "".join(f"a{chr(c)} {chr(c)}1{chr(c)}" for c in range(first, first + 64))
+        assert words.cut_plain.findall(text) == words.cut.findall(text)
+
+
 def test_special_tokens_long_runs_and_broken_ids(words, library):
     for text in ["a <|endoftext|> b", "<|endoftext|>" * 3, " \n<|endoftext|>", "ab" * 20_000, " " * 5000 + "x", "the " * 5000]:
         assert ids(words, text) == library.encode(text, add_special_tokens=False).ids
@@ -47,6 +53,6 @@ def test_rows_keep_their_columns(spark, words):
     tokens = bpe.encode(docs.withColumnRenamed("token_ids", "other").selectExpr("*", "'old' token_ids"), words)
     assert tokens.columns == ["doc_id", "other", "token_ids"]
     got = sorted(map(tuple, bpe.decode(tokens, words).collect()), key=str)
-    want = [(i, o, ids(words, t or ""), t or "") for i, t, o in rows]
+    want = [(i, o, t or "") for i, t, o in rows]
     assert got == sorted(want, key=str)
     assert bpe.encode(docs.limit(0), words).count() == 0
