@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm import bpe
+from cograph.llm import bpe, sharding
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -41,3 +41,27 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
     decoded = bpe.decode(digests, words)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def sharded_documents(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """Shard and place of every document, with shard sizes in bytes nearly equal.
+
+    A document weighs its UTF-8 bytes and one more; ``slot`` is its place in the
+    shard.
+    """
+    sizes = table(spark, folder, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+    )
+    placed, _ = sharding.assign(sizes, shards)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
