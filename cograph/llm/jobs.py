@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm import bpe, sharding
+from cograph.llm import bpe, quality_rules, sharding
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -65,3 +65,11 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = 16) -> Dat
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
     )
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures of every document, and whether it and its source pass the quality rules."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source")
+    return quality_rules.judge(docs, "source").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "source", "n_lines"
+    )

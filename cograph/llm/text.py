@@ -142,3 +142,21 @@ def counts_per_row(row: np.ndarray, rows: int) -> np.ndarray:
 def signed(x: np.ndarray) -> np.ndarray:
     """The same bits as Spark's signed ``bigint``."""
     return x.view(np.int64)
+
+
+def repeats(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per value: does it equal an earlier one of its row, and does it equal any other of its row?"""
+    keyed = mix(hashes ^ mix(row.astype(_U)))
+    order = np.argsort(keyed, kind="stable")
+    same = np.zeros(len(keyed) + 1, dtype=bool)
+    same[1:-1] = keyed[order[1:]] == keyed[order[:-1]]
+    earlier, other = np.zeros(len(keyed), dtype=bool), np.zeros(len(keyed), dtype=bool)
+    earlier[order] = same[:-1]
+    other[order] = same[:-1] | same[1:]
+    return earlier, other
+
+
+def sums_per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of a small number per byte (or a truth value) over each row's bytes."""
+    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    return np.diff(total[offsets])
