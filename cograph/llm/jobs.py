@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm import bpe, quality_rules, sharding
+from cograph.llm import bpe, language_id, quality_rules, sharding
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -73,3 +73,14 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(docs, "source").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "source", "n_lines"
     )
+
+
+def identified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled three quarters that aren't held out.
+
+    A document is held out, for measuring accuracy, by a checksum of its id.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    dictionaries = language_id.train(docs.where("NOT held_out"))
+    return language_id.identify(docs.drop("lang"), dictionaries).select("doc_id", "held_out", "lang_pred", "score")
