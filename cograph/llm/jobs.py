@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm import bpe, language_id, quality_rules, sharding
+from cograph.llm import bpe, decontamination, language_id, line_dedup, quality_rules, sharding
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -84,3 +84,28 @@ def identified_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     dictionaries = language_id.train(docs.where("NOT held_out"))
     return language_id.identify(docs.drop("lang"), dictionaries).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and which items those come from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, table(spark, folder, "benchmark").select("item_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines removed from every document because an earlier one has the same run of three, and a digest of the rest."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "doc_id",
+        "n_removed_lines",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_kept_bytes"),
+        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"),
+    )

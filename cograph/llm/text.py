@@ -160,3 +160,10 @@ def sums_per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of a small number per byte (or a truth value) over each row's bytes."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return np.diff(total[offsets])
+
+
+def lower_words(data: np.ndarray, offsets: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, hash)`` of every word, with A-Z lower-cased; ``keep`` says which lower-cased bytes form words."""
+    data = LOWER[data]
+    start, end, row = spans(data, offsets, keep)
+    return row, hash_spans(data, start, end)
