@@ -3,15 +3,14 @@
 Every run of ``window`` words of a benchmark item (or a whole shorter item) is a
 set of shingles that a document must hold completely.  Ordered by rarity, the
 rarest shingle alone is then the prefix a match can't do without, so only it is
-joined: documents are first counted for the benchmark's shingles, and each
-window is looked up by its rarest one.  A window with a shingle that no
-document has is out at once.  Where a prefix occurs, the shingle's place in the
-window must leave room for the rest, and the document's words there must equal
-the window.
-
-Documents never leave their tasks except for candidate places.  What the tasks
-hold of the benchmark is a bit table of fixed size, so neither table has to be
-small.
+joined: one pass over the documents notes the places of the benchmark's
+shingles, their counts give the order, and each window is looked up by its
+rarest one.  A window with a shingle that no document has is out at once.  Where
+a prefix occurs, the shingle's place in the window must leave room for the rest,
+and the document's words there must equal the window.
+
+Of a document, only those places leave its task.  What the tasks hold of the
+benchmark is a bit table of fixed size, so neither table has to be small.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from cograph.llm.text import ALPHANUMERIC, counts_per_row, lower_words, ngrams,
 WINDOW = 10
 SHINGLE = 5
 #: Slots of the bit table of shingles; at most ``FILTER_BITS / 64`` rows reach Spark's driver.
-FILTER_BITS = 1 << 22
+FILTER_BITS = 1 << 24
 
 _ITEM = pa.schema([("item_id", pa.string()), ("size", pa.int32()), ("window", pa.int64()), ("shingle", pa.int64()), ("place", pa.int32())])
 
@@ -71,24 +70,13 @@ def _listed(table: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return np.flatnonzero((table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
 
 
-def _rarest(docs: DataFrame, windows: DataFrame, sizes: list[int], shingle: int) -> DataFrame:
+def _rarest(windows: DataFrame, counts: DataFrame) -> DataFrame:
     """Each window's rarest shingle over all documents; none for windows that can't occur."""
-    table = docs.sparkSession.sparkContext.broadcast(_bit_table(windows))
-    lengths = sorted({min(shingle, s) for s in sizes})
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in text_runs(batch):
-                row, word = lower_words(data, offsets, ALPHANUMERIC)
-                for n in lengths:
-                    grams = ngrams(word, n)[whole_ngrams(row, n)]
-                    found, count = np.unique(grams[_listed(table.value, grams)], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(signed(found)), pa.array(count)], ["shingle", "n"])
-
-    counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    counted = windows.drop("item_id").distinct().join(counts, "shingle", "left")
     return (
-        counted.groupBy("size", "window")
+        windows.drop("item_id")
+        .distinct()
+        .join(counts, "shingle", "left")
+        .groupBy("size", "window")
         .agg(F.min(F.struct("n", "shingle", "place")).alias("rarest"), F.count_if(F.col("n").isNull()).alias("absent"))
         .where("absent = 0")
         .select("size", "window", "rarest.shingle", "rarest.place")
@@ -110,8 +98,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     schema = "item_id string, size int, window long, shingle long, place int"
     windows = items.mapInArrow(lambda batches: _item_windows(batches, window, shingle), schema).distinct().checkpoint()
     sizes = sorted(r.size_ for r in windows.select(F.col("size").alias("size_")).distinct().collect())
-    prefixes = _rarest(docs, windows, sizes, shingle).checkpoint()
-    table = docs.sparkSession.sparkContext.broadcast(_bit_table(prefixes))
+    table = docs.sparkSession.sparkContext.broadcast(_bit_table(windows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with the word count of each document, and one per candidate place with the windows around it."""
@@ -154,9 +141,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     types = {"n_words": "long", "size": "int", "shingle": "long", "at": "long", "windows": "array<long>"}
     schema = keyed.select("doc_id", "text_hash", *(F.lit(None).cast(t).alias(n) for n, t in types.items())).schema
     found = keyed.mapInArrow(run, schema).checkpoint()
+    places = found.where("size > 0")
+    # A shingle is counted once a place, whatever the sizes of the windows that want it.
+    counts = places.groupBy("size", "shingle").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max("n").alias("n"))
     matches = (
-        found.where("size > 0")
-        .join(prefixes, ["size", "shingle"])
+        places.join(_rarest(windows, counts), ["size", "shingle"])
         .where(F.expr("get(windows, place) = window"))
         .select("doc_id", "text_hash", "size", "window", (F.col("at") - F.col("place")).alias("start"))
     )

@@ -82,7 +82,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     every document costs one row per task; only the windows that do repeat are
     then joined back to their places.
     """
-    windows = line_windows(docs, window)
+    windows = line_windows(docs, window).checkpoint()
     place = F.struct("doc_id", "text_hash", "first_line")
     repeated = (
         windows.groupBy("window")
@@ -98,7 +98,8 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     kept = docs.drop("n_removed_lines", "cuts", "cut_id", "cut_hash")
     same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_hash"))
-    joined = kept.join(cuts, same, "left").drop("cut_id", "cut_hash")
+    # Hashing the cuts spares sorting the texts.
+    joined = kept.join(cuts.hint("shuffle_hash"), same, "left").drop("cut_id", "cut_hash")
     others = [c for c in kept.columns if c != "text"]
     schema = kept.select(*others, "text", F.lit(None).cast("long").alias("n_removed_lines")).schema
     return joined.mapInArrow(_cut, schema).select(*kept.columns, "n_removed_lines")
