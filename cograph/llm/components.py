@@ -1,0 +1,35 @@
+"""Connected components of a link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the links ``(a, b)``; a component is named by its smallest node.
+
+    Alternates two steps until nothing changes: each node links its larger
+    neighbours, then itself and its smaller ones, to the smallest node it sees.
+    The number of rounds grows with the logarithm of the longest path, and no
+    component is ever gathered in one place.
+    """
+
+    def hang(pairs: DataFrame) -> DataFrame:
+        """Links of every neighbour to the smallest of its node's neighbours, the node included."""
+        lowest = pairs.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("lowest"))
+        return pairs.join(lowest, "a")
+
+    links = links.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).where("a != b").distinct().checkpoint()
+    before = None
+    while True:
+        both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = hang(both).where("b > a").select(F.col("b").alias("a"), F.col("lowest").alias("b")).where("a != b").distinct()
+        small = hang(large)
+        links = small.select("a", F.col("lowest").alias("b")).union(small.select(F.col("b").alias("a"), F.col("lowest").alias("b")))
+        links = links.where("a != b").distinct().checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if state == before:
+            break
+        before = state
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

@@ -22,12 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cograph.llm.bits import bit_table, listed
 from cograph.llm.text import ALPHANUMERIC, counts_per_row, lower_words, ngrams, signed, text_runs, whole_ngrams
 
 WINDOW = 10
 SHINGLE = 5
-#: Slots of the bit table of shingles; at most ``FILTER_BITS / 64`` rows reach Spark's driver.
-FILTER_BITS = 1 << 24
 
 _ITEM = pa.schema([("item_id", pa.string()), ("size", pa.int32()), ("window", pa.int64()), ("shingle", pa.int64()), ("place", pa.int32())])
 
@@ -55,21 +54,6 @@ def _item_windows(batches: Iterator[pa.RecordBatch], window: int, shingle: int)
                     yield pa.RecordBatch.from_arrays(columns, schema=_ITEM)
 
 
-def _bit_table(shingles: DataFrame) -> np.ndarray:
-    """Which of :data:`FILTER_BITS` slots a column of shingles uses."""
-    slot = F.col("shingle").bitwiseAND(F.lit(FILTER_BITS - 1))
-    bits = shingles.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(shingle & 63 AS INT))")).alias("bits"))
-    table = np.zeros(FILTER_BITS >> 6, np.int64)
-    for at, value in bits.collect():
-        table[at] = value
-    return table.view(np.uint64)
-
-
-def _listed(table: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    slot = shingles & np.uint64(FILTER_BITS - 1)
-    return np.flatnonzero((table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
-
-
 def _rarest(windows: DataFrame, counts: DataFrame) -> DataFrame:
     """Each window's rarest shingle over all documents; none for windows that can't occur."""
     return (
@@ -98,7 +82,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     schema = "item_id string, size int, window long, shingle long, place int"
     windows = items.mapInArrow(lambda batches: _item_windows(batches, window, shingle), schema).distinct().checkpoint()
     sizes = sorted(r.size_ for r in windows.select(F.col("size").alias("size_")).distinct().collect())
-    table = docs.sparkSession.sparkContext.broadcast(_bit_table(windows))
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(windows, "shingle"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with the word count of each document, and one per candidate place with the windows around it."""
@@ -129,7 +113,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
                 for size in sizes:
                     n = min(shingle, size)
                     grams = ngrams(word, n)
-                    at = _listed(table.value, grams)
+                    at = listed(table.value, grams)
                     at = at[whole_ngrams(row, n)[at]]
                     whole = np.append(np.where(whole_ngrams(row, size), ngrams(word, size), np.uint64(0)), np.uint64(0))
                     places = at[:, None] - np.arange(size - n + 1)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm import bpe, decontamination, language_id, line_dedup, quality_rules, sharding
+from cograph.llm import bpe, decontamination, jaccard_join, language_id, line_dedup, quality_rules, sharding
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -109,3 +109,9 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_kept_bytes"),
         F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their shingles of four words, directly or through others."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return jaccard_join.near_duplicates(docs, words=4, percent=85).select("doc_id", "n_shingles", "component_id")
