@@ -13,7 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm import bpe, decontamination, jaccard_join, language_id, line_dedup, quality_rules, sharding
+from cograph.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    quality_rules,
+    sharding,
+    site_quality,
+    token_counts,
+)
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -115,3 +125,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their shingles of four words, directly or through others."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return jaccard_join.near_duplicates(docs, words=4, percent=85).select("doc_id", "n_shingles", "component_id")
+
+
+def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy word pieces of every document, for token budgets and batch sizes."""
+    counter = token_counts.PieceCounter(vocabulary().pieces)
+    return token_counts.count_tokens(table(spark, folder, "documents").select("doc_id", "text"), counter)
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text and its site: the source, with languages as the source's sections.
+
+    Learns from the labels of three quarters of the documents; ``held_out`` marks the rest.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    weights = site_quality.train(docs.join(labels, "doc_id"), "label")
+    return site_quality.score(docs, weights, "source", "lang").withColumn("held_out", held_out)
