@@ -173,13 +173,14 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, text_hash, n_shingles, component_id)`` of every document.
+    """``(doc_id, text_hash, n_shingles, component_id, group_hash)`` of every document.
 
     Two documents are linked when they share at least ``percent`` percent (63 or
     more) of all their distinct shingles of ``words`` words.  ``component_id`` is
     the smallest non-null ``doc_id`` that links lead to.  Words are runs of
     anything but ASCII white space, with A-Z lower-cased.  A document without
     words has no shingles and no links; its component is its own id.
+    ``group_hash`` names the component whatever its ids, and is null without words.
     """
     if not 63 <= percent <= 100:
         raise ValueError("percent must be from 63 to 100, so that similar sets lie in one size band or the next")
@@ -217,8 +218,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labelled = found.drop("parts").join(named.withColumnRenamed("node", "set_id"), "set_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id")).where("n_shingles > 0")
     lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = labelled.join(lowest, "component").select("doc_id", "text_hash", "n_shingles", "component_id")
-    return linked.union(found.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id")))
+    columns = ["doc_id", "text_hash", "n_shingles", "component_id"]
+    linked = labelled.join(lowest, "component").select(*columns, F.col("component").alias("group_hash"))
+    alone = found.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    return linked.union(alone.select(*columns, F.lit(None).cast("long")))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents less all but one of each group of near duplicates, with all their columns.
+
+    The one with the lowest ``doc_id`` (null lowest), then text hash, stays.
+    Documents without words all stay.  Rows that repeat both id and text are one
+    document and share its fate.
+    """
+    document = F.struct("doc_id", "text_hash")
+    found = near_duplicates(docs, words, percent).where("group_hash IS NOT NULL").select("group_hash", document.alias("document")).checkpoint()
+    kept = found.groupBy("group_hash").agg(F.min("document").alias("kept"))
+    gone = found.join(kept, "group_hash").where("document != kept").select("document").distinct()
+    gone = gone.select(F.col("document.doc_id").alias("gone_id"), F.col("document.text_hash").alias("gone_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_hash"))
+    return docs.join(gone, same, "left_anti")
 
 
 def _unsettled(members: DataFrame, named: DataFrame) -> DataFrame:

@@ -54,3 +54,13 @@ def test_long_chains_are_one_component(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (103, 101), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100, 103: 100}
+
+
+def test_one_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text, 1), (3, text, 2), (4, text + " end", 3), (8, "something else", 4), (9, None, 5), (10, "", 6), (None, "alone here", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component long")
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.component for r in kept.collect()) == [2, 4, 5, 6, 7]
+    assert jaccard_join.drop_near_duplicates(docs.limit(0)).count() == 0
