@@ -32,8 +32,8 @@ _U = np.uint64
 BAND = 1.6
 #: Independent ways to deal shingles to parts, for documents that leave too many parts empty.
 DEALS = 3
-#: Rounds of comparing with one leader per part before the remaining pairs are listed.
-LEADERS = 2
+#: Rounds of comparing with leaders before the remaining pairs are listed.
+LEADERS = 4
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,23 +185,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if not 63 <= percent <= 100:
         raise ValueError("percent must be from 63 to 100, so that similar sets lie in one size band or the next")
     found = sketches(docs, words, percent).checkpoint()
-    sets = found.where("n_shingles > 0").groupBy("set_id").agg(
-        F.first("parts").alias("parts"), F.min(F.struct("doc_id", "text_hash")).alias("holder")
-    )
-    keys = sets.select("set_id", "holder", F.explode("parts").alias("part")).select(
-        "set_id", F.xxhash64("holder.doc_id", "holder.text_hash").alias("key"), "part"
-    )
+    worded = found.where("n_shingles > 0")
+    keys = worded.groupBy("set_id").agg(F.first("parts").alias("parts")).select("set_id", F.explode("parts").alias("part"))
     keys = keys.repartition("part")
     shared = keys.groupBy("part").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     members = keys.join(shared.select("part"), "part").checkpoint()
-    whole = _whole_sets(docs, members.select("key"), words).dropDuplicates(["set_id"]).checkpoint()
+    holders = worded.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("holder"))
+    holders = holders.join(members.select("set_id").distinct(), "set_id").select(F.xxhash64("holder.doc_id", "holder.text_hash").alias("key"))
+    whole = _whole_sets(docs, holders, words).dropDuplicates(["set_id"]).checkpoint()
     similar = F.expr(f"100 * common >= {percent} * total")
 
     links, open_parts = None, members.select("part", "set_id", F.col("set_id").alias("component"))
     for turn in range(LEADERS):
         leader = open_parts.groupBy("part").agg(F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))).alias("leader"))
-        star = open_parts.join(leader, "part")
-        pairs = star.where("set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
+        star = open_parts.join(leader, "part").where("set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
+        if turn < LEADERS - 1:  # One leader a document connects most groups; only then is every part's leader worth it.
+            pairs = star.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("b"))
+        else:
+            pairs = star.distinct()
         compared = _compare(pairs, whole).checkpoint()
         new = compared.where(similar).select("a", "b")
         links = new if links is None else links.union(new)
