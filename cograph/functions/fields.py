@@ -69,7 +69,7 @@ def pieces(item: Column, sep: str) -> Column:
     Behaves like the usual ``String.split``: ``'KILL#2#'`` has two pieces.
     An item made only of separators has no pieces.
     """
-    stripped = F.regexp_replace(item, "(" + _quote(sep) + ")+$", "")
+    stripped = F.regexp_replace(item, "(" + _quote(sep) + ")+\\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, _quote(sep), -1)
     )
@@ -83,6 +83,17 @@ def _piece(p: Column, i: int) -> Column:
     return F.get(p, i)
 
 
+# Spaces around a number are accepted, other white space isn't.
+_INTEGER = "\\A *[+-]?[0-9]+ *\\z"
+_DECIMAL = "\\A *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\\z"
+
+
+def number(text: Column, dtype: str) -> Column:
+    """``text`` as a number, NULL unless it is written in plain decimal digits and fits ``dtype``."""
+    pattern = _DECIMAL if dtype in ("float", "double") else _INTEGER
+    return F.when(text.rlike(pattern), text.try_cast(dtype))
+
+
 def parse_mention(item: Column) -> Column:
     """``name,offset`` item: the name as written and a 32-bit offset.
 
@@ -90,7 +101,7 @@ def parse_mention(item: Column) -> Column:
     malformed.  Surrounding spaces around the offset are accepted.
     """
     p = F.split(item, ",", -1)
-    offset = F.trim(_piece(p, 1)).try_cast("int")
+    offset = number(_piece(p, 1), "int")
     ok = (F.size(p) >= 2) & offset.isNotNull()
     reason = F.when(F.size(p) < 2, F.lit("no offset")).when(
         offset.isNull(), F.lit("offset is not a 32-bit integer")
@@ -104,7 +115,7 @@ def parse_mention(item: Column) -> Column:
 
 
 def _coordinate(piece: Column) -> Column:
-    return F.when(piece == "", F.lit(0.0).cast("float")).otherwise(piece.try_cast("float"))
+    return F.when(piece == "", F.lit(0.0).cast("float")).otherwise(number(piece, "float"))
 
 
 def parse_location(item: Column) -> Column:
@@ -115,7 +126,7 @@ def parse_location(item: Column) -> Column:
     """
     p = pieces(item, "#")
     n = F.size(p)
-    loc_type = _piece(p, 0).try_cast("int")
+    loc_type = number(_piece(p, 0), "int")
     lat = _coordinate(_piece(p, 4))
     lon = _coordinate(_piece(p, 5))
     ok = (n >= 7) & loc_type.isNotNull() & lat.isNotNull() & lon.isNotNull()
@@ -163,8 +174,8 @@ def parse_count(item: Column) -> Column:
     """
     p = pieces(item, "#")
     n = F.size(p)
-    num = _piece(p, 1).try_cast("bigint")
-    loc = parse_location(F.array_join(F.slice(p, 4, 1 << 20), "#"))
+    num = number(_piece(p, 1), "bigint")
+    loc = parse_location(F.array_join(F.slice(p, 4, F.greatest(n - 3, F.lit(0))), "#"))
     has_loc = n > 4
     ok = (n >= 3) & num.isNotNull() & (~has_loc | loc["_ok"])
     reason = (
@@ -187,7 +198,7 @@ def parse_tone(item: Column, sep: str = "#") -> Column:
     """Tone tuple: five required scores and two optional ones, as floats."""
     p = pieces(item, sep)
     n = F.size(p)
-    values = [_piece(p, i).try_cast("float") for i in range(7)]
+    values = [number(_piece(p, i), "float") for i in range(7)]
     bad = F.lit(False)
     for i, v in enumerate(values):
         bad = bad | ((n > i) & v.isNull())
@@ -211,7 +222,7 @@ def last_segment(item: Column) -> Column:
 
     NULL for an item made only of ``|``.
     """
-    stripped = F.regexp_replace(item, "\\|+$", "")
+    stripped = F.regexp_replace(item, "\\|+\\z", "")
     return F.when(stripped != "", F.substring_index(stripped, "|", -1))
 
 
@@ -221,7 +232,7 @@ def parse_epoch_time(text: Column) -> Column:
         return F.substring(text, start, length).cast("int")
 
     return F.when(
-        text.rlike("^[0-9]{14}$"),
+        text.rlike("\\A[0-9]{14}\\z"),
         F.try_make_timestamp(
             part(1, 4),
             part(5, 2),

@@ -26,13 +26,13 @@ from cograph.sources.store import work_root
 
 BITS = 32
 # Whitespace as the JVM's regular expressions define ``\s``.
-_WHITESPACE_ONLY = "^[ \\t\\n\\x0B\\f\\r]*$"
+_WHITESPACE_ONLY = "\\A[ \\t\\n\\x0B\\f\\r]*\\z"
 
 
 def words(text: Column) -> Column:
     """The text's words after collapsing whitespace (see the module docstring)."""
     collapsed = F.regexp_replace(text, "\\s+", " ")
-    trimmed = F.regexp_replace(collapsed, " $", "")
+    trimmed = F.regexp_replace(collapsed, " \\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

@@ -34,6 +34,16 @@ def distinct_records(feed: DataFrame, key: str = "seq", exact_copies: bool = Tru
     return feed.distinct() if exact_copies else feed.dropDuplicates([key])
 
 
+def keep_fields(feed: DataFrame, *fields: int, keys: Sequence[str] = ("seq",)) -> DataFrame:
+    """Records with every field but ``fields`` emptied; field numbers stay as they are.
+
+    Do this before records are shuffled, so that only what a job reads crosses
+    the network.
+    """
+    kept = F.transform(fx.split_fields(F.col("value")), lambda text, i: F.when(i.isin(*fields), text).otherwise(""))
+    return feed.select(*keys, F.array_join(kept, "\t").alias("value"))
+
+
 def _check_on_error(on_error: str) -> None:
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")

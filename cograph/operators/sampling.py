@@ -1,11 +1,9 @@
 """The first ``n`` edges in endpoint order, at any ``n``.
 
-Small samples use Spark's top-k (each partition keeps its ``n`` smallest rows,
-one task merges them).  A large ``n`` would push ``n`` rows through one task, so
-above ``exact_limit`` the edges are range-partitioned and sorted, cut from
-lineage with a reliable checkpoint (so the range bounds cannot change between
-the count and the cut), counted per partition, and whole partitions are kept
-plus a prefix of the partition where the ``n``-th row falls.
+The edges are range-partitioned and sorted, cut from lineage with a reliable
+checkpoint (so the range bounds cannot change between the count and the cut),
+counted per partition, and whole partitions are kept plus a prefix of the one
+where the ``n``-th row falls.  No task ever merges the samples of the others.
 """
 
 from __future__ import annotations
@@ -13,20 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Up to this many rows the sample goes through Spark's top-k.
-EXACT_LIMIT = 1_000_000
 
-
-def first_edges(edges: DataFrame, n: int, exact_limit: int = EXACT_LIMIT) -> DataFrame:
+def first_edges(edges: DataFrame, n: int) -> DataFrame:
     """First ``n`` rows of ``edges`` ordered by ``src`` then ``dst`` (UTF-8 byte order)."""
     if n < 0:
         raise ValueError("n must not be negative")
-    if n <= exact_limit:
-        return edges.orderBy("src", "dst").limit(n)
-    return _large_prefix(edges, n)
-
-
-def _large_prefix(edges: DataFrame, n: int) -> DataFrame:
     spark = edges.sparkSession
     ordered = (
         edges.repartitionByRange("src", "dst")

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cograph.functions import fields as fx
 from cograph.operators import communities as c
 from cograph.operators import fingerprints as h
 from cograph.operators import graph as g
@@ -50,18 +51,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def feed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed, one record per distinct ``seq``."""
-    return r.distinct_records(read_feed(spark, f"{folder}/gkg_feed.parquet"))
+def feed_records(spark: SparkSession, folder: str, *fields: int) -> DataFrame:
+    """The feed, one record per distinct ``seq``; with ``fields``, only those are filled."""
+    feed = read_feed(spark, f"{folder}/gkg_feed.parquet")
+    return r.distinct_records(r.keep_fields(feed, *fields) if fields else feed)
 
 
 def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed file read as a stream."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("pathGlobFilter", "gkg_feed.parquet")
-        .parquet(folder)
-    )
+    """The feed read as a stream, be it one file or a folder of part files."""
+    # Only a glob lets a stream start from a single file.
+    return spark.readStream.schema(FEED_SCHEMA).parquet(f"{folder}/gkg_feed.parque[t]")
 
 
 def log(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -205,7 +204,7 @@ def update_communities(spark: SparkSession, folder: str) -> DataFrame:
     work_root(spark)
     # The batch feeds four steps; checkpointing its parse and its edges once
     # keeps the feed from being parsed again for each of them.
-    lists = g.mention_lists(feed_records(spark, folder), on_error="drop").checkpoint(eager=True)
+    lists = g.mention_lists(feed_records(spark, folder, fx.PERSON_MENTIONS), on_error="drop").checkpoint(eager=True)
     fresh_edges = g.edge_weights(g.proximity_pairs(lists)).checkpoint(eager=True)
     edges = g.sum_edges(read_edges(spark, folder), fresh_edges)
     vertices = read_vertices(spark, folder).select("name").unionByName(g.extract_vertices(lists).select("name")).distinct()
@@ -220,7 +219,7 @@ def update_communities(spark: SparkSession, folder: str) -> DataFrame:
 def project_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Record id, date, source and document of every record."""
     mapping = {"record_id": 0, "date": 1, "source_name": 3, "document_id": 4}
-    return r.project_fields(feed_records(spark, folder), mapping)
+    return r.project_fields(feed_records(spark, folder, *mapping.values()), mapping)
 
 
 def articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,35 +227,35 @@ def articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    return r.person_mentions(feed_records(spark, folder), on_error="drop")
+    return r.person_mentions(feed_records(spark, folder, fx.PERSON_MENTIONS), on_error="drop")
 
 
 def organization_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    return r.organization_mentions(feed_records(spark, folder), on_error="drop")
+    return r.organization_mentions(feed_records(spark, folder, fx.ORGANIZATION_MENTIONS), on_error="drop")
 
 
 def article_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return r.article_counts(feed_records(spark, folder), on_error="drop")
+    return r.article_counts(feed_records(spark, folder, fx.COUNTS), on_error="drop")
 
 
 def article_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return r.article_locations(feed_records(spark, folder), on_error="drop")
+    return r.article_locations(feed_records(spark, folder, fx.LOCATIONS), on_error="drop")
 
 
 def article_tone(spark: SparkSession, folder: str) -> DataFrame:
-    return r.article_tone(feed_records(spark, folder), on_error="drop")
+    return r.article_tone(feed_records(spark, folder, fx.TONE), on_error="drop")
 
 
 def article_themes(spark: SparkSession, folder: str) -> DataFrame:
-    return r.article_themes(feed_records(spark, folder))
+    return r.article_themes(feed_records(spark, folder, fx.THEMES))
 
 
 def article_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return r.article_entities(feed_records(spark, folder))
+    return r.article_entities(feed_records(spark, folder, fx.PERSONS, fx.ORGANIZATIONS))
 
 
 def article_names(spark: SparkSession, folder: str) -> DataFrame:
-    return r.article_names(feed_records(spark, folder))
+    return r.article_names(feed_records(spark, folder, fx.ALL_NAMES))
 
 
 def malformed_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +270,7 @@ def malformed_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def mention_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Records and mentions per person and hour of the record's own date."""
-    return r.mention_timeline(feed_records(spark, folder))
+    return r.mention_timeline(feed_records(spark, folder, fx.DATE, fx.PERSON_MENTIONS))
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +289,7 @@ def read_zip_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lists(spark: SparkSession, folder: str, index: int = 12) -> DataFrame:
-    return g.mention_lists(feed_records(spark, folder), index=index, on_error="drop")
+    return g.mention_lists(feed_records(spark, folder, index), index=index, on_error="drop")
 
 
 def order_mentions(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,12 +310,12 @@ def edge_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_to_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted co-mention edges of the feed."""
-    return g.records_to_graph(feed_records(spark, folder), on_error="drop").edges
+    return g.records_to_graph(feed_records(spark, folder, fx.PERSON_MENTIONS), on_error="drop").edges
 
 
 def organization_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted co-mention edges of organizations in the feed."""
-    return g.records_to_graph(feed_records(spark, folder), index=14, on_error="drop").edges
+    return g.records_to_graph(feed_records(spark, folder, fx.ORGANIZATION_MENTIONS), index=14, on_error="drop").edges
 
 
 def extract_vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,7 +323,7 @@ def extract_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return batch.batch_stats(feed_records(spark, folder))
+    return batch.batch_stats(feed_records(spark, folder, fx.PERSON_MENTIONS))
 
 
 def merge_vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +337,7 @@ def union_edges(spark: SparkSession, folder: str) -> DataFrame:
 def append_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Stored graph plus the feed as one batch; the edge side."""
     stored = g.Graph(read_vertices(spark, folder), read_edges(spark, folder))
-    fresh = g.records_to_graph(feed_records(spark, folder), on_error="drop")
+    fresh = g.records_to_graph(feed_records(spark, folder, fx.PERSON_MENTIONS), on_error="drop")
     return g.append_graph(stored, fresh).edges
 
 
@@ -377,13 +376,13 @@ def bulk_load_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_vertices(spark: SparkSession, folder: str) -> DataFrame:
     store = seeded_store(spark, folder, "upsert")
-    batch.upsert_record_vertices(store, feed_records(spark, folder))
+    batch.upsert_record_vertices(store, feed_records(spark, folder, fx.PERSON_MENTIONS))
     return store.vertices()
 
 
 def accumulate_edges(spark: SparkSession, folder: str) -> DataFrame:
     store = seeded_store(spark, folder, "accumulate")
-    batch.accumulate_record_edges(store, feed_records(spark, folder))
+    batch.accumulate_record_edges(store, feed_records(spark, folder, fx.PERSON_MENTIONS))
     return store.edges()
 
 
@@ -461,25 +460,25 @@ def read_record_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(out)
 
 
-def _windowed(spark: SparkSession, aggregate: DataFrame, keys: list[str]) -> DataFrame:
+def _windowed(spark: SparkSession, folder: str, aggregate, value: str) -> DataFrame:
     out = scratch_path(spark, "windows")
-    return w.run_to_table(aggregate, keys, out, out + "_checkpoint")
+    return w.run_to_table(feed_stream(spark, folder), aggregate, value, out, out + "_checkpoint")
 
 
 def windowed_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Co-mention edges per 10-second arrival window sliding by 1 second."""
-    panes = _windowed(spark, w.pane_edges(feed_stream(spark, folder)), ["window_start", "src", "dst"])
+    panes = _windowed(spark, folder, w.pane_edges, "weight")
     return w.slide_panes(panes, ["src", "dst"], "weight")
 
 
 def windowed_record_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries per 10-second arrival window sliding by 1 second."""
-    panes = _windowed(spark, w.pane_record_counts(feed_stream(spark, folder)), ["window_start"])
+    panes = _windowed(spark, folder, w.pane_record_counts, "records")
     return w.slide_panes(panes, [], "records")
 
 
 def event_time_windowed_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return _windowed(spark, w.event_time_windowed_edges(feed_stream(spark, folder)), ["window_start", "src", "dst"])
+    return _windowed(spark, folder, w.event_time_windowed_edges, "weight")
 
 
 def stream_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,9 +486,8 @@ def stream_batches(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "batch-stats")
 
     def record(df: DataFrame, epoch: int) -> None:
-        # One partition per micro-batch: a replayed micro-batch replaces its row.
-        stats = batch.batch_stats(df).withColumn("batch", F.lit(epoch).cast("bigint"))
-        stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
+        # One folder per micro-batch: a replayed micro-batch replaces its row.
+        batch.batch_stats(df).write.mode("overwrite").parquet(f"{out}/batch={epoch}")
 
     u.stream_batches(feed_stream(spark, folder), record, out + "_checkpoint")
     return spark.read.schema("records bigint, mentions bigint, pairs bigint, batch bigint").parquet(out).select(

@@ -21,6 +21,7 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -38,27 +39,17 @@ _ARROW_SCHEMA = pa.schema(
 BATCH_LINES = 8192
 
 
-def entry_lines(data: str) -> list[str]:
-    """Lines of one decoded entry.
+def entry_lines(entry: BinaryIO) -> Iterator[str]:
+    """Lines of one entry, decoded as they are read.
 
     Lines end at LF; a CR just before an LF is removed; a final line without LF
     counts when non-empty; an entry ending in LF adds no empty line; empty lines
     inside the entry are kept.
     """
-    if data == "":
-        return []
-    parts = data.split("\n")
-    ends_with_lf = data.endswith("\n")
-    if ends_with_lf:
-        parts.pop()
-    last = len(parts) - 1
-    out = []
-    for i, line in enumerate(parts):
-        followed_by_lf = ends_with_lf or i < last
-        if followed_by_lf and line.endswith("\r"):
-            line = line[:-1]
-        out.append(line)
-    return out
+    for line in entry:
+        if line.endswith(b"\n"):
+            line = line[:-2] if line.endswith(b"\r\n") else line[:-1]
+        yield line.decode("utf-8", errors="replace")
 
 
 def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,14 +72,14 @@ def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    text = zf.read(info).decode("utf-8", errors="replace")
-                    for n, line in enumerate(entry_lines(text), start=1):
-                        cols["path"].append(path)
-                        cols["entry"].append(info.filename)
-                        cols["line_no"].append(n)
-                        cols["value"].append(line)
-                        if len(cols["value"]) >= BATCH_LINES:
-                            yield flush()
+                    with zf.open(info) as entry:
+                        for n, line in enumerate(entry_lines(entry), start=1):
+                            cols["path"].append(path)
+                            cols["entry"].append(info.filename)
+                            cols["line_no"].append(n)
+                            cols["value"].append(line)
+                            if len(cols["value"]) >= BATCH_LINES:
+                                yield flush()
     if cols["value"]:
         yield flush()
 

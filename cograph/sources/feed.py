@@ -34,18 +34,21 @@ def read_record_stream(
 
 
 def read_text_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Raw record lines landing as text files; adds the arrival time as ``ts``."""
-    return spark.readStream.text(path).withColumn("ts", F.current_timestamp())
+    """Raw record lines landing as text files, as deliveries ``(seq, ts, value)``.
+
+    ``seq`` is a hash of the file and the line, so it stays the same when a file
+    is read again; a line that a file repeats is one delivery.  ``ts`` is the time
+    of reading.
+    """
+    lines = spark.readStream.text(path)
+    return lines.select(F.xxhash64("_metadata.file_path", "value").alias("seq"), F.current_timestamp().alias("ts"), "value")
 
 
-def dedupe_deliveries(feed: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """One row per ``seq`` in a stream, with bounded state.
+def dedupe_deliveries(feed: DataFrame) -> DataFrame:
+    """One row per ``seq``, of a table or a stream.
 
-    Replays repeat ``seq`` and ``ts`` exactly, so deduplicating on both under
-    a watermark on ``ts`` is exact and lets state expire once the watermark
-    passes.  ``delay`` bounds how far behind the newest arrival a replay may
-    come.  On a static table this is an ordinary distinct on ``seq``.
+    A delivery may arrive or be replayed at any time, so a stream remembers every
+    ``seq`` it has seen: one number per delivery, spread over the state store.  No
+    watermark forgets them, as that would also discard late originals.
     """
-    if not feed.isStreaming:
-        return feed.dropDuplicates(["seq"])
-    return feed.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
+    return feed.dropDuplicates(["seq"])

@@ -139,19 +139,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for jobs' own tables: the session's checkpoint folder.
 
     Taken from ``spark.checkpoint.dir`` or, failing that, from the folder set
-    with ``SparkContext.setCheckpointDir``.  Executors on every node must see
-    this folder, so nothing falls back to a machine-local temporary directory.
+    with ``SparkContext.setCheckpointDir``, or else a folder in the warehouse.
+    Executors on every node must see it, so it is never a machine-local
+    temporary directory.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster")
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cograph_work"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, prefix: str) -> str:
@@ -232,7 +230,12 @@ class GraphStore:
     def _seed(self, table: str) -> DataFrame | None:
         if table not in self.seeds:
             return None
-        return read_log(self.spark, self.seeds[table], table)
+        try:
+            return read_log(self.spark, self.seeds[table], table)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e):
+                return None
+            raise
 
     # -- resolved tables ---------------------------------------------------
 
@@ -254,19 +257,25 @@ class GraphStore:
         """
         created = []
         for table in TABLES:
-            if table in self.seeds or self.exists(table):
+            if self._seed(table) is not None or self.exists(table):
                 continue
-            empty = self.spark.createDataFrame([], SCHEMAS[table])
-            empty.write.mode("ignore").partitionBy("batch_id").parquet(self.path(table))
+            empty = self.spark.createDataFrame([], SCHEMAS[table]).drop("batch_id")
+            empty.write.mode("ignore").parquet(f"{self.path(table)}/batch_id=0")
             created.append(table)
         return created
 
     def describe(self) -> DataFrame:
-        """One row per column of the three tables: ``(table_name, ordinal, column_name, data_type)``."""
+        """One row per column of the stored tables: ``(table_name, ordinal, column_name, data_type)``.
+
+        Types are those of the stored files; batch ids are ``bigint``, which a
+        folder's name doesn't tell.
+        """
         rows = []
         for table in TABLES:
-            schema = self.log(table).schema
-            for i, f in enumerate(schema.fields, start=1):
+            path = self.seeds[table] if self._seed(table) is not None else self.path(table)
+            stored = self.spark.read.parquet(path)
+            stored = stored.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+            for i, f in enumerate(stored.schema.fields, start=1):
                 rows.append((table, i, f.name, f.dataType.simpleString()))
         return self.spark.createDataFrame(
             rows, "table_name string, ordinal int, column_name string, data_type string"
@@ -282,7 +291,7 @@ class GraphStore:
         object, since they never change.
         """
         if self._seed_max is None:
-            seeds = [self._seed(t) for t in TABLES if t in self.seeds]
+            seeds = [log for log in map(self._seed, TABLES) if log is not None]
             found = 0
             if seeds:
                 stacked = seeds[0].select("batch_id")
@@ -296,7 +305,10 @@ class GraphStore:
         return max(self._seed_max, int(own) if own is not None else 0)
 
     def next_batch_id(self) -> int:
-        return self.max_batch_id() + 1
+        """Reserves the lowest id above all stored and reserved ones, before anything is written under it."""
+        batch_id = self.max_batch_id() + 1
+        self.register(batch_id, "reserved")
+        return batch_id
 
     def _write_batch(
         self, df: DataFrame, table: str, batch_id: int, sort_by: tuple[str, ...], register: bool = True
@@ -305,8 +317,8 @@ class GraphStore:
         cols = []
         for f in schema.fields:
             if f.name == "batch_id":
-                cols.append(F.lit(batch_id).cast("bigint").alias("batch_id"))
-            elif f.name in df.columns:
+                continue
+            if f.name in df.columns:
                 cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
             else:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
@@ -314,12 +326,13 @@ class GraphStore:
         # row groups for point lookups on names; a bloom filter does the same
         # for the edge column that is not sorted.
         out = df.select(*cols).sortWithinPartitions(*sort_by)
-        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = out.write.mode("overwrite")
         for column in BLOOM_FILTERED.get(table, ()):
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
             # Sized to the values actually written rather than the 1 MB default.
             writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
-        writer.partitionBy("batch_id").parquet(self.path(table))
+        # The folder itself is overwritten, so a rerun without rows leaves none.
+        writer.parquet(f"{self.path(table)}/batch_id={batch_id}")
         if register:
             self.register(batch_id, table)
 
@@ -347,14 +360,7 @@ class GraphStore:
     def write_quarantine(self, bad_items: DataFrame, batch_id: int) -> None:
         """Malformed items skipped by a batch, kept for inspection."""
         cols = [F.col(f.name).cast(f.dataType) for f in QUARANTINE_SCHEMA.fields if f.name != "batch_id"]
-        (
-            bad_items.select(*cols)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{self.root}/quarantine")
-        )
+        bad_items.select(*cols).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
 
     def quarantine(self) -> DataFrame:
         df = self._read(f"{self.root}/quarantine" if self.root else None, QUARANTINE_SCHEMA)

@@ -1,10 +1,10 @@
 """Graph updates driven by the record stream.
 
 Every job runs ``foreachBatch`` on the deduplicated stream and skips empty
-micro-batches.  Store writes use batch id ``start + epoch``: ``start`` is taken
-from the store when a stream first runs and saved beside its checkpoint, so a
-restart continues the same numbering, and a micro-batch that Spark replays
-after a failure overwrites its own batch instead of adding again.
+micro-batches.  Each micro-batch that writes to the store takes the next free
+batch id and notes it beside the stream's checkpoint before writing.  One that
+Spark replays after a failure finds its id there and overwrites its own batch,
+and any number of streams and jobs can take turns on one store.
 """
 
 from __future__ import annotations
@@ -36,9 +36,12 @@ def run_stream(
     """Applies ``on_batch(df, epoch)`` to each (non-empty) micro-batch."""
 
     def handle(df: DataFrame, epoch: int) -> None:
-        if skip_empty and df.isEmpty():
-            return
-        on_batch(df, epoch)
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not skip_empty or not df.isEmpty():
+                on_batch(df, epoch)
+        finally:
+            df.unpersist()
 
     trig = trigger or DEFAULT_TRIGGER
     query = (
@@ -61,14 +64,14 @@ def _save_value(spark: SparkSession, path: str, name: str, value: int) -> None:
     spark.createDataFrame([(value,)], f"{name} bigint").coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def start_batch_id(store: GraphStore, checkpoint: str) -> int:
-    """The first batch id of a stream, saved beside its checkpoint on first use."""
-    path = checkpoint.rstrip("/") + "_start"
-    start = _read_value(store.spark, path, "start")
-    if start is None:
-        start = store.next_batch_id()
-        _save_value(store.spark, path, "start", start)
-    return start
+def epoch_batch_id(store: GraphStore, checkpoint: str, epoch: int) -> int:
+    """The store batch of a stream's micro-batch: a new one, or its own again on a replay."""
+    path = f"{checkpoint.rstrip('/')}_batches/epoch={epoch}"
+    batch_id = _read_value(store.spark, path, "batch_id")
+    if batch_id is None:
+        batch_id = store.next_batch_id()
+        _save_value(store.spark, path, "batch_id", batch_id)
+    return batch_id
 
 
 def stream_batches(
@@ -76,7 +79,6 @@ def stream_batches(
     update: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None = None,
-    delay: str = "1 hour",
 ) -> StreamingQuery:
     """Applies a graph update to every non-empty micro-batch of deduplicated deliveries.
 
@@ -84,7 +86,7 @@ def stream_batches(
     ``deliveries`` (``records``: deliveries after deduplication), so batch
     sizes are visible without an extra count.
     """
-    deliveries = dedupe_deliveries(stream, delay).observe("deliveries", F.count(F.lit(1)).alias("records"))
+    deliveries = dedupe_deliveries(stream).observe("deliveries", F.count(F.lit(1)).alias("records"))
     return run_stream(deliveries, update, checkpoint, trigger)
 
 
@@ -93,7 +95,6 @@ def stream_persist(
     store: GraphStore,
     checkpoint: str,
     trigger: dict | None = None,
-    delay: str = "1 hour",
     distance: int = g.DEFAULT_DISTANCE,
 ) -> StreamingQuery:
     """Persists the stream into the store, one vertex and one edge batch per micro-batch.
@@ -102,12 +103,11 @@ def stream_persist(
     is left alone); pairs add to the main edge table; malformed mention items
     go to the quarantine.
     """
-    start = start_batch_id(store, checkpoint)
 
     def on_batch(df: DataFrame, epoch: int) -> None:
-        write_record_batch(store, df, ("seq",), start + epoch, "comm2", "relations", distance)
+        write_record_batch(store, df, ("seq",), epoch_batch_id(store, checkpoint, epoch), "comm2", "relations", distance)
 
-    return stream_batches(stream, on_batch, checkpoint, trigger, delay)
+    return stream_batches(stream, on_batch, checkpoint, trigger)
 
 
 class StreamAppend:
@@ -144,13 +144,7 @@ class StreamAppend:
             return
         batch = g.records_to_graph(df, ("seq",), self.distance, on_error="drop")
         for part, frame in (("vertices", batch.vertices.select("name")), ("edges", batch.edges)):
-            (
-                frame.withColumn("_epoch", F.lit(epoch).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_epoch")
-                .parquet(self._path(part))
-            )
+            frame.write.mode("overwrite").parquet(f"{self._path(part)}/_epoch={epoch}")
         _save_value(self.spark, self._path("applied"), "epoch", epoch)
         self.applied = epoch
 
@@ -166,8 +160,8 @@ class StreamAppend:
         edges = self._deltas("edges", "src string, dst string, weight bigint")
         return g.append_graph(self.base, g.Graph(names, edges))
 
-    def run(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None, delay: str = "1 hour") -> StreamingQuery:
-        return stream_batches(stream, self.apply, checkpoint, trigger, delay)
+    def run(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        return stream_batches(stream, self.apply, checkpoint, trigger)
 
 
 class StreamRefresh:
@@ -184,14 +178,15 @@ class StreamRefresh:
         self.distance = distance
         self.checkpoint = checkpoint
         marker = checkpoint.rstrip("/") + "_sampled"
-        self.start = start_batch_id(store, checkpoint)
         if _read_value(store.spark, marker, "start") is None:
-            store.overwrite_sample(first_edges(store.edges(), n), self.start)
-            _save_value(store.spark, marker, "start", self.start)
+            start = store.next_batch_id()
+            store.overwrite_sample(first_edges(store.edges(), n), start)
+            _save_value(store.spark, marker, "start", start)
         self.current: g.Graph | None = None
 
     def apply(self, df: DataFrame, epoch: int, materialize: bool = True) -> None:
-        write_record_batch(self.store, df, ("seq",), self.start + 1 + epoch, "community", "sample_relations", self.distance)
+        batch_id = epoch_batch_id(self.store, self.checkpoint, epoch)
+        write_record_batch(self.store, df, ("seq",), batch_id, "community", "sample_relations", self.distance)
         self.reload(materialize)
 
     def reload(self, materialize: bool = True) -> g.Graph:
@@ -205,5 +200,5 @@ class StreamRefresh:
         self.current = fresh
         return fresh
 
-    def run(self, stream: DataFrame, trigger: dict | None = None, delay: str = "1 hour") -> StreamingQuery:
-        return stream_batches(stream, self.apply, self.checkpoint, trigger, delay)
+    def run(self, stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        return stream_batches(stream, self.apply, self.checkpoint, trigger)

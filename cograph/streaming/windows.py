@@ -1,16 +1,15 @@
 """Windowed aggregates over the record stream.
 
-Windows run in update mode under a watermark, so state stays bounded and a
-window leaves state once the watermark passes its end.  Each micro-batch's
-updated rows are written as their own epoch partition; the current value of a
-row is the one from its latest epoch.  That makes the result exact at any point
-(also before the watermark closes the last windows) and lets a replayed epoch
-overwrite itself.
+Each micro-batch's own counts are written as increments, and a window's value is
+their sum when the table is read.  So a delivery counts however late it comes,
+the stream keeps no state per window, and a replayed micro-batch overwrites its
+own increments.  The functions that count take any table of records with one
+row per delivery.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from cograph.functions import fields as fx
 from cograph.operators import graph as g
 from cograph.sources.feed import dedupe_deliveries
+from cograph.streaming.updates import run_stream
 
 
 def _edges_with_time(records: DataFrame, time_col: str, distance: int) -> DataFrame:
@@ -41,25 +41,20 @@ def _seconds(duration: str) -> int:
     return int(amount) * scale
 
 
-def pane_edges(stream: DataFrame, slide: str = "1 second", delay: str = "1 minute", distance: int = g.DEFAULT_DISTANCE) -> DataFrame:
+def pane_edges(records: DataFrame, slide: str = "1 second", distance: int = g.DEFAULT_DISTANCE) -> DataFrame:
     """Co-mention edges per tumbling pane of arrival time: ``(window_start, window_end, src, dst, weight)``.
 
     Panes as long as the slide are the building blocks of sliding windows;
-    :func:`slide_panes` sums them into windows.  Keeping state per pane
-    instead of per sliding window makes it ``size / slide`` times smaller and
-    spares expanding every pair into that many windows.
+    :func:`slide_panes` sums them into windows, which spares expanding every
+    pair into each window it lies in.
     """
-    records = dedupe_deliveries(stream, delay)
     edges = _edges_with_time(records, "ts", distance)
-    agg = edges.groupBy(F.window("ts", slide), "src", "dst").agg(F.count(F.lit(1)).alias("weight"))
-    return _flat_window(agg)
+    return _flat_window(edges.groupBy(F.window("ts", slide), "src", "dst").agg(F.count(F.lit(1)).alias("weight")))
 
 
-def pane_record_counts(stream: DataFrame, slide: str = "1 second", delay: str = "1 minute") -> DataFrame:
-    """Distinct deliveries per tumbling pane of arrival time."""
-    records = dedupe_deliveries(stream, delay)
-    agg = records.groupBy(F.window("ts", slide)).agg(F.count(F.lit(1)).alias("records"))
-    return _flat_window(agg)
+def pane_record_counts(records: DataFrame, slide: str = "1 second") -> DataFrame:
+    """Deliveries per tumbling pane of arrival time."""
+    return _flat_window(records.groupBy(F.window("ts", slide)).agg(F.count(F.lit(1)).alias("records")))
 
 
 def slide_panes(panes: DataFrame, keys: Sequence[str], value: str, size: str = "10 seconds", slide: str = "1 second") -> DataFrame:
@@ -89,105 +84,51 @@ def slide_panes(panes: DataFrame, keys: Sequence[str], value: str, size: str = "
 
 
 def windowed_edges(
-    stream: DataFrame,
-    size: str = "10 seconds",
-    slide: str = "1 second",
-    delay: str = "1 minute",
-    distance: int = g.DEFAULT_DISTANCE,
+    records: DataFrame, size: str = "10 seconds", slide: str = "1 second", distance: int = g.DEFAULT_DISTANCE
 ) -> DataFrame:
-    """Co-mention edges per sliding arrival-time window, as one streaming aggregate.
+    """Co-mention edges per sliding arrival-time window: ``(window_start, window_end, src, dst, weight)``.
 
-    ``(window_start, window_end, src, dst, weight)``; each delivery counts once
-    and lands in ``size / slide`` windows.  ``delay`` is how late (in arrival
-    time) a replay or a straggler may still come.  For long runs prefer
-    :func:`pane_edges` with :func:`slide_panes`, which keeps less state.
+    Each delivery lands in ``size / slide`` windows; for long runs prefer
+    :func:`pane_edges` with :func:`slide_panes`.
     """
-    records = dedupe_deliveries(stream, delay)
     edges = _edges_with_time(records, "ts", distance)
-    agg = edges.groupBy(F.window("ts", size, slide), "src", "dst").agg(F.count(F.lit(1)).alias("weight"))
-    return _flat_window(agg)
-
-
-def windowed_record_counts(
-    stream: DataFrame, size: str = "10 seconds", slide: str = "1 second", delay: str = "1 minute"
-) -> DataFrame:
-    """Distinct deliveries per sliding arrival-time window: ``(window_start, window_end, records)``."""
-    records = dedupe_deliveries(stream, delay)
-    agg = records.groupBy(F.window("ts", size, slide)).agg(F.count(F.lit(1)).alias("records"))
-    return _flat_window(agg)
+    return _flat_window(edges.groupBy(F.window("ts", size, slide), "src", "dst").agg(F.count(F.lit(1)).alias("weight")))
 
 
-def event_time_windowed_edges(
-    stream: DataFrame,
-    size: str = "1 hour",
-    lateness: str = "2 hours",
-    distance: int = g.DEFAULT_DISTANCE,
-) -> DataFrame:
+def event_time_windowed_edges(records: DataFrame, size: str = "1 hour", distance: int = g.DEFAULT_DISTANCE) -> DataFrame:
     """Co-mention edges per tumbling window of the record's own date (field 1, UTC).
 
-    Records whose date does not parse are ignored.  A record no more than
-    ``lateness`` behind the newest event time seen in earlier micro-batches is
-    counted; older ones are dropped.  Deliveries are deduplicated on
-    ``(seq, event_time)`` under the same watermark.
+    Records whose date does not parse are ignored; all others count, however old.
     """
-    timed = stream.withColumn(
-        "event_time", fx.parse_epoch_time(fx.field(fx.split_fields(F.col("value")), fx.DATE))
-    ).where(F.col("event_time").isNotNull())
-    if timed.isStreaming:
-        timed = timed.withWatermark("event_time", lateness).dropDuplicates(["seq", "event_time"])
-    else:
-        timed = timed.dropDuplicates(["seq"])
-    edges = _edges_with_time(timed.select("seq", "event_time", "value"), "event_time", distance)
-    agg = edges.groupBy(F.window("event_time", size), "src", "dst").agg(F.count(F.lit(1)).alias("weight"))
-    return _flat_window(agg)
-
-
-def write_updates(updates: DataFrame, path: str, epoch: int) -> None:
-    """Stores one micro-batch's updated rows as epoch ``epoch`` (a rerun replaces it)."""
-    (
-        updates.withColumn("_epoch", F.lit(epoch).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_epoch")
-        .parquet(path)
-    )
-
-
-def latest_values(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Current rows of an update log: per key, the row of the highest epoch."""
-    values = [c for c in updates.columns if c not in (*keys, "_epoch")]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "_epoch").alias("_v"))
-    ordered = [c for c in updates.columns if c != "_epoch"]
-    return latest.select(*[F.col(c) if c in keys else F.col("_v." + c).alias(c) for c in ordered])
+    date = fx.parse_epoch_time(fx.field(fx.split_fields(F.col("value")), fx.DATE))
+    timed = records.select("seq", date.alias("event_time"), "value").where(F.col("event_time").isNotNull())
+    edges = _edges_with_time(timed, "event_time", distance)
+    return _flat_window(edges.groupBy(F.window("event_time", size), "src", "dst").agg(F.count(F.lit(1)).alias("weight")))
 
 
 def run_to_table(
-    aggregate: DataFrame,
-    keys: Sequence[str],
+    stream: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    value: str,
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> DataFrame:
-    """Runs a streaming aggregate in update mode into an update log; returns its current rows.
+    """Counts a stream of deliveries with ``aggregate``; returns the sums of ``value`` per other column.
 
     ``trigger`` defaults to ``{"availableNow": True}``: process what has
     arrived, then stop.  Pass ``{"processingTime": "1 second"}`` to keep running
     (the returned frame then reads whatever has been written so far).
     """
-    spark = aggregate.sparkSession
-    trig = trigger or {"availableNow": True}
+    spark = stream.sparkSession
+    counted = aggregate(spark.createDataFrame([], stream.schema))
+    # The folder exists, though empty, before the first delivery.
+    counted.write.mode("overwrite").parquet(f"{path}/_epoch=-1")
 
     def write(df: DataFrame, epoch: int) -> None:
-        write_updates(df, path, epoch)
-
-    query = (
-        aggregate.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(**trig)
-        .start()
-    )
-    if "availableNow" in trig or "once" in trig:
-        query.awaitTermination()
-    schema = aggregate.schema.add("_epoch", "long")
-    return latest_values(spark.read.schema(schema).parquet(path), keys)
+        aggregate(df).write.mode("overwrite").parquet(f"{path}/_epoch={epoch}")
+
+    run_stream(dedupe_deliveries(stream), write, checkpoint, trigger)
+    increments = spark.read.schema(counted.schema).parquet(path)
+    keys = [c for c in counted.columns if c != value]
+    return increments.groupBy(*keys).agg(F.sum(value).alias(value))

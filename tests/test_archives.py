@@ -25,11 +25,14 @@ def _zip(entries):
 
 
 def test_entry_lines_rules():
-    assert entry_lines("") == []
-    assert entry_lines("a\n") == ["a"]
-    assert entry_lines("a\r\nb") == ["a", "b"]
-    assert entry_lines("a\n\nb\n") == ["a", "", "b"]
-    assert entry_lines("a\rb\r") == ["a\rb\r"]
+    def lines(data):
+        return list(entry_lines(io.BytesIO(data)))
+
+    assert lines(b"") == []
+    assert lines(b"a\n") == ["a"]
+    assert lines(b"a\r\nb") == ["a", "b"]
+    assert lines(b"a\n\nb\n") == ["a", "", "b"]
+    assert lines(b"a\rb\r") == ["a\rb\r"]
 
 
 def _archives(spark):

@@ -10,6 +10,7 @@ from cograph.plans import batch
 from cograph.sources.store import GraphStore, resolve_vertices, upsert_vertices
 from cograph.streaming import updates as u
 
+from .conftest import folder
 from .records import mentions_record
 
 
@@ -70,7 +71,7 @@ def test_large_samples_cut_partitions_exactly(spark):
     from cograph.operators.sampling import first_edges
 
     edges = spark.range(500).selectExpr("lpad(cast(id as string), 4, '0') as src", "'z' as dst", "id as weight").repartition(7)
-    got = first_edges(edges, 123, exact_limit=10).collect()
+    got = first_edges(edges, 123).collect()
     assert sorted(r.src for r in got) == [str(i).zfill(4) for i in range(123)]
 
 
@@ -126,3 +127,34 @@ def test_stream_refresh_samples_once_and_replays_safely(spark, scratch):
     restarted.apply(delivery, 0)
     edges = {(r.src_name, r.dst_name): r.weight for r in restarted.reload(materialize=False).edges.collect()}
     assert edges == {("M0", "N0"): 2, ("M1", "N1"): 1, ("M0", "Z"): 1, ("N0", "Z"): 1}
+
+
+def test_ids_are_reserved_and_empty_reruns_leave_nothing(spark, scratch):
+    store = GraphStore(spark, scratch)
+    reserved = store.next_batch_id()  # as after a crash before anything is registered
+    feed = spark.createDataFrame([(1, mentions_record("r", "A,0;B,5"))], "seq bigint, value string")
+    bid = batch.accumulate_record_edges(store, feed)
+    assert bid > reserved
+    batch.accumulate_record_edges(store, feed.limit(0), batch_id=bid)
+    assert store.edges().count() == 0
+
+
+def test_a_missing_table_is_created_empty(spark, scratch):
+    seeds = {t: f"{folder('sf0.001')}/{t}.parquet" for t in ("entities", "relations")}
+    store = GraphStore(spark, scratch, seeds | {"sample_relations": f"{scratch}/none.parquet"})
+    assert store.create_tables() == ["sample_relations"] and store.create_tables() == []
+    described = {(r.table_name, r.column_name): r.data_type for r in store.describe().collect()}
+    assert described["sample_relations", "weight"] == described["relations", "batch_id"] == "bigint"
+    assert store.sample_edges().count() == 0
+
+
+def test_loaded_graphs_drop_edges_with_unknown_endpoints(spark, scratch):
+    store = GraphStore(spark, scratch)
+    store.write_vertices(spark.createDataFrame([("A", "x"), ("B", "x"), ("C", "x")], "name string, community string"), 1)
+    edges = [("A", "B", 2), ("A", "C", 1), ("B", "unknown", 9)]
+    store.write_edges(spark.createDataFrame(edges, "src string, dst string, weight bigint"), 2)
+    names = [(r.src_name, r.dst_name, r.weight) for r in batch.load_graph(store, min_weight=2).edges.collect()]
+    assert names == [("A", "B", 2)]
+    sample = batch.load_sample_graph(store, 2)
+    assert sorted((r.src_name, r.dst_name) for r in sample.edges.collect()) == [("A", "B"), ("A", "C")]
+    assert {(r.name, r.community) for r in sample.vertices.collect()} == {("A", "A"), ("B", "B"), ("C", "C")}

@@ -93,16 +93,16 @@ def test_text_stream_of_raw_lines(spark, scratch):
     stream = read_text_stream(spark, landing)
     out = os.path.join(scratch, "out")
     query = (
-        stream.select("ts", "value").writeStream.format("parquet").option("path", out)
+        stream.writeStream.format("parquet").option("path", out)
         .option("checkpointLocation", out + "_ck").trigger(availableNow=True).start()
     )
     query.awaitTermination()
     lines = spark.read.parquet(out)
-    edges = queries.g.records_to_graph(lines, keys=("ts",)).edges.collect()
+    edges = queries.g.records_to_graph(lines, keys=("seq",)).edges.collect()
     assert [(r.src, r.dst, r.weight) for r in edges] == [("A", "B", 2)]
 
 
-def test_event_time_windows_count_records_within_lateness(spark, scratch):
+def test_event_time_windows_count_records_however_late(spark, scratch):
     def line(rid, date, mentions):
         # Field 1 is the record's date, field 12 its person mentions.
         return f"{rid}\t{date}\t" + "\t" * 10 + mentions
@@ -111,7 +111,7 @@ def test_event_time_windows_count_records_within_lateness(spark, scratch):
     first = [(1, line("r1", "20260301100000", "A,0;B,5")), (2, line("r2", "20260301103000", "A,0;C,5"))]
     second = [
         (3, line("r3", "20260301083000", "A,0;B,5")),  # 2 hours behind the newest: must count
-        (4, line("r4", "20260301050000", "A,0;D,5")),  # 5.5 hours behind: may be dropped
+        (4, line("r4", "20260301050000", "A,0;D,5")),  # 5.5 hours behind
         (3, line("r3", "20260301083000", "A,0;B,5")),  # replayed delivery
     ]
     schema = "seq bigint, ts timestamp, host string, value string"
@@ -120,9 +120,64 @@ def test_event_time_windows_count_records_within_lateness(spark, scratch):
         df.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, name))
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
     out = os.path.join(scratch, "windows")
-    rows = w.run_to_table(w.event_time_windowed_edges(stream), ["window_start", "src", "dst"], out, out + "_ck").collect()
+    rows = w.run_to_table(stream, w.event_time_windowed_edges, "weight", out, out + "_ck").collect()
     got = {(str(r.window_start), r.src, r.dst): r.weight for r in rows}
     assert got[("2026-03-01 10:00:00", "A", "B")] == 1
     assert got[("2026-03-01 10:00:00", "A", "C")] == 1
     assert got[("2026-03-01 08:00:00", "A", "B")] == 1
-    assert got.get(("2026-03-01 05:00:00", "A", "D"), 0) in (0, 1)
+    assert got[("2026-03-01 05:00:00", "A", "D")] == 1
+
+
+def _part_files(spark, where, scratch):
+    """The folder's tables with the feed as three part files."""
+    copy = os.path.join(scratch, "tables")
+    feed = spark.read.parquet(f"{where}/gkg_feed.parquet").withColumn("part", F.col("seq") % 3)
+    for part in range(3):
+        feed.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{copy}/gkg_feed.parquet")
+    for name in "entities", "relations", "sample_relations":
+        spark.read.parquet(f"{where}/{name}.parquet").write.parquet(f"{copy}/{name}.parquet")
+    return copy
+
+
+def test_stream_jobs_read_part_files_like_one_file(spark, scratch):
+    where = folder("sf0.001")
+    copy = _part_files(spark, where, scratch)
+    for job in queries.read_record_stream, queries.windowed_record_counts, queries.stream_persist:
+        one, many = job(spark, where), job(spark, copy)
+        assert one.count() > 0 and one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    total = [F.sum("records"), F.sum("mentions"), F.sum("pairs")]
+    assert queries.stream_batches(spark, where).agg(*total).first() == queries.stream_batches(spark, copy).agg(*total).first()
+
+
+def _deliver(spark, landing, name, seq, pair, late=False):
+    from .records import mentions_record
+
+    ts = "2026-03-01 05:00:00" if late else "2026-03-01 09:00:00"
+    row = spark.createDataFrame([(seq, ts, None, mentions_record(f"r{seq}", pair))], "seq bigint, ts string, host string, value string")
+    row.withColumn("ts", F.to_timestamp("ts")).coalesce(1).write.parquet(os.path.join(landing, name))
+
+
+def test_streams_and_jobs_take_turns_on_one_store(spark, scratch):
+    from cograph.plans import batch
+
+    from .records import mentions_record
+
+    store = GraphStore(spark, os.path.join(scratch, "store"))
+    landings = [os.path.join(scratch, "one"), os.path.join(scratch, "two")]
+
+    def run(i):
+        u.stream_persist(read_record_stream(spark, _files(landings[i]), 1), store, os.path.join(scratch, f"check{i}"))
+
+    _deliver(spark, landings[0], "a", 1, "A,0;B,5")
+    run(0)
+    for n in range(3):
+        record = [(n, mentions_record(f"x{n}", f"N{n},0;O,5"))]
+        batch.accumulate_record_edges(store, spark.createDataFrame(record, "seq bigint, value string"))
+    _deliver(spark, landings[1], "a", 1, "C,0;D,5")
+    run(1)
+    _deliver(spark, landings[0], "b", 2, "A,0;B,5", late=True)
+    run(0)
+    _deliver(spark, landings[1], "b", 2, "C,0;E,5", late=True)
+    run(1)
+    got = {(r.src, r.dst): r.weight for r in store.edges().collect()}
+    assert got == {("A", "B"): 2, ("N0", "O"): 1, ("N1", "O"): 1, ("N2", "O"): 1, ("C", "D"): 1, ("C", "E"): 1}
