@@ -22,6 +22,7 @@ from cograph.llm import (
     quality_rules,
     sharding,
     site_quality,
+    suffix_dedup,
     token_counts,
 )
 
@@ -143,3 +144,10 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     weights = site_quality.train(docs.join(labels, "doc_id"), "label")
     return site_quality.score(docs, weights, "source", "lang").withColumn("held_out", held_out)
+
+
+def deduplicated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because a string of 100 bytes around them starts earlier."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    cut = suffix_dedup.remove_repeated_strings(docs)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
