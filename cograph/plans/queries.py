@@ -52,9 +52,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def feed_records(spark: SparkSession, folder: str, *fields: int) -> DataFrame:
-    """The feed, one record per distinct ``seq``; with ``fields``, only those are filled."""
+    """The feed, one record per distinct ``seq``; with ``fields``, only those and the id are filled."""
     feed = read_feed(spark, f"{folder}/gkg_feed.parquet")
-    return r.distinct_records(r.keep_fields(feed, *fields) if fields else feed)
+    return r.distinct_records(r.keep_fields(feed, fx.RECORD_ID, *fields) if fields else feed)
 
 
 def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
