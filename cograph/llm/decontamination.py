@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.llm.bits import bit_table, listed
-from cograph.llm.text import ALPHANUMERIC, counts_per_row, lower_words, ngrams, signed, text_runs, whole_ngrams
+from cograph.llm.text import ALPHANUMERIC, counts_per_row, lower_words, ngrams, ngrams_at, signed, text_runs, whole_ngrams
 
 WINDOW = 10
 SHINGLE = 5
@@ -110,16 +110,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
                 every = np.arange(end - first)
                 none = np.zeros(len(every), np.uint64)
                 yield rows(every, 0, none, none, np.zeros((len(every), 0), np.uint64))
+                listed_grams: dict[int, tuple[np.ndarray, np.ndarray]] = {}
                 for size in sizes:
                     n = min(shingle, size)
-                    grams = ngrams(word, n)
-                    at = listed(table.value, grams)
-                    at = at[whole_ngrams(row, n)[at]]
-                    whole = np.append(np.where(whole_ngrams(row, size), ngrams(word, size), np.uint64(0)), np.uint64(0))
+                    if n not in listed_grams:
+                        grams = ngrams(word, n)
+                        at = listed(table.value, grams)
+                        at = at[whole_ngrams(row, n)[at]]
+                        listed_grams[n] = at, grams[at]
+                    at, grams = listed_grams[n]
                     places = at[:, None] - np.arange(size - n + 1)
-                    places[(places < 0) | (places >= len(whole))] = len(whole) - 1
-                    around = whole[places]
-                    yield rows(row[at], size, grams[at], at - begin[row[at]], around)
+                    fits = places >= 0
+                    fits[fits] = places[fits] + size <= len(row)
+                    fits[fits] = row[places[fits]] == row[places[fits] + size - 1]
+                    around = np.zeros(places.shape, np.uint64)
+                    around[fits] = ngrams_at(word, places[fits], size)
+                    yield rows(row[at], size, grams, at - begin[row[at]], around)
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     types = {"n_words": "long", "size": "int", "shingle": "long", "at": "long", "windows": "array<long>"}

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.llm.bits import bit_table, listed
-from cograph.llm.text import mix, signed, text_runs
+from cograph.llm.text import mix, rolling, signed, text_runs
 
 LENGTH = 100
 GRAM = 24
@@ -34,19 +34,14 @@ SHARD = 1 << 15
 MERGED = 1 << 19
 
 _U = np.uint64
-_BASE = 0x9E3779B97F4A7C15
-_BYTE = mix(np.arange(256, dtype=_U))
 
 
 def gram_hashes(data: np.ndarray, gram: int = GRAM) -> np.ndarray:
-    """Hash of the ``gram`` bytes from each place on, from sums of a rolling polynomial."""
+    """Hash of the ``gram`` bytes from each place on."""
     if len(data) < gram:
         return np.zeros(0, _U)
-    with np.errstate(over="ignore"):
-        power = np.cumprod(np.full(len(data), _BASE, _U))
-        back = np.cumprod(np.full(len(data), pow(_BASE, -1, 1 << 64), _U))
-        total = np.concatenate([np.zeros(1, _U), np.cumsum(_BYTE[data] * power)])
-        return mix((total[gram:] - total[:-gram]) * back[: len(data) - gram + 1])
+    total, back = rolling(data)
+    return mix((total[gram:] - total[:-gram]) * back[: len(data) - gram + 1])
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 
 RUN_BYTES = 1 << 21
-PIECE = 1 << 12
 
 _U = np.uint64
 
@@ -72,52 +71,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_PLACED = mix(np.arange(64 * 256, dtype=_U))
+_BASE = 0x9E3779B97F4A7C15
+_BYTE = mix(np.arange(256, dtype=_U))
 
 
-def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans: a sum of random values of (byte, place), mixed with the length.
+def rolling(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of a polynomial over the bytes before each place, and what moves a difference of two to the origin.
 
-    Long spans are summed in pieces, so the extra memory stays near
-    :data:`RUN_BYTES` entries.
+    ``(total[b] - total[a]) * back[a]`` depends only on the bytes from ``a`` to ``b``.
     """
-    length = end - start
-    out = np.zeros(len(start), dtype=_U)
-    if not len(start):
-        return out
-    if int(length.max()) > PIECE:
-        parts = -(-length // PIECE)
-        owner = np.repeat(np.arange(len(start)), parts)
-        nth = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
-        s = start[owner] + nth * PIECE
-        e = np.minimum(s + PIECE, end[owner])
-        salted = mix(_sums(data, s, e) + nth.astype(_U) * _U(0xD1342543DE82EF95))
-        filled = np.flatnonzero(parts)
-        out[filled] = np.add.reduceat(salted, (np.cumsum(parts) - parts)[filled])
-    else:
-        out = mix(_sums(data, start, end))
-    return mix(out + length.astype(_U))
-
-
-def _sums(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    length = end - start
-    total = np.cumsum(length)
-    out = np.zeros(len(start), dtype=_U)
-    first = 0
-    while first < len(start):
-        done = int(total[first - 1]) if first else 0
-        last = max(first + 1, int(np.searchsorted(total, done + (RUN_BYTES >> 3), "right")))
-        n = length[first:last]
-        before = total[first:last] - n - done
-        place = np.arange(int(n.sum())) - np.repeat(before, n)
-        byte = data[place + np.repeat(start[first:last], n)]
-        value = place * 256 + byte
-        value = _PLACED[value] if len(value) and int(n.max()) <= 64 else mix(value.astype(_U))
-        filled = np.flatnonzero(n)
-        if len(filled):
-            out[first + filled] = np.add.reduceat(value, before[filled])
-        first = last
-    return out
+    power = np.full(len(data) + 1, _BASE, _U)
+    back = np.full(len(data) + 1, pow(_BASE, -1, 1 << 64), _U)
+    power[0] = back[0] = 1
+    np.cumprod(power, out=power)
+    total = np.zeros(len(data) + 1, _U)
+    np.cumsum(np.take(_BYTE, data) * power[:-1], out=total[1:])
+    return total, np.cumprod(back, out=back)
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte spans, from sums of a rolling polynomial, mixed with the length."""
+    total, back = rolling(data)
+    return mix(mix((total[end] - total[start]) * back[start]) + (end - start).astype(_U))
 
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -129,6 +104,14 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def ngrams_at(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """What :func:`ngrams` has at the places ``at``."""
+    out = np.full(len(at), n, dtype=_U)
+    for j in range(n):
+        out = mix(out ^ hashes[at + j])
+    return out
+
+
 def whole_ngrams(row: np.ndarray, n: int) -> np.ndarray:
     """Truth value per n-gram start: do all ``n`` members lie in one row?"""
     size = max(0, len(row) - n + 1)
@@ -145,15 +128,15 @@ def signed(x: np.ndarray) -> np.ndarray:
 
 
 def repeats(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per value: does it equal an earlier one of its row, and does it equal any other of its row?"""
+    """Per value: is it one of its row's copies, all but one of equal values, and does it equal any other of its row?"""
     keyed = mix(hashes ^ mix(row.astype(_U)))
-    order = np.argsort(keyed, kind="stable")
+    order = np.argsort(keyed)
     same = np.zeros(len(keyed) + 1, dtype=bool)
     same[1:-1] = keyed[order[1:]] == keyed[order[:-1]]
-    earlier, other = np.zeros(len(keyed), dtype=bool), np.zeros(len(keyed), dtype=bool)
-    earlier[order] = same[:-1]
+    copy, other = np.zeros(len(keyed), dtype=bool), np.zeros(len(keyed), dtype=bool)
+    copy[order] = same[:-1]
     other[order] = same[:-1] | same[1:]
-    return earlier, other
+    return copy, other
 
 
 def sums_per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
