@@ -4,14 +4,15 @@ A document's distinct shingles each flip one bit of a wide sketch.  Two
 sketches then differ in at most as many bits as the sets differ in shingles.
 For a size band, the similarity asked for bounds that difference by some ``d``,
 so of more than ``d`` parts of a sketch at least one must be equal in both
-documents.  Documents are joined on equal parts and the candidates verified on
+documents.  Documents are joined on equal parts, and the candidates verified on
 their whole sets.
 
-The result is exact.  Equal sets are joined as one.  In each group of equal
-parts every document is first compared with one leader, chosen anew per part,
-which connects large groups of near copies without listing their pairs.  Only
-documents that are still in different components are then compared with each
-other, and only if their distances to the leader allow them to be similar.
+The result is exact.  Equal sets are joined as one.  Every document is first
+compared with the leader it shares most parts with, then every component of a
+group of equal parts with the group's leader, which connects large groups of near
+copies without listing their pairs.  Only documents that are still in different
+components are then compared with each other, and only if the bits in which their
+outlines, short parity sketches of the whole sets, differ allow them to be similar.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cograph.llm.bits import bit_table, listed
 from cograph.llm.components import components
-from cograph.llm.text import NOT_SPACE, counts_per_row, lower_words, mix, ngrams, repeats, signed, text_runs, whole_ngrams
+from cograph.llm.text import NOT_SPACE, counts_per_row, lower_words, mix, ngrams, ngrams_at, repeats, signed, text_runs, whole_ngrams
 
 _U = np.uint64
 #: Ratio of the largest to the smallest set size of a band.
@@ -33,29 +34,27 @@ BAND = 1.6
 #: Independent ways to deal shingles to parts, for documents that leave too many parts empty.
 DEALS = 3
 #: Rounds of comparing with leaders before the remaining pairs are listed.
-LEADERS = 4
+LEADERS = 2
+#: 64-bit words of an outline.
+OUTLINE = 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """``(row, hash)`` of every row's distinct shingles; a row of fewer words is one shingle."""
     row, word = lower_words(data, offsets, NOT_SPACE)
     length = counts_per_row(row, len(offsets) - 1)
-    rows, hashes = [], []
-    for size in range(1, words + 1):
-        whole = whole_ngrams(row, size)
-        if size < words:
-            whole &= length[row[: len(whole)]] == size
-        at = np.flatnonzero(whole)
-        if len(at):
-            rows.append(row[at])
-            hashes.append(ngrams(word, size)[at])
-    if not rows:
-        return np.zeros(0, np.int64), np.zeros(0, _U)
+    at = np.flatnonzero(whole_ngrams(row, words))
+    rows, hashes = [row[at]], [ngrams(word, words)[at]]
+    begin = np.cumsum(length) - length
+    for size in range(1, words):
+        short = np.flatnonzero(length == size)
+        rows.append(short)
+        hashes.append(ngrams_at(word, begin[short], size))
     row, shingle = np.concatenate(rows), np.concatenate(hashes)
     order = np.argsort(row, kind="stable")
     row, shingle = row[order], shingle[order]
-    earlier, _ = repeats(row, shingle)
-    return row[~earlier], shingle[~earlier]
+    copy, _ = repeats(row, shingle)
+    return row[~copy], shingle[~copy]
 
 
 def sketch_parts(row: np.ndarray, shingle: np.ndarray, rows: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +113,19 @@ def set_ids(row: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
     return signed(mix(total))
 
 
+def outlines(row: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
+    """A parity sketch of :data:`OUTLINE` words per row; two differ in at most as many bits as their sets in shingles."""
+    bit = mix(~shingle)
+    word = row * OUTLINE + (bit >> _U(32)).astype(np.int64) % OUTLINE
+    order = np.argsort(word, kind="stable")
+    word, bit = word[order], _U(1) << (bit[order] & _U(63))
+    out = np.zeros(rows * OUTLINE, _U)
+    if len(word):
+        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        out[word[first]] = np.bitwise_xor.reduceat(bit, first)
+    return out
+
+
 def _lists(row: np.ndarray, values: np.ndarray, rows: int) -> pa.ListArray:
     ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=rows))]).astype(np.int32)
     return pa.ListArray.from_arrays(ends, signed(np.ascontiguousarray(values)))
@@ -144,7 +156,7 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, holders: DataFrame, words: int) -> DataFrame:
-    """``(set_id, shingles)`` of the documents whose hashed keys are in ``holders.key``, and perhaps of a few more."""
+    """``(set_id, shingles, outline)`` of the documents whose hashed keys are in ``holders.key``, and perhaps of a few more."""
     table = docs.sparkSession.sparkContext.broadcast(bit_table(holders, "key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,22 +166,21 @@ def _whole_sets(docs: DataFrame, holders: DataFrame, words: int) -> DataFrame:
             for first, end, data, offsets in text_runs(batch):
                 rows = end - first
                 row, shingle = shingle_sets(data, offsets, words)
-                yield pa.RecordBatch.from_arrays([pa.array(set_ids(row, shingle, rows)), _lists(row, shingle, rows)], ["set_id", "shingles"])
+                outline = _lists(np.repeat(np.arange(rows), OUTLINE), outlines(row, shingle, rows), rows)
+                columns = [pa.array(set_ids(row, shingle, rows)), _lists(row, shingle, rows), outline]
+                yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles", "outline"])
 
     keyed = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("key"), "text")
-    return keyed.mapInArrow(run, "set_id long, shingles array<long>")
+    return keyed.mapInArrow(run, "set_id long, shingles array<long>, outline array<long>")
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(a, b, common, total)``: shared and all shingles of each pair of sets."""
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of sets that share enough of their shingles."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("total"))
-    )
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("left") + F.size("right")).alias("both"))
+    return compared.where(f"100 * common >= {percent} * (both - common)").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -193,28 +204,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     holders = worded.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("holder"))
     holders = holders.join(members.select("set_id").distinct(), "set_id").select(F.xxhash64("holder.doc_id", "holder.text_hash").alias("key"))
     whole = _whole_sets(docs, holders, words).dropDuplicates(["set_id"]).checkpoint()
-    similar = F.expr(f"100 * common >= {percent} * total")
-
-    links, open_parts = None, members.select("part", "set_id", F.col("set_id").alias("component"))
-    for turn in range(LEADERS):
-        leader = open_parts.groupBy("part").agg(F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))).alias("leader"))
-        star = open_parts.join(leader, "part").where("set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
-        if turn < LEADERS - 1:  # One leader a document connects most groups; only then is every part's leader worth it.
-            pairs = star.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("b"))
+    short = whole.select("set_id", F.size("shingles").alias("size"), "outline")
+
+    links, named = None, None
+    for turn in range(LEADERS + 1):
+        if turn == 0:
+            pairs = _best_leaders(members)
         else:
-            pairs = star.distinct()
-        compared = _compare(pairs, whole).checkpoint()
-        new = compared.where(similar).select("a", "b")
-        links = new if links is None else links.union(new)
-        named = components(links)
-        open_parts = _unsettled(members, named).checkpoint()
-        if open_parts.isEmpty():
-            break
-    else:
-        pairs = _possible_pairs(open_parts, leader, compared, percent)
-        rest = _compare(pairs, whole).where(similar).select("a", "b").checkpoint()
-        if not rest.isEmpty():
-            named = components(links.union(rest))
+            open_parts = _unsettled(members, named).checkpoint()
+            if open_parts.isEmpty():
+                break
+            pairs = _leader_pairs(open_parts, short, percent, turn) if turn < LEADERS else _open_pairs(open_parts, short, percent)
+        new = _similar(pairs, whole, percent).checkpoint()
+        if turn == 0 or not new.isEmpty():
+            links = new if links is None else links.union(new)
+            named = components(links)
 
     labelled = found.drop("parts").join(named.withColumnRenamed("node", "set_id"), "set_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id")).where("n_shingles > 0")
@@ -249,20 +253,42 @@ def _unsettled(members: DataFrame, named: DataFrame) -> DataFrame:
     return placed.join(several.select("part"), "part")
 
 
-def _possible_pairs(open_parts: DataFrame, leader: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+def _best_leaders(members: DataFrame) -> DataFrame:
+    """``(a, b)``: every set with the one that leads most of its parts."""
+    leader = members.groupBy("part").agg(F.min_by("set_id", F.xxhash64("set_id")).alias("b"))
+    led = members.join(leader, "part").where("set_id != b").groupBy(F.col("set_id").alias("a"), "b").agg(F.count("*").alias("n"))
+    return led.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+
+
+def _may_be_similar(percent: int):
+    """Condition on two outlined sets: neither their sizes nor their outlines show that they differ too much."""
+    differ = sum((F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("other_outline")[i])) for i in range(OUTLINE)), F.lit(0))
+    sizes = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    return sizes & ((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("other_size")))
+
+
+def _other(placed: DataFrame) -> DataFrame:
+    return placed.select("part", *(F.col(c).alias(f"other_{c}") for c in placed.columns if c != "part"))
+
+
+def _leader_pairs(open_parts: DataFrame, short: DataFrame, percent: int, turn: int) -> DataFrame:
+    """``(a, b)``: one set of every component in a part with the part's leader, if they may be similar."""
+    lot = F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id")
+    chosen = open_parts.groupBy("part", "component").agg(F.min(lot).alias("lot"))
+    leader = chosen.groupBy("part").agg(F.min("lot").alias("leader"))
+    pairs = chosen.join(leader, "part").where("lot != leader").select(F.col("lot.set_id").alias("a"), F.col("leader.set_id").alias("b")).distinct()
+    other = short.select(F.col("set_id").alias("b"), F.col("size").alias("other_size"), F.col("outline").alias("other_outline"))
+    return pairs.join(short.withColumnRenamed("set_id", "a"), "a").join(other, "b").where(_may_be_similar(percent)).select("a", "b")
+
+
+def _open_pairs(open_parts: DataFrame, short: DataFrame, percent: int) -> DataFrame:
     """Pairs with an equal part, from different components, that may be similar.
 
-    Jaccard distance obeys the triangle inequality: two sets whose distances to
-    their part's leader differ by more than the distance allowed aren't similar.
+    The sets of a part's largest component are only held against the others.
     """
-    distance = compared.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), (1 - F.col("common") / F.col("total")).alias("far"))
-    placed = open_parts.join(leader, "part").join(distance, ["set_id", "leader"], "left")
-    placed = placed.select("part", "set_id", "component", F.coalesce("far", F.lit(0.0)).alias("far")).checkpoint()
-    other = placed.select("part", F.col("set_id").alias("b"), F.col("component").alias("other"), F.col("far").alias("other_far"))
-    return (
-        placed.withColumnRenamed("set_id", "a")
-        .join(other, "part")
-        .where((F.col("component") < F.col("other")) & (F.abs(F.col("far") - F.col("other_far")) <= 1 - percent / 100 + 1e-9))
-        .select("a", "b")
-        .distinct()
-    )
+    counts = open_parts.groupBy("part", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("part").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    placed = open_parts.join(largest, "part").withColumn("minor", F.expr("component != largest")).drop("largest").join(short, "set_id").checkpoint()
+    apart = F.expr("component != other_component AND (NOT other_minor OR set_id < other_set_id)")
+    found = placed.where("minor").join(_other(placed), "part").where(apart & _may_be_similar(percent))
+    return found.select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct()
