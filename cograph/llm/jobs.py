@@ -112,7 +112,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines removed from every document because an earlier one has the same run of three, and a digest of the rest."""
+    """Lines of every document that lost a passage an earlier one has, and a digest of the rest."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select(
         "doc_id",

@@ -1,10 +1,16 @@
-"""Removes lines that repeat elsewhere in the corpus, in runs of three.
+"""Removes passages that repeat elsewhere in the corpus.
 
 Every three consecutive lines of a document form a window, and windows overlap.
-The corpus-wide first occurrence of a window stays; the lines under any later
-occurrence go.  Overlapping windows merge, so a long repeated passage disappears
-as a whole, while single lines that many documents share, such as a heading,
-stay.
+A text of fewer lines is one window, so its exact copies are seen.  So that a
+passage inside long lines is seen too, runs of 25 words form windows as well.
+They start at words chosen by what stands there, of which any 26 neighbours have
+one, so two copies of a passage of 50 words share at least one run wherever they
+stand.
+
+The corpus-wide first occurrence of a window stays; the text under any later
+occurrence goes.  Overlapping windows merge, so a long repeated passage disappears
+as a whole, while single short lines that many documents share, such as a
+heading, stay.
 """
 
 from __future__ import annotations
@@ -16,85 +22,126 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.llm.text import NOT_NEWLINE, NOT_SPACE, hash_spans, ngrams, signed, spans, text_runs, whole_ngrams
+from cograph.llm.suffix_dedup import sliding
+from cograph.llm.text import NOT_NEWLINE, NOT_SPACE, counts_per_row, hash_spans, ngrams_at, signed, spans, text_runs, whole_ngrams
 
 WINDOW = 3
+#: Words in a run, and neighbouring words of which one at least starts a run.
+RUN = 25
+REACH = 26
+#: Words whose hash decides whether a run starts at the first of them.
+LEAD = 3
 
 
-def line_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``(doc_id, text_hash, window, first_line, last_line)`` for every run of ``window`` lines.
+def _run_starts(lead: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Words at which runs start: those with the lowest ``lead`` among some :data:`REACH` neighbours of their row."""
+    if len(row) < REACH + LEAD - 1:
+        return np.zeros(0, np.int64)
+    lowest = np.where(whole_ngrams(row, REACH + LEAD - 1), sliding(lead, REACH, np.minimum), np.uint64(0))
+    edge = np.zeros(REACH - 1, np.uint64)
+    chosen = sliding(np.concatenate([edge, lowest, edge]), REACH, np.maximum) == lead
+    return np.flatnonzero(chosen[: len(row) - RUN + 1] & whole_ngrams(row, RUN)[: len(chosen)])
 
-    Lines end at a line feed and are numbered from 0.  Blank lines are passed
-    over: they neither count in a window nor separate its lines.
+
+def windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``(doc_id, text_hash, window, start, end)``: hash and bytes of every window.
+
+    Lines end at a line feed.  Blank lines are passed over: they neither count
+    in a window nor separate its lines.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_runs(batch):
                 start, end, row = spans(data, offsets, NOT_NEWLINE)
-                word, _, _ = spans(data, offsets, NOT_SPACE)
+                word, word_end, word_row = spans(data, offsets, NOT_SPACE)
                 worded = np.searchsorted(word, end) > np.searchsorted(word, start)
                 start, end, row = start[worded], end[worded], row[worded]
-                feeds = np.flatnonzero(data == 0x0A)
-                number = np.searchsorted(feeds, start) - np.searchsorted(feeds, offsets[row])
-                at = np.flatnonzero(whole_ngrams(row, window))
+                leads = max(0, len(word) - LEAD + 1)
+                hashes = hash_spans(data, np.append(start, word[:leads]), np.append(end, word_end[len(word) - leads :]))
+                lines, lead = hashes[: len(start)], hashes[len(start) :]
+                at = _run_starts(lead, word_row)
+                found = [(word_row[at], hash_spans(data, word[at], word_end[at + RUN - 1]), word[at], word_end[at + RUN - 1])]
+                count = counts_per_row(row, len(offsets) - 1)[row]
+                for size in range(1, window + 1):
+                    # Fewer lines than a window has are one only if they are the whole text.
+                    whole = whole_ngrams(row, size)
+                    at = np.flatnonzero(whole & (count[: len(whole)] == size) if size < window else whole)
+                    found.append((row[at], ngrams_at(lines, at, size), start[at], end[at + size - 1]))
+                rows, hashed, begin, stop = (np.concatenate(c) for c in zip(*found))
                 columns = [
-                    *(batch.column(c).take(pa.array(first + row[at])) for c in ("doc_id", "text_hash")),
-                    pa.array(signed(ngrams(hash_spans(data, start, end), window)[at])),
-                    pa.array(number[at].astype(np.int32)),
-                    pa.array(number[at + window - 1].astype(np.int32)),
+                    *(batch.column(c).take(pa.array(first + rows)) for c in ("doc_id", "text_hash")),
+                    pa.array(signed(hashed)),
+                    pa.array(begin - offsets[rows]),
+                    pa.array(stop - offsets[rows]),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "window", "first_line", "last_line"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "window", "start", "end"])
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    types = {"window": "long", "first_line": "int", "last_line": "int"}
-    schema = keyed.select("doc_id", "text_hash", *(F.lit(None).cast(t).alias(n) for n, t in types.items())).schema
+    schema = keyed.select("doc_id", "text_hash", *(F.lit(None).cast("long").alias(n) for n in ("window", "start", "end"))).schema
     return keyed.mapInArrow(run, schema)
 
 
+def _without(text: str, start: np.ndarray, end: np.ndarray) -> tuple[str, int]:
+    """The text less byte ranges and the lines they cover, and how many lines lost something."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    # A range that ends inside a line takes the space behind it along.
+    end = end + (np.append(data, 0)[end] == 0x20)
+    change = np.zeros(len(data) + 1, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, end, -1)
+    gone = np.cumsum(change) > 0
+    feeds = np.flatnonzero(data == 0x0A)
+    first, last = np.append(0, feeds + 1), np.append(feeds, len(data))
+    total = np.append(0, np.cumsum(gone))
+    lost = total[last] - total[first]
+    covered = np.where(last > first, lost == last - first, gone[first - 1] & gone[first])
+    keep = ~gone[:-1]
+    # Line feeds stand between the lines that are left.
+    keep[feeds] = ~covered[1:] & (np.cumsum(~covered)[:-1] > 0)
+    return data[keep].tobytes().decode(), int(((lost > 0) | covered).sum())
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drops the lines that the ranges in ``cuts`` cover."""
+    """Drops what the ranges in ``cuts`` cover."""
     for batch in batches:
         texts, cuts = batch.column("text").to_pylist(), batch.column("cuts")
         removed = [0] * len(texts)
         for i in np.flatnonzero(cuts.is_valid()):
-            lines = texts[i].split("\n")
-            keep = np.ones(len(lines), dtype=bool)
-            for cut in cuts[int(i)].as_py():
-                keep[cut["first_line"] : cut["last_line"] + 1] = False
-            removed[i] = int((~keep).sum())
-            texts[i] = "\n".join(line for line, k in zip(lines, keep) if k)
+            ranges = cuts[int(i)].values
+            texts[i], removed[i] = _without(texts[i], *(ranges.field(n).to_numpy() for n in ("start", "end")))
         names = [n for n in batch.schema.names if n not in ("text", "cuts")]
         columns = [*(batch.column(n) for n in names), pa.array(texts, pa.string()), pa.array(removed, pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, [*names, "text", "n_removed_lines"])
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Every document with its text less repeated lines, and ``n_removed_lines``.
+    """Every document with its text less repeated passages, and ``n_removed_lines``, the lines that lost text.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are kept.  A window's
     first occurrence is the one with the lowest ``doc_id`` (null lowest), then
-    text hash, then line.  Rows that repeat both id and text are one document:
-    they keep or lose the same lines.  Null texts stay null, and texts of fewer
-    than ``window`` lines with a word are never changed.
+    text hash, then place.  Rows that repeat both id and text are one document:
+    they keep or lose the same lines.  Null texts stay null.
 
-    Window hashes are aggregated before they are shuffled, so a line run in
+    Window hashes are aggregated before they are shuffled, so a passage in
     every document costs one row per task; only the windows that do repeat are
-    then joined back to their places.
+    then joined back to their places.  They are checkpointed, as Spark can't split
+    a window that stands in many documents over tasks where it is aggregated.
     """
-    windows = line_windows(docs, window).checkpoint()
-    place = F.struct("doc_id", "text_hash", "first_line")
+    found = windows(docs, window).checkpoint()
+    place = F.struct("doc_id", "text_hash", "start", "end")
     repeated = (
-        windows.groupBy("window")
+        found.groupBy("window")
         .agg(F.min(place).alias("kept"), F.max(place).alias("last"))
         .where("kept < last")
         .select("window", "kept")
+        .checkpoint()
     )
     cuts = (
-        windows.join(repeated, "window")
+        found.join(repeated, "window")
         .where(place != F.col("kept"))
         .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"))
-        .agg(F.collect_set(F.struct("first_line", "last_line")).alias("cuts"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     )
     kept = docs.drop("n_removed_lines", "cuts", "cut_id", "cut_hash")
     same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_hash"))

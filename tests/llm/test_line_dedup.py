@@ -14,7 +14,8 @@ def scan(texts, window=3):
             continue
         lines = text.split("\n")
         worded, cut, new = [i for i, line in enumerate(lines) if line.strip(" \t\n\r\x0b\x0c")], set(), set()
-        for w in zip(*(worded[i:] for i in range(window))):
+        size = min(window, len(worded)) or window
+        for w in zip(*(worded[i:] for i in range(size))):
             key = tuple(lines[i] for i in w)
             if key in seen or key in new:
                 cut.update(range(w[0], w[-1] + 1))
@@ -40,3 +41,36 @@ def test_null_ids_and_empty_tables(spark):
     got = {(r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got == {(1, ""), (None, "a\nb\nc\nd"), (None, None)}
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_copies_of_short_texts_go(spark):
+    texts = ["one line", "one line", "two\n\nlines", "two\nlines", "one line\nand more\nof it", "lines"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("", 1), 2: (texts[2], 0), 3: ("", 2), 4: (texts[4], 0), 5: (texts[5], 0)}
+
+
+def test_passages_inside_long_lines_go(spark):
+    draw = random.Random(8)
+
+    def prose(n):
+        return [f"{draw.choice('abcdefgh')}{draw.randrange(10**6)}" for _ in range(n)]
+
+    rows, passages = [], []
+    for i in range(60):
+        passage = prose(50)
+        passages.append(passage)
+        for copy in range(2):
+            rows.append((copy * 100 + i, " ".join(prose(draw.randint(0, 40)) + passage + prose(draw.randint(0, 40)))))
+    heading = " ".join(prose(20))
+    rows += [(300 + i, f"{heading}\n{' '.join(prose(30))}") for i in range(3)]
+    before = dict(rows)
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, passage in enumerate(passages):
+        assert got[i] == before[i]
+        left = got[100 + i].split()
+        assert len(set(passage) - set(left)) >= 25
+        assert left == [w for w in before[100 + i].split() if w in left]
+        assert set(before[100 + i].split()) - set(left) <= set(passage)
+        assert "  " not in got[100 + i]
+    assert all(got[300 + i] == before[300 + i] for i in range(3))
