@@ -13,6 +13,10 @@ dealing the shards' symbols stably by the symbol in front orders the suffixes by
 one more character per round.  The borders that appear in a round mark common
 prefixes of that length; after ``length`` rounds the intervals between borders
 are the repeated strings, and all but the earliest of each are removed.
+
+A phrase that stands in many surroundings makes a group that grows with the
+corpus.  Such groups aren't merged in a task: Spark deals out each of their
+strings by its own hash and finds the earliest of equal ones by aggregation.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from cograph.llm.text import mix, rolling, signed, text_runs
 
 LENGTH = 100
 GRAM = 24
-#: Bytes whose suffixes are sorted together, and bytes merged together unless one group has more.
+#: Bytes whose suffixes are sorted together, and bytes after which a task merges what it holds; larger groups are dealt out.
 SHARD = 1 << 15
 MERGED = 1 << 19
 
@@ -151,11 +155,31 @@ def merged_intervals(pieces: list[bytes], length: int = LENGTH, shard: int = SHA
     return place, interval
 
 
+def _strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(piece, offset, hash)`` of every string in joined pieces."""
+    n = np.diff(offsets) - length + 1
+    piece = np.repeat(np.arange(len(n)), n)
+    offset = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
+    return piece, offset, gram_hashes(data, length)[offsets[piece] + offset]
+
+
+def _with_repeats(rows: list[tuple], length: int) -> list[tuple]:
+    """The rows whose piece has a string that may occur twice among them, by its hash."""
+    offsets = np.cumsum([0, *(len(r[1]) for r in rows)])
+    piece, _, string = _strings(np.frombuffer(b"".join(r[1] for r in rows), np.uint8), offsets, length)
+    order = np.argsort(string)
+    same = np.flatnonzero(string[order[1:]] == string[order[:-1]])
+    return [rows[i] for i in np.unique(piece[order[np.append(same, same + 1)]])]
+
+
 def _repeats(rows: list[tuple], length: int) -> list[tuple[int, list[int]]]:
     """``(id, offsets)`` per piece: its strings that also start earlier.
 
     ``rows`` has ``(id, piece, rank)``, with ranks in order of first occurrence.
     """
+    rows = _with_repeats(rows, length)
+    if not rows:
+        return []
     place, interval = merged_intervals([r[1] for r in rows], length)
     sizes = np.array([len(r[1]) + 1 for r in rows])
     begin = np.cumsum(sizes) - sizes
@@ -172,12 +196,35 @@ def _repeats(rows: list[tuple], length: int) -> list[tuple[int, list[int]]]:
     return [(rows[p][0], sorted(o)) for p, o in found.items()]
 
 
+def _dealt_repeats(distinct: DataFrame, length: int) -> DataFrame:
+    """``(id, offsets)`` as :func:`_repeats` finds them, for groups of any size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, offsets in text_runs(batch, "piece"):
+                row, offset, string = _strings(data, offsets, length)
+                taken = [batch.column(c).take(pa.array(first + row)) for c in ("group", "id", "first")]
+                yield pa.RecordBatch.from_arrays([*taken, pa.array(signed(string)), pa.array(offset)], ["group", "id", "first", "string", "offset"])
+
+    types = {"string": "long", "offset": "long"}
+    schema = distinct.select("group", "id", "first", *(F.lit(None).cast(t).alias(c) for c, t in types.items())).schema
+    strings = distinct.mapInArrow(run, schema)
+    place = F.struct("first", "offset")
+    ends = strings.groupBy("group", "string").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+    # From a checkpoint, Spark can split a string with many places over tasks.
+    repeated = ends.where("kept < last").select("group", "string", "kept").checkpoint()
+    later = strings.join(repeated, ["group", "string"]).where(place != F.col("kept"))
+    return later.groupBy("id").agg(F.collect_list("offset").alias("offsets"))
+
+
 def repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """``(doc_id, text_hash, starts)``: where strings start that also start earlier, for documents that have any."""
+    """``(doc_id, text_hash, starts)``: ranges of places where strings start that also start earlier, for documents that have any."""
     table = docs.sparkSession.sparkContext.broadcast(bit_table(_repeated_grams(docs, length, gram), "gram"))
     pieces = _pieces(docs, table, length, gram).withColumn("id", F.xxhash64("piece"))
     occurrence = F.struct("doc_id", "text_hash", "at")
-    distinct = pieces.groupBy("group", "id", "piece").agg(F.min(occurrence).alias("first"))
+    distinct = pieces.groupBy("group", "id", "piece").agg(F.min(occurrence).alias("first")).checkpoint()
+    large = distinct.groupBy("group").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > MERGED)
+    large = F.broadcast(large.select("group").checkpoint())  # at most one row for every MERGED bytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -199,12 +246,17 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
         if held:
             yield flush()
 
-    ordered = distinct.repartition("group").sortWithinPartitions("group", "first")
+    ordered = distinct.join(large, "group", "left_anti").repartition("group").sortWithinPartitions("group", "first")
     inside = ordered.select("group", "id", "piece").mapInArrow(run, "id long, offsets array<long>")
+    inside = inside.union(_dealt_repeats(distinct.join(large, "group", "left_semi"), length))
     firsts = distinct.select("id", "first").join(inside, "id", "left")
-    starts = F.when(occurrence == F.col("first"), F.col("offsets")).otherwise(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))
-    found = pieces.drop("piece").join(firsts, "id").select("doc_id", "text_hash", "at", starts.alias("starts")).where("starts IS NOT NULL")
-    found = found.select("doc_id", "text_hash", F.transform("starts", lambda s: s + F.col("at")).alias("starts"))
+
+    def places(first, n):
+        return F.struct((F.col("at") + first).alias("first"), (F.col("at") + first + n).alias("end"))
+
+    own = F.transform("offsets", lambda o: places(o, 1))
+    starts = F.when(occurrence == F.col("first"), own).otherwise(F.array(places(0, F.col("n"))))
+    found = pieces.drop("piece").join(firsts, "id").select("doc_id", "text_hash", starts.alias("starts")).where("starts IS NOT NULL")
     return found.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("starts")).alias("starts"))
 
 
@@ -226,9 +278,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = G
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
                 if starts.is_valid:
-                    places = starts.values.to_numpy()
-                    np.add.at(change, places, 1)
-                    np.add.at(change, places + length, -1)
+                    np.add.at(change, starts.values.field("first").to_numpy(), 1)
+                    np.add.at(change, starts.values.field("end").to_numpy() + length - 1, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))

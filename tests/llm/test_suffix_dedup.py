@@ -45,3 +45,22 @@ def test_shards_merge_to_the_same_intervals():
     assert sorted(place) == list(range(len(joined)))
     assert all(len(h) == 1 for h in heads.values())
     assert len({h for s in heads.values() for h in s if isinstance(h, bytes)}) == sum(isinstance(next(iter(h)), bytes) for h in heads.values())
+
+
+def test_a_phrase_in_many_surroundings_is_not_held_in_one_task(spark, monkeypatch):
+    draw = random.Random(6)
+    most, merge = 4000, suffix_dedup._repeats
+
+    def bounded(rows, length):
+        assert sum(len(r[1]) for r in rows) <= 2 * most
+        return merge(rows, length)
+
+    monkeypatch.setattr(suffix_dedup, "MERGED", most)
+    monkeypatch.setattr(suffix_dedup, "_repeats", bounded)
+    phrase, passage = "".join(draw.choices("abcdé", k=70)), "".join(draw.choices("abcdé", k=130))
+    texts = ["".join(draw.choices("efgh", k=90)) + draw.choice([phrase, phrase, passage]) + "".join(draw.choices("efgh", k=90)) for _ in range(300)]
+    texts += [texts[4][30:], "x" + texts[5][:150], texts[6]]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_dedup.remove_repeated_strings(docs).collect())
+    assert got == scan(rows, 100)
