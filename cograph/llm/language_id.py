@@ -44,18 +44,21 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[s
     """A dictionary per language from at most :data:`EXCERPTS` excerpts of its documents.
 
     The excerpts are those with the lowest hashes among all labelled documents,
-    so the same table always gives the same dictionaries.  Null texts and null
-    languages are passed over.
+    so the same table always gives the same dictionaries.  Equal excerpts count
+    once, and short ones only fill places that longer ones leave.  Texts without
+    letters and null languages are passed over.
     """
     excerpt = F.substring(text, 1, EXCERPT_CHARS)
     excerpts = (
-        labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+        labelled.where(F.col(lang).isNotNull())
         .select(F.col(lang).alias("lang"), excerpt.alias("excerpt"))
-        .where(F.length("excerpt") > EXCERPT_CHARS // 10)
-        .withColumn("lot", F.xxhash64("excerpt"))
+        .where(F.col("excerpt").rlike(r"\p{L}"))
+        .withColumns({"short": F.length("excerpt") <= EXCERPT_CHARS // 10, "lot": F.xxhash64("excerpt")})
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= EXCERPTS)
+    # Only hashes are ranked, so the excerpts themselves aren't shuffled.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("short", "lot"))
+    chosen = excerpts.select("lang", "short", "lot").distinct().withColumn("place", place).where(F.col("place") <= EXCERPTS)
+    sample = excerpts.join(F.broadcast(chosen), ["lang", "short", "lot"]).groupBy("lang", "place").agg(F.min("excerpt").alias("excerpt"))
     parts: dict[str, list[str]] = {}
     for row in sorted(sample.select("lang", "place", "excerpt").collect()):
         parts.setdefault(row.lang, []).append(row.excerpt)

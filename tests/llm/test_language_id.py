@@ -39,3 +39,15 @@ def test_rows_keep_their_columns(spark, small):
     assert got[0].asDict().keys() == {"doc_id", "text", "lang_pred", "score"}
     assert [r.lang_pred for r in language_id.identify(docs, dict(small)).where(language_id.accepted()).collect()] == ["en"]
     assert language_id.train(docs.limit(0).withColumn("lang", F.lit("x"))) == {}
+
+
+def test_short_texts_and_copies_train(spark):
+    long = "the cat and the dog were in the house with the other animals " * 5
+    rows = [(f"el gato y el perro {i}", "es") for i in range(9)] + [("12 34", "xx"), (None, "es")]
+    rows += [(long, "en")] * 100 + [(long + "while it rained", "en"), ("a short one", "en")]
+    learned = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(learned) == {"en", "es"}
+    assert learned["es"].count(b"gato") == 9
+    assert learned["en"].count(b"house") == 10 and b"rained" in learned["en"] and b"short" in learned["en"]
+    found = language_id.identify(spark.createDataFrame([("el perro y el gato",)], "text string"), learned).first()
+    assert found.lang_pred == "es"
