@@ -233,8 +233,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """The documents less all but one of each group of near duplicates, with all their columns.
 
     The one with the lowest ``doc_id`` (null lowest), then text hash, stays.
-    Documents without words all stay.  Rows that repeat both id and text are one
-    document and share its fate.
+    Documents without words all stay.  Of rows that repeat both id and text, one
+    stays at most.
     """
     document = F.struct("doc_id", "text_hash")
     found = near_duplicates(docs, words, percent).where("group_hash IS NOT NULL").select("group_hash", document.alias("document")).checkpoint()
@@ -242,7 +242,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     gone = found.join(kept, "group_hash").where("document != kept").select("document").distinct()
     gone = gone.select(F.col("document.doc_id").alias("gone_id"), F.col("document.text_hash").alias("gone_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_hash"))
-    return docs.join(gone, same, "left_anti")
+    kept_docs = docs.join(gone, same, "left_anti")
+
+    worded = docs.where(F.col("text").rlike(r"[^ \t-\r]"))
+    repeated = worded.groupBy(F.col("doc_id").alias("gone_id"), F.xxhash64("text").alias("gone_hash")).agg(F.count("*").alias("n"))
+    repeated = repeated.where("n > 1").drop("n").checkpoint()
+    if repeated.isEmpty():  # as in any table with unique ids, whose texts needn't be shuffled again
+        return kept_docs
+    copies = kept_docs.join(repeated, same, "left_semi").withColumn("gone_hash", F.xxhash64("text"))
+    return kept_docs.join(repeated, same, "left_anti").union(copies.dropDuplicates(["doc_id", "gone_hash"]).drop("gone_hash"))
 
 
 def _unsettled(members: DataFrame, named: DataFrame) -> DataFrame:

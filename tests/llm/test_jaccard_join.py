@@ -64,3 +64,11 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.component for r in kept.collect()) == [2, 4, 5, 6, 7]
     assert jaccard_join.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_of_repeated_rows_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text)] * 3 + [(2, "alone here"), (2, "alone here"), (None, text), (None, text), (3, ""), (3, ""), (4, None), (4, None), (5, "another")]
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
+    assert got == [(0, text), (2, "alone here"), (3, ""), (3, ""), (4, ""), (4, ""), (5, "another")]
