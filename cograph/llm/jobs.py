@@ -19,6 +19,7 @@ from cograph.llm import (
     jaccard_join,
     language_id,
     line_dedup,
+    packing,
     quality_rules,
     sharding,
     site_quality,
@@ -151,3 +152,17 @@ def deduplicated_strings(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     cut = suffix_dedup.remove_repeated_strings(docs)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in training sequences of 2048 tokens; every document ends with id 1."""
+    pieces = packing.pack(table(spark, folder, "documents"), vocabulary(), end_id=1)
+    return pieces.select(
+        "doc_id",
+        "start",
+        F.expr("CAST(octet_length(ids) / 4 AS BIGINT)").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
