@@ -25,7 +25,7 @@ LETTERS = r"[A-Za-zÀ-ÿ]+"
 #: Letter counts kept per word; letters further apart share one.
 COUNTS = 32
 HIGHEST = 100
-#: Words a cell should hold, and the most words drawn to lay out the cells.
+#: Words a cell should hold, and about the most words drawn to lay out the cells.
 CELL_WORDS = 1 << 14
 SAMPLE = 1 << 16
 #: Distinct letter counts in a tree's leaf, queries walked at a time, and letters compared at a time.
@@ -196,7 +196,7 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def near_pairs(words: DataFrame) -> DataFrame:
     """``(word, n, near, near_n)`` for every near pair of the distinct ``words``, in both directions."""
     total = words.count()
-    drawn = words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE).collect()
+    drawn = words.select("word").where(F.pmod(F.xxhash64("word"), F.lit(-(-total // SAMPLE) or 1)) == 0).collect()
     cells = Tree(letter_counts([r.word for r in drawn]), max(16, len(drawn) * CELL_WORDS // max(total, 1)), open_space=True)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
