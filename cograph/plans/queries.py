@@ -31,7 +31,7 @@ from cograph.operators import records as r
 from cograph.operators.sampling import first_edges
 from cograph.plans import batch
 from cograph.sources.archives import read_zip_lines
-from cograph.sources.feed import FEED_SCHEMA, dedupe_deliveries, read_feed
+from cograph.sources.feed import FEED_SCHEMA, read_feed
 from cograph.sources.store import GraphStore, read_log, resolve_edges, resolve_vertices, scratch_path, work_root
 from cograph.streaming import updates as u
 from cograph.streaming import windows as w
@@ -448,15 +448,11 @@ def weighted_near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame
 def read_record_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The feed read as a stream, replays dropped, written to a table and read back."""
     out = scratch_path(spark, "records")
-    query = (
-        dedupe_deliveries(feed_stream(spark, folder))
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", out + "_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def write(df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{out}/batch={epoch}")
+
+    u.run_stream(feed_stream(spark, folder), write, out + "_checkpoint")
     return spark.read.schema(FEED_SCHEMA).parquet(out)
 
 
@@ -510,8 +506,8 @@ def stream_persist_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_append(spark: SparkSession, folder: str) -> DataFrame:
-    store = GraphStore.over(spark, folder)
-    state = scratch_path(spark, "append")
+    store = seeded_store(spark, folder, "append")
+    state = store.root + "_graph"
     job = u.StreamAppend(store, SAMPLE_EDGES, state)
     job.run(feed_stream(spark, folder), state + "_checkpoint")
     return job.graph().edges

@@ -11,7 +11,11 @@ Reading resolves a log: a vertex takes, per column, the value of its latest
 batch that wrote the column (``max_by`` over ``batch_id``); an edge weight is
 the sum of its increments.  A write is one batch that overwrites its own
 partition, so re-running a batch replaces it instead of adding twice, and
-counters stay exact under retries.  Batch ids must increase across writers.
+counters stay exact under retries.  Batch ids must increase across writers;
+a writer reserves its id by creating a file that must not exist yet.
+
+A compacted store notes which batches it contains, so that a stream which moves
+there and repeats its last micro-batch doesn't add it again.
 
 A store may sit on top of *seed* logs: read-only log tables (for example an
 upstream export) that are read together with the store's own batches but are
@@ -24,6 +28,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +66,12 @@ BATCH_REGISTRY_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("table_name", T.StringType())]
 )
 
+#: The batch a compacted store starts from, and the reserved ids below it that were never written.
+ORIGIN_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("unwritten", T.ArrayType(T.LongType()))]
+)
+RESERVED = "reserved"
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("record_key", T.StringType()),
@@ -305,11 +316,49 @@ class GraphStore:
         return max(self._seed_max, int(own) if own is not None else 0)
 
     def next_batch_id(self) -> int:
-        """Reserves the lowest id above all stored and reserved ones, before anything is written under it."""
+        """Reserves an id above all stored and reserved ones, before anything is written under it."""
         batch_id = self.max_batch_id() + 1
-        self.register(batch_id, "reserved")
+        while not self._claim(batch_id):
+            batch_id += 1
+        self.register(batch_id, RESERVED)
         return batch_id
 
+    def _claim(self, batch_id: int) -> bool:
+        """Creates the id's file; False if another writer has it."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(self._meta(f"ids/{batch_id}"))
+        files = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        try:
+            files.create(path, False).close()
+        except Py4JJavaError:
+            if files.exists(path):
+                return False
+            raise
+        return True
+
+    def _origin(self) -> tuple[int, list[int]]:
+        found = self._read(self._meta("origin") if self.root else None, ORIGIN_SCHEMA)
+        row = found.first() if found is not None else None
+        return (row.batch_id, list(row.unwritten)) if row else (0, [])
+
+    def unwritten_batches(self) -> list[int]:
+        """Reserved ids whose batches were not written to the end: one for each writer that failed."""
+        registry = self._read(self._meta("batches") if self.root else None, BATCH_REGISTRY_SCHEMA)
+        missing = self._origin()[1]
+        if registry is not None:
+            only_reserved = registry.groupBy("batch_id").agg(F.bool_and(F.col("table_name") == RESERVED).alias("open"))
+            missing += [r.batch_id for r in only_reserved.where("open").collect()]
+        return sorted(missing)
+
+    def holds(self, batch_id: int) -> bool:
+        """Did the batch get here by compaction?"""
+        origin, unwritten = self._origin()
+        return batch_id < origin and batch_id not in unwritten
+
+    def follows(self, batch_id: int) -> bool:
+        """May the batch still be written here, above all that was compacted?"""
+        return batch_id > self._origin()[0]
+
     def _write_batch(
         self, df: DataFrame, table: str, batch_id: int, sort_by: tuple[str, ...], register: bool = True
     ) -> None:
@@ -389,16 +438,26 @@ class GraphStore:
 
     # -- compaction --------------------------------------------------------
 
-    def compact_to(self, root: str, batch_id: int | None = None) -> "GraphStore":
-        """Writes each resolved table as one batch of a new store at ``root``.
+    def compact_to(self, root: str) -> "GraphStore":
+        """Writes each resolved table as one batch of a new store at ``root``, under an id above all others.
 
-        The original logs are not changed.  Reading a compacted table gives
-        the same resolved rows as reading the original.
+        The original logs are not changed.  Reading a compacted table gives the same
+        resolved rows as reading the original, without batches that were begun but
+        not finished.  Stop the store's streams first; they can then go on at the new
+        location with their own checkpoints, where a micro-batch that they repeat is
+        skipped if it is contained and written anew if it isn't.
         """
-        bid = self.max_batch_id() if batch_id is None else batch_id
+        unwritten = self.unwritten_batches()
+        bid = self.max_batch_id() + 1
+
+        def finished(table: str) -> DataFrame:
+            return self.log(table).where(~F.col("batch_id").isin(unwritten)) if unwritten else self.log(table)
+
         target = GraphStore(self.spark, root)
-        target.write_vertices(self.vertices(), bid)
-        target.write_edges(self.edges(), bid)
-        target.overwrite_sample(self.sample_edges(), bid)
+        origin = self.spark.createDataFrame([(bid, unwritten)], ORIGIN_SCHEMA)
+        origin.coalesce(1).write.mode("overwrite").parquet(target._meta("origin"))
+        target.write_vertices(resolve_vertices(finished("entities")), bid)
+        target.write_edges(resolve_edges(finished("relations")), bid)
+        target.overwrite_sample(resolve_edges(finished("sample_relations")), bid)
         target.create_tables()
         return target

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cograph.functions import fields as fx
 from cograph.operators import graph as g
-from cograph.sources.feed import dedupe_deliveries
 from cograph.streaming.updates import run_stream
 
 
@@ -128,7 +127,7 @@ def run_to_table(
     def write(df: DataFrame, epoch: int) -> None:
         aggregate(df).write.mode("overwrite").parquet(f"{path}/_epoch={epoch}")
 
-    run_stream(dedupe_deliveries(stream), write, checkpoint, trigger)
+    run_stream(stream, write, checkpoint, trigger)
     increments = spark.read.schema(counted.schema).parquet(path)
     keys = [c for c in counted.columns if c != value]
     return increments.groupBy(*keys).agg(F.sum(value).alias(value))

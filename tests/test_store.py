@@ -105,13 +105,18 @@ def test_stream_append_counts_each_epoch_once(spark, scratch):
     batch.upsert_record_vertices(store, spark.createDataFrame(rows, "seq bigint, value string"))
     job = u.StreamAppend(store, 10, scratch + "/state")
     delivery = spark.createDataFrame([(2, mentions_record("r2", "A,0;C,5;B,9"))], "seq bigint, value string")
+    sample = sorted(map(tuple, store.log("sample_relations").collect()))
+    assert [r[:3] for r in sample] == [("A", "B", 1)]
     job.apply(delivery, 0)
     job.apply(delivery, 0)
+    # A restart keeps the base graph, whatever the store has got since, and leaves the sample table alone.
+    batch.accumulate_record_edges(store, spark.createDataFrame(rows, "seq bigint, value string"))
     restarted = u.StreamAppend(store, 10, scratch + "/state")
     restarted.apply(delivery, 0)
     edges = {(r.src, r.dst): r.weight for r in restarted.graph().edges.collect()}
     assert edges == {("A", "B"): 2, ("A", "C"): 1, ("B", "C"): 1}
     assert {r.name for r in restarted.graph().vertices.collect()} == {"A", "B", "C"}
+    assert sorted(map(tuple, store.log("sample_relations").collect())) == sample
 
 
 def test_stream_refresh_samples_once_and_replays_safely(spark, scratch):

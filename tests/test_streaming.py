@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cograph.plans import queries
-from cograph.sources.feed import read_record_stream
+from cograph.sources.feed import DeliveryLog, read_record_stream, read_text_stream
 from cograph.sources.store import GraphStore
 from cograph.streaming import updates as u
 from cograph.streaming import windows as w
 
 from .conftest import folder
+from .records import mentions_record
 
 
 def _land(spark, feed, landing, lo, hi, name):
@@ -81,25 +84,86 @@ def test_event_time_windows_are_exact_without_late_records(spark):
     assert got == {("2026-03-01 01:00:00", "A", "B"): 2, ("2026-03-01 02:00:00", "A", "C"): 1}
 
 
-def test_text_stream_of_raw_lines(spark, scratch):
-    from cograph.sources.feed import read_text_stream
-
-    from .records import mentions_record
-
-    landing = os.path.join(scratch, "text")
-    os.makedirs(landing)
-    with open(os.path.join(landing, "a.txt"), "w") as fh:
-        fh.write(mentions_record("r1", "A,0;B,5") + "\n" + mentions_record("r2", "A,0;B,9") + "\n")
-    stream = read_text_stream(spark, landing)
-    out = os.path.join(scratch, "out")
-    query = (
-        stream.writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", out + "_ck").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    lines = spark.read.parquet(out)
-    edges = queries.g.records_to_graph(lines, keys=("seq",)).edges.collect()
-    assert [(r.src, r.dst, r.weight) for r in edges] == [("A", "B", 2)]
+def _edges(store):
+    return {(r.src, r.dst): r.weight for r in store.edges().collect()}
+
+
+def _write_text(landing, name, text):
+    os.makedirs(landing, exist_ok=True)
+    with open(os.path.join(landing, name), "w", newline="") as fh:
+        fh.write(text)
+
+
+def test_every_text_line_is_a_record(spark, scratch):
+    landing, store = os.path.join(scratch, "text"), GraphStore(spark, os.path.join(scratch, "store"))
+    twice, other = mentions_record("r1", "A,0;B,5"), mentions_record("r2", "A,0;C,5;bad")
+    _write_text(landing, "a.txt", f"{twice}\n{twice}\r\n\n{other}")
+    for _ in range(2):  # the second run restarts the stream without new files
+        u.stream_persist(read_text_stream(spark, landing), store, os.path.join(scratch, "checkpoint"))
+        assert _edges(store) == {("A", "B"): 2, ("A", "C"): 1}
+    _write_text(landing, "b.txt", f"{twice}\n")
+    u.stream_persist(read_text_stream(spark, landing), store, os.path.join(scratch, "checkpoint"))
+    assert _edges(store) == {("A", "B"): 3, ("A", "C"): 1}
+    assert [r.item for r in store.quarantine().collect()] == ["bad"]
+
+
+def test_known_deliveries_are_kept_as_ranges(spark, scratch):
+    log = DeliveryLog(spark, scratch)
+    batches = [[*range(1, 9000)], [5, 9000, 9001, 9001, 20_000], [8999, 9002], [10_000, 9001, 1, 9003], [2]]
+    delivered = set()
+    for epoch, numbers in enumerate(batches):
+        df = spark.createDataFrame([(n, "x") for n in numbers], "seq bigint, value string")
+        for _ in range(2):  # repeated as after a failure
+            fresh = log.unseen(df, epoch)
+            assert sorted(r.seq for r in fresh.collect()) == sorted(set(numbers) - delivered)
+            log.record(fresh, epoch)
+        delivered |= set(numbers)
+    assert sorted(map(tuple, log.ranges(4).collect())) == [(1, 9003), (10_000, 10_000), (20_000, 20_000)]
+
+
+@pytest.mark.parametrize("stop", ["after a commit", "before the commit", "before the write"])
+def test_a_stopped_stream_goes_on_in_a_compacted_store(spark, scratch, monkeypatch, stop):
+    landing, checkpoint = os.path.join(scratch, "feed"), os.path.join(scratch, "checkpoint")
+    old = GraphStore(spark, os.path.join(scratch, "old"))
+    old.write_edges(spark.createDataFrame([("A", "B", 10)], "src string, dst string, weight bigint"), old.next_batch_id())
+
+    def run(store):
+        u.stream_persist(read_record_stream(spark, _files(landing), 1), store, checkpoint)
+
+    _deliver(spark, landing, "a", 1, "A,0;B,5")
+    run(old)
+    _deliver(spark, landing, "b", 2, "A,0;C,5")
+    with monkeypatch.context() as broken:
+
+        def fail(*args, **kwargs):
+            raise RuntimeError("stopped")
+
+        if stop == "before the commit":
+            broken.setattr(DeliveryLog, "record", fail)
+        elif stop == "before the write":
+            # Edges are written by then, but the batch isn't finished.
+            broken.setattr(GraphStore, "write_quarantine", fail)
+        if stop == "after a commit":
+            run(old)
+        else:
+            with pytest.raises(StreamingQueryException):
+                run(old)
+    new = old.compact_to(os.path.join(scratch, "new"))
+    before = _edges(old)
+    _deliver(spark, landing, "c", 1, "A,0;B,5")  # a replay of the first delivery
+    _deliver(spark, landing, "d", 3, "C,0;D,5")
+    run(new)
+    assert _edges(new) == {("A", "B"): 11, ("A", "C"): 1, ("C", "D"): 1}
+    assert {r.name: r.comm2 for r in new.vertices().collect()} == {n: n for n in "ABCD"}
+    assert _edges(old) == before
+    origin = new.log("relations").where("src = 'A' AND dst = 'B'").first().batch_id
+    assert origin > old.max_batch_id() and new.log("relations").where("dst = 'D'").first().batch_id > origin
+
+
+def test_two_writers_never_share_a_batch_id(spark, scratch, monkeypatch):
+    store = GraphStore(spark, scratch)
+    monkeypatch.setattr(GraphStore, "max_batch_id", lambda self: 4)  # as if both read it at once
+    assert [store.next_batch_id(), GraphStore(spark, scratch).next_batch_id()] == [5, 6]
 
 
 def test_event_time_windows_count_records_however_late(spark, scratch):
@@ -150,8 +214,6 @@ def test_stream_jobs_read_part_files_like_one_file(spark, scratch):
 
 
 def _deliver(spark, landing, name, seq, pair, late=False):
-    from .records import mentions_record
-
     ts = "2026-03-01 05:00:00" if late else "2026-03-01 09:00:00"
     row = spark.createDataFrame([(seq, ts, None, mentions_record(f"r{seq}", pair))], "seq bigint, ts string, host string, value string")
     row.withColumn("ts", F.to_timestamp("ts")).coalesce(1).write.parquet(os.path.join(landing, name))
@@ -160,8 +222,6 @@ def _deliver(spark, landing, name, seq, pair, late=False):
 def test_streams_and_jobs_take_turns_on_one_store(spark, scratch):
     from cograph.plans import batch
 
-    from .records import mentions_record
-
     store = GraphStore(spark, os.path.join(scratch, "store"))
     landings = [os.path.join(scratch, "one"), os.path.join(scratch, "two")]
 
