@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cograph.functions import fields as fx
+from cograph.sources.feed import dealt_out
 
 ON_ERROR = ("fail", "drop")
 
@@ -31,7 +32,8 @@ def distinct_records(feed: DataFrame, key: str = "seq", exact_copies: bool = Tru
     in other columns: then one arbitrary row per key is kept, at the price of
     a sort-based aggregate.
     """
-    return feed.distinct() if exact_copies else feed.dropDuplicates([key])
+    dealt = dealt_out(feed, key)
+    return dealt.distinct() if exact_copies else dealt.dropDuplicates([key])
 
 
 def keep_fields(feed: DataFrame, *fields: int, keys: Sequence[str] = ("seq",)) -> DataFrame:

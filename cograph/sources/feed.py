@@ -52,6 +52,15 @@ def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     )
 
 
+def dealt_out(records: DataFrame, key: str = "seq") -> DataFrame:
+    """Records spread by their key over as many partitions as the session shuffles into.
+
+    Adaptive execution joins small partitions, but not these: records are small and
+    what is made of them is not, so pairing would else run on a few cores.
+    """
+    return records.repartition(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _block(seq: str):
     return F.shiftright(seq, BLOCK_BITS)
 
@@ -83,7 +92,7 @@ class DeliveryLog:
         blocks = F.sequence(_block(F.greatest("first", F.lit(low))), _block(F.least("last", F.lit(high))))
         seen = seen.select("first", "last", F.explode(blocks).alias("block"))
         known = (_block("seq") == F.col("block")) & F.col("seq").between(F.col("first"), F.col("last"))
-        return batch.dropDuplicates(["seq"]).join(seen, known, "left_anti")
+        return dealt_out(batch).dropDuplicates(["seq"]).join(seen, known, "left_anti")
 
     def record(self, fresh: DataFrame, epoch: int) -> None:
         """Adds the deliveries of micro-batch ``epoch`` that were new."""
