@@ -6,7 +6,10 @@ too much, so a join on the exact values follows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +31,19 @@ def listed(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Positions of the hashes whose slots are used."""
     slot = hashes & np.uint64(BITS - 1)
     return np.flatnonzero((table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
+
+
+def rows_listed(rows: DataFrame, column: str, table: np.ndarray, wanted: bool = True) -> DataFrame:
+    """The rows whose ``bigint`` hash in ``column`` has a used slot, or the others.
+
+    Both parts together are all rows, so what is known of a few can be joined to
+    these alone, while the others pass without a shuffle.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.full(len(batch), not wanted)
+            keep[listed(table, batch.column(column).to_numpy().view(np.uint64))] = wanted
+            yield batch.filter(pa.array(keep))
+
+    return rows.mapInArrow(run, rows.schema)

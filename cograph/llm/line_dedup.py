@@ -1,16 +1,16 @@
 """Removes passages that repeat elsewhere in the corpus.
 
 Every three consecutive lines of a document form a window, and windows overlap.
-A text of fewer lines is one window, so its exact copies are seen.  So that a
-passage inside long lines is seen too, runs of 25 words form windows as well.
-They start at words chosen by what stands there, of which any 26 neighbours have
-one, so two copies of a passage of 50 words share at least one run wherever they
-stand.
+Lines end at line feeds and also after sentences, so that a passage of some fifty
+words holds three, however the text is wrapped.  A text of fewer lines is one
+window, so its exact copies are seen.
 
 The corpus-wide first occurrence of a window stays; the text under any later
 occurrence goes.  Overlapping windows merge, so a long repeated passage disappears
-as a whole, while single short lines that many documents share, such as a
-heading, stay.
+as a whole, while single lines that many documents share, such as a heading, stay.
+
+First only the windows' hashes are counted.  Places are then listed for those that
+repeat, and only documents that lose something are shuffled.
 """
 
 from __future__ import annotations
@@ -22,58 +22,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.llm.suffix_dedup import sliding
-from cograph.llm.text import NOT_NEWLINE, NOT_SPACE, counts_per_row, hash_spans, ngrams_at, signed, spans, text_runs, whole_ngrams
+from cograph.llm.bits import bit_table, listed, rows_listed
+from cograph.llm.text import NOT_NEWLINE, NOT_SPACE, byte_table, counts_per_row, hash_spans, ngrams_at, signed, spans, text_runs, whole_ngrams
 
 WINDOW = 3
-#: Words in a run, and neighbouring words of which one at least starts a run.
-RUN = 25
-REACH = 26
-#: Words whose hash decides whether a run starts at the first of them.
-LEAD = 3
+SENTENCE_END = byte_table(lambda b: chr(b) in ".!?")
+
 
+def _windows(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """``(row, hash, start, end)`` of every window of some texts.
 
-def _run_starts(lead: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Words at which runs start: those with the lowest ``lead`` among some :data:`REACH` neighbours of their row."""
-    if len(row) < REACH + LEAD - 1:
-        return np.zeros(0, np.int64)
-    lowest = np.where(whole_ngrams(row, REACH + LEAD - 1), sliding(lead, REACH, np.minimum), np.uint64(0))
-    edge = np.zeros(REACH - 1, np.uint64)
-    chosen = sliding(np.concatenate([edge, lowest, edge]), REACH, np.maximum) == lead
-    return np.flatnonzero(chosen[: len(row) - RUN + 1] & whole_ngrams(row, RUN)[: len(chosen)])
+    Blank lines are passed over: they neither count in a window nor separate its
+    lines.  The space after a sentence ends a line like a line feed.
+    """
+    feeds = data.copy()
+    feeds[1:][SENTENCE_END[data[:-1]] & (data[1:] == 0x20)] = 0x0A
+    start, end, row = spans(feeds, offsets, NOT_NEWLINE)
+    word = spans(data, offsets, NOT_SPACE)[0]
+    worded = np.searchsorted(word, end) > np.searchsorted(word, start)
+    start, end, row = start[worded], end[worded], row[worded]
+    lines = hash_spans(data, start, end)
+    count = counts_per_row(row, len(offsets) - 1)[row]
+    found = []
+    for size in range(1, window + 1):
+        # Fewer lines than a window has are one only if they are the whole text.
+        whole = whole_ngrams(row, size)
+        at = np.flatnonzero(whole & (count[: len(whole)] == size) if size < window else whole)
+        found.append((row[at], ngrams_at(lines, at, size), start[at], end[at + size - 1]))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Hashes (``window``) that more than one window of the corpus has."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_runs(batch):
+                hashes, times = np.unique(_windows(data, offsets, window)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(signed(hashes)), pa.array(times)], ["window", "times"])
 
-def windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``(doc_id, text_hash, window, start, end)``: hash and bytes of every window.
+    counted = docs.select("text").mapInArrow(run, "window long, times long")
+    return counted.groupBy("window").agg(F.sum("times").alias("times")).where("times > 1").select("window")
 
-    Lines end at a line feed.  Blank lines are passed over: they neither count
-    in a window nor separate its lines.
-    """
+
+def window_places(docs: DataFrame, table: np.ndarray, window: int = WINDOW) -> DataFrame:
+    """``(doc_id, text_hash, window, start, end)``: bytes of every window whose hash the table lists."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_runs(batch):
-                start, end, row = spans(data, offsets, NOT_NEWLINE)
-                word, word_end, word_row = spans(data, offsets, NOT_SPACE)
-                worded = np.searchsorted(word, end) > np.searchsorted(word, start)
-                start, end, row = start[worded], end[worded], row[worded]
-                leads = max(0, len(word) - LEAD + 1)
-                hashes = hash_spans(data, np.append(start, word[:leads]), np.append(end, word_end[len(word) - leads :]))
-                lines, lead = hashes[: len(start)], hashes[len(start) :]
-                at = _run_starts(lead, word_row)
-                found = [(word_row[at], hash_spans(data, word[at], word_end[at + RUN - 1]), word[at], word_end[at + RUN - 1])]
-                count = counts_per_row(row, len(offsets) - 1)[row]
-                for size in range(1, window + 1):
-                    # Fewer lines than a window has are one only if they are the whole text.
-                    whole = whole_ngrams(row, size)
-                    at = np.flatnonzero(whole & (count[: len(whole)] == size) if size < window else whole)
-                    found.append((row[at], ngrams_at(lines, at, size), start[at], end[at + size - 1]))
-                rows, hashed, begin, stop = (np.concatenate(c) for c in zip(*found))
+                row, hashes, start, end = _windows(data, offsets, window)
+                at = listed(table, hashes)
+                row = row[at]
                 columns = [
-                    *(batch.column(c).take(pa.array(first + rows)) for c in ("doc_id", "text_hash")),
-                    pa.array(signed(hashed)),
-                    pa.array(begin - offsets[rows]),
-                    pa.array(stop - offsets[rows]),
+                    *(batch.column(c).take(pa.array(first + row)) for c in ("doc_id", "text_hash")),
+                    pa.array(signed(hashes[at])),
+                    pa.array(start[at] - offsets[row]),
+                    pa.array(end[at] - offsets[row]),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "window", "start", "end"])
 
@@ -110,43 +115,43 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in np.flatnonzero(cuts.is_valid()):
             ranges = cuts[int(i)].values
             texts[i], removed[i] = _without(texts[i], *(ranges.field(n).to_numpy() for n in ("start", "end")))
-        names = [n for n in batch.schema.names if n not in ("text", "cuts")]
-        columns = [*(batch.column(n) for n in names), pa.array(texts, pa.string()), pa.array(removed, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, [*names, "text", "n_removed_lines"])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["row", "text", "removed"])
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every document with its text less repeated passages, and ``n_removed_lines``, the lines that lost text.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are kept.  A window's
-    first occurrence is the one with the lowest ``doc_id`` (null lowest), then
-    text hash, then place.  Rows that repeat both id and text are one document:
-    they keep or lose the same lines.  Null texts stay null.
-
-    Window hashes are aggregated before they are shuffled, so a passage in
-    every document costs one row per task; only the windows that do repeat are
-    then joined back to their places.  They are checkpointed, as Spark can't split
-    a window that stands in many documents over tasks where it is aggregated.
+    ``docs`` has ``doc_id`` and ``text``; other columns are kept, whatever their
+    names, but for an ``n_removed_lines`` of its own.  A window's first occurrence
+    is the one with the lowest ``doc_id`` (null lowest), then text hash, then place.
+    Rows that repeat both id and text are one document: they keep or lose the same
+    lines.  Null texts stay null.
     """
-    found = windows(docs, window).checkpoint()
+    places = window_places(docs, bit_table(repeated_windows(docs, window), "window"), window).checkpoint()
     place = F.struct("doc_id", "text_hash", "start", "end")
-    repeated = (
-        found.groupBy("window")
-        .agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-        .where("kept < last")
-        .select("window", "kept")
-        .checkpoint()
-    )
+    repeated = places.groupBy("window").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept < last")
     cuts = (
-        found.join(repeated, "window")
+        places.join(repeated.select("window", "kept").checkpoint(), "window")
         .where(place != F.col("kept"))
-        .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"))
+        .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+        .withColumn("key", F.xxhash64("doc_id", "text_hash"))
+        .checkpoint()
+    )
+    kept = docs.drop("n_removed_lines")
+    # The user's columns travel in one, so that none can clash.
+    packed = kept.select(F.struct(*kept.columns).alias("row"), F.xxhash64("doc_id", F.xxhash64("text")).alias("key"))
+    table = bit_table(cuts, "key")
+    touched = rows_listed(packed, "key", table).alias("d").join(
+        cuts.alias("c"),
+        (F.col("d.key") == F.col("c.key"))
+        & F.col("d.row.doc_id").eqNullSafe(F.col("c.doc_id"))
+        & (F.xxhash64("d.row.text") == F.col("c.text_hash")),
+        "left",
     )
-    kept = docs.drop("n_removed_lines", "cuts", "cut_id", "cut_hash")
-    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_hash"))
-    # Hashing the cuts spares sorting the texts.
-    joined = kept.join(cuts.hint("shuffle_hash"), same, "left").drop("cut_id", "cut_hash")
-    others = [c for c in kept.columns if c != "text"]
-    schema = kept.select(*others, "text", F.lit(None).cast("long").alias("n_removed_lines")).schema
-    return joined.mapInArrow(_cut, schema).select(*kept.columns, "n_removed_lines")
+    schema = packed.select("row", F.col("row.text").alias("text"), F.lit(0).cast("long").alias("removed")).schema
+    cut = touched.select("row", "row.text", "cuts").mapInArrow(_cut, schema)
+    whole = rows_listed(packed, "key", table, wanted=False).select("row", "row.text", F.lit(0).cast("long").alias("removed"))
+    both = cut.union(whole)
+    columns = [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in kept.columns]
+    return both.select(*columns, F.col("removed").alias("n_removed_lines"))

@@ -1,6 +1,9 @@
 """Repeated runs of lines against a direct scan in document order."""
 
 import random
+import re
+
+from pyspark.sql import functions as F
 
 from cograph.llm import line_dedup
 
@@ -12,7 +15,9 @@ def scan(texts, window=3):
         if text is None:
             out.append((None, 0))
             continue
-        lines = text.split("\n")
+        # Lines end at line feeds and after sentences, whose space belongs to them.
+        parts = [(n, part) for n, line in enumerate(text.split("\n")) for part in re.split(r"(?<=[.!?] )", line)]
+        lines = [re.sub(r"(?<=[.!?]) $", "", part) for _, part in parts]
         worded, cut, new = [i for i, line in enumerate(lines) if line.strip(" \t\n\r\x0b\x0c")], set(), set()
         size = min(window, len(worded)) or window
         for w in zip(*(worded[i:] for i in range(size))):
@@ -21,16 +26,19 @@ def scan(texts, window=3):
                 cut.update(range(w[0], w[-1] + 1))
             new.add(key)
         seen |= new
-        out.append(("\n".join(line for i, line in enumerate(lines) if i not in cut), len(cut)))
+        hit, left = {parts[i][0] for i in cut}, {}
+        for i, (n, part) in enumerate(parts):
+            left[n] = left.get(n, "") + part * (i not in cut)
+        out.append(("\n".join(line for n, line in left.items() if line or n not in hit), len(hit)))
     return out
 
 
 def test_later_occurrences_go(spark):
     draw = random.Random(5)
-    texts = ["\n".join(draw.choices(["a", "b", "c d", "é", "", " "], k=draw.randint(0, 14))) for _ in range(80)]
+    texts = ["\n".join(draw.choices(["a", "b", "c d", "é", "", " ", "a. b", "b! c d? a", "é.. b. "], k=draw.randint(0, 14))) for _ in range(80)]
     texts += [None, "", "\n\n", "a\r\nb\r\nc", "x\ny\nz\nx\ny\nz\nx\ny\nz", texts[3]]
     rows = [(i, t, "n") for i, t in enumerate(texts)]
-    docs = spark.createDataFrame(rows + [rows[4]], "doc_id long, text string, cuts string")
+    docs = spark.createDataFrame(rows + [rows[4]], "doc_id long, text string, cuts string").withColumns({n: F.lit(n) for n in ("key", "row", "removed", "window", "text_hash")})
     got = sorted(((r.doc_id, r.text, r.n_removed_lines) for r in line_dedup.drop_repeated_lines(docs).collect()), key=lambda r: r[0])
     want = [(i, *w) for i, w in enumerate(scan(texts))]
     assert got == sorted([*want, want[4]], key=lambda r: r[0])
@@ -53,24 +61,13 @@ def test_copies_of_short_texts_go(spark):
 def test_passages_inside_long_lines_go(spark):
     draw = random.Random(8)
 
-    def prose(n):
-        return [f"{draw.choice('abcdefgh')}{draw.randrange(10**6)}" for _ in range(n)]
+    def prose(sentences):
+        return [" ".join(f"w{draw.randrange(10**6)}" for _ in range(12)) + draw.choice(".!?") for _ in range(sentences)]
 
-    rows, passages = [], []
-    for i in range(60):
-        passage = prose(50)
-        passages.append(passage)
-        for copy in range(2):
-            rows.append((copy * 100 + i, " ".join(prose(draw.randint(0, 40)) + passage + prose(draw.randint(0, 40)))))
-    heading = " ".join(prose(20))
-    rows += [(300 + i, f"{heading}\n{' '.join(prose(30))}") for i in range(3)]
+    passages = [prose(4) for _ in range(60)]
+    rows = [(copy * 100 + i, " ".join(prose(draw.randint(0, 4)) + p + prose(draw.randint(0, 4)))) for i, p in enumerate(passages) for copy in (0, 1)]
     before = dict(rows)
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, passage in enumerate(passages):
         assert got[i] == before[i]
-        left = got[100 + i].split()
-        assert len(set(passage) - set(left)) >= 25
-        assert left == [w for w in before[100 + i].split() if w in left]
-        assert set(before[100 + i].split()) - set(left) <= set(passage)
-        assert "  " not in got[100 + i]
-    assert all(got[300 + i] == before[300 + i] for i in range(3))
+        assert got[100 + i] == before[100 + i].replace(" ".join(passage) + " ", "").replace(" ".join(passage), "")

@@ -1,5 +1,7 @@
 """The whole pipeline on the small tables: what each stage must drop is gone and the rest is intact."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,10 @@ from cograph.llm.jobs import table, vocabulary
 from tests.conftest import folder
 
 
+def sentences(text):
+    return [part for part in re.split(r"\n|(?<=[.!?]) ", text) if part]
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_pipeline(spark, name):
     docs = table(spark, folder(name), "documents")
@@ -16,7 +22,7 @@ def test_pipeline(spark, name):
     assert 0.6 * len(before) < len(after) < len(before)
     words = vocabulary()
     for row in after:
-        lines = words.decode(np.array(row.token_ids).tolist()).split("\n")
-        have = iter(before[row.doc_id].split("\n"))
-        assert all(line in have for line in lines), "lines are only ever removed"
-        assert row.n_tokens == len(row.token_ids) and row.n_chars == len("\n".join(lines))
+        text = words.decode(np.array(row.token_ids).tolist())
+        have = iter(sentences(before[row.doc_id]))
+        assert all(part in have for part in sentences(text)), "whole lines and sentences are only ever removed"
+        assert row.n_tokens == len(row.token_ids) and row.n_chars == len(text)
