@@ -20,6 +20,8 @@ def components(links: DataFrame) -> DataFrame:
         lowest = pairs.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("lowest"))
         return pairs.join(lowest, "a")
 
+    # Spark 4.1 can't plan the union below over columns that are never null.
+    links = links.select(*(F.nullif(c, F.lit(None)).alias(c) for c in ("a", "b")))
     links = links.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).where("a != b").distinct().checkpoint()
     before = None
     while True:

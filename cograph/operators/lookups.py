@@ -120,6 +120,49 @@ def lookup_session(names: DataFrame, vertex_log: DataFrame, edge_log: DataFrame)
     )
 
 
+def _listed_neighbors(*more: str) -> Column:
+    """Aggregate: neighbours of a name by falling weight, ties by neighbour name."""
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("weight")).alias("less"), "neighbor", "weight", *more)))
+    return F.transform(ordered, lambda n: F.struct(*(n[c].alias(c) for c in ("neighbor", "weight", *more)))).alias("neighbors")
+
+
+def watch_report(names: DataFrame, vertex_log: DataFrame, edge_log: DataFrame) -> DataFrame:
+    """Per name: is it a vertex, its community, and all neighbours with weight and community.
+
+    A pair stored in both orientations is one neighbour.  A name without edges has
+    an empty list.
+    """
+    wanted = _names(names)
+    links = _both_sides(edge_log, wanted).where("name != neighbor").groupBy("name", "neighbor").agg(F.sum("weight").cast("bigint").alias("weight"))
+    links = links.checkpoint()
+    concerned = wanted.union(links.select("neighbor")).distinct()
+    vertices = lookup_vertices(vertex_log, concerned).select("name", "community").checkpoint()
+    neighbors = links.join(vertices.withColumnRenamed("name", "neighbor"), "neighbor", "left")
+    listed = neighbors.groupBy("name").agg(_listed_neighbors("community"))
+    found = wanted.join(vertices.withColumn("found", F.lit(True)), "name", "left").join(listed, "name", "left")
+    return found.select("name", F.coalesce("found", F.lit(False)).alias("found"), "community", F.coalesce("neighbors", F.array()).alias("neighbors"))
+
+
+def mention_lookup(names: DataFrame, lists: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per name: do records mention it, its degrees and strength in their graph, and its neighbours.
+
+    ``lists`` are the records' mentions and ``edges`` the graph made of them, so this
+    serves organizations as well as people.
+    """
+    wanted = _names(names)
+    mentioned = lists.select(F.explode("mentions.name").alias("name")).join(wanted, "name", "left_semi").distinct()
+    links = _both_sides(edges, wanted)
+    listed = links.groupBy("name").agg(
+        F.count_if(F.col("_side") == "src").alias("out_degree"),
+        F.count(F.lit(1)).alias("degree"),
+        F.sum("weight").alias("strength"),
+        _listed_neighbors(),
+    )
+    joined = wanted.join(mentioned.withColumn("found", F.lit(True)), "name", "left").join(listed, "name", "left")
+    counts = (F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("out_degree", "degree", "strength"))
+    return joined.select("name", F.coalesce("found", F.lit(False)).alias("found"), *counts, F.coalesce("neighbors", F.array()).alias("neighbors"))
+
+
 def graph_size(vertex_log: DataFrame, edge_log: DataFrame) -> DataFrame:
     """One row: distinct vertex names and distinct stored ``(src, dst)`` pairs."""
     v = vertex_log.agg(F.count_distinct("name").alias("n")).select(F.lit("v").alias("k"), "n")

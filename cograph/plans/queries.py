@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cograph.functions import fields as fx
 from cograph.operators import communities as c
+from cograph.operators import copies, coverage, distances, influence, variants
 from cograph.operators import fingerprints as h
 from cograph.operators import graph as g
 from cograph.operators import lookups as q
@@ -131,6 +132,31 @@ def lookup_session(spark: SparkSession, folder: str) -> DataFrame:
     return q.lookup_session(watch(spark, folder), log(spark, folder, "entities"), log(spark, folder, "relations"))
 
 
+def watch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per watched name: vertex, community and all neighbours with theirs."""
+    work_root(spark)
+    return q.watch_report(watch(spark, folder), log(spark, folder, "entities"), log(spark, folder, "relations"))
+
+
+def organization_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per watched organization: mentions, degrees and neighbours in the feed's organization graph."""
+    work_root(spark)
+    lists = _lists(spark, folder, fx.ORGANIZATION_MENTIONS).checkpoint()
+    return q.mention_lookup(table(spark, folder, "org_watchlist"), lists, g.edge_weights(g.proximity_pairs(lists)))
+
+
+def influence_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Influence of everyone in the stored graph."""
+    work_root(spark)
+    return influence.influence_ranks(log(spark, folder, "entities").select("name").distinct(), read_edges(spark, folder))
+
+
+def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between each watched name and everyone it can reach."""
+    work_root(spark)
+    return distances.degrees_of_separation(watch(spark, folder), read_edges(spark, folder))
+
+
 def graph_size(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct vertices and edges of the stored graph."""
     return q.graph_size(log(spark, folder, "entities"), log(spark, folder, "relations"))
@@ -341,6 +367,29 @@ def append_graph(spark: SparkSession, folder: str) -> DataFrame:
     return g.append_graph(stored, fresh).edges
 
 
+def merge_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored and new edges between people, whatever the case, spacing and Unicode form of their names."""
+    work_root(spark)
+    return variants.merge_name_variants(g.sum_edges(read_edges(spark, folder), records_to_graph(spark, folder)).checkpoint())
+
+
+def emerging_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links that the feed brings and the stored graph lacks."""
+    feed = r.keep_fields(read_feed(spark, f"{folder}/gkg_feed.parquet"), fx.PERSON_MENTIONS, keys=("seq", "ts"))
+    return coverage.emerging_links(r.distinct_records(feed), log(spark, folder, "entities"), log(spark, folder, "relations"))
+
+
+def community_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Themes of each community of people against those of all records."""
+    feed = feed_records(spark, folder, fx.THEMES, fx.PERSON_MENTIONS)
+    return coverage.community_topics(feed, table(spark, folder, "community_labels"))
+
+
+def coverage_tone(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean tone of the records that mention a person, per day."""
+    return coverage.coverage_tone(feed_records(spark, folder, fx.DATE, fx.PERSON_MENTIONS, fx.TONE))
+
+
 # ---------------------------------------------------------------------------
 # Store writes
 # ---------------------------------------------------------------------------
@@ -440,6 +489,13 @@ def weighted_near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame
     return h.near_duplicate_pairs(h.weighted_simhash_table(worded_texts(spark, folder)), 3)
 
 
+def deduplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest article of each group of copies."""
+    work_root(spark)
+    docs = table(spark, folder, "article_texts").select("doc_id", "url", "lang", "published", "text")
+    return copies.deduplicate_articles(docs)
+
+
 # ---------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------
