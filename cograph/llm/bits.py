@@ -47,3 +47,18 @@ def rows_listed(rows: DataFrame, column: str, table: np.ndarray, wanted: bool =
             yield batch.filter(pa.array(keep))
 
     return rows.mapInArrow(run, rows.schema)
+
+
+def drop_documents(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents less those whose ``doc_id`` and ``text_hash`` are in ``gone``; only likely ones are shuffled."""
+    gone = gone.select("doc_id", "text_hash").distinct().withColumn("key", F.xxhash64("doc_id", "text_hash")).checkpoint()
+    # The user's columns travel in one, so that none can clash.
+    packed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", F.xxhash64("text")).alias("key"))
+    table = bit_table(gone, "key")
+    same = (
+        (F.col("d.key") == F.col("g.key"))
+        & F.col("d.row.doc_id").eqNullSafe(F.col("g.doc_id"))
+        & (F.xxhash64("d.row.text") == F.col("g.text_hash"))
+    )
+    left = rows_listed(packed, "key", table).alias("d").join(gone.alias("g"), same, "left_anti")
+    return left.union(rows_listed(packed, "key", table, wanted=False)).select("row.*")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.llm.bits import bit_table, listed
+from cograph.llm.bits import bit_table, drop_documents, listed
 from cograph.llm.text import ALPHANUMERIC, counts_per_row, lower_words, ngrams, ngrams_at, signed, text_runs, whole_ngrams
 
 WINDOW = 10
@@ -166,6 +166,4 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark window, with all their columns."""
-    hit = find_passages(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_hash"))
-    return docs.join(hit.distinct(), same, "left_anti")
+    return drop_documents(docs, find_passages(docs, benchmark).where("n_hit > 0"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.llm.bits import bit_table, listed
+from cograph.llm.bits import bit_table, drop_documents, listed
 from cograph.operators.components import components
 from cograph.llm.text import NOT_SPACE, counts_per_row, lower_words, mix, ngrams, ngrams_at, repeats, signed, text_runs, whole_ngrams
 
@@ -239,18 +239,16 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     document = F.struct("doc_id", "text_hash")
     found = near_duplicates(docs, words, percent).where("group_hash IS NOT NULL").select("group_hash", document.alias("document")).checkpoint()
     kept = found.groupBy("group_hash").agg(F.min("document").alias("kept"))
-    gone = found.join(kept, "group_hash").where("document != kept").select("document").distinct()
-    gone = gone.select(F.col("document.doc_id").alias("gone_id"), F.col("document.text_hash").alias("gone_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_hash"))
-    kept_docs = docs.join(gone, same, "left_anti")
+    gone = found.join(kept, "group_hash").where("document != kept").select("document.*")
+    kept_docs = drop_documents(docs, gone)
 
     worded = docs.where(F.col("text").rlike(r"[^ \t-\r]"))
-    repeated = worded.groupBy(F.col("doc_id").alias("gone_id"), F.xxhash64("text").alias("gone_hash")).agg(F.count("*").alias("n"))
-    repeated = repeated.where("n > 1").drop("n").checkpoint()
+    repeated = worded.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(F.count("*").alias("n")).where("n > 1")
     if repeated.isEmpty():  # as in any table with unique ids, whose texts needn't be shuffled again
         return kept_docs
-    copies = kept_docs.join(repeated, same, "left_semi").withColumn("gone_hash", F.xxhash64("text"))
-    return kept_docs.join(repeated, same, "left_anti").union(copies.dropDuplicates(["doc_id", "gone_hash"]).drop("gone_hash"))
+    packed = kept_docs.select(F.struct(*docs.columns).alias("row"))
+    packed = packed.withColumns({"id": F.col("row.doc_id"), "text_hash": F.xxhash64("row.text"), "worded": F.coalesce(F.col("row.text").rlike(r"[^ \t-\r]"), F.lit(False))})
+    return packed.where("worded").dropDuplicates(["id", "text_hash"]).union(packed.where("NOT worded")).select("row.*")
 
 
 def _unsettled(members: DataFrame, named: DataFrame) -> DataFrame:

@@ -143,7 +143,9 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     docs = table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    weights = site_quality.train(docs.join(labels, "doc_id"), "label")
+    # The sample's ids are drawn first, so that only these few are sent to the texts.
+    drawn = labels.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "label").limit(site_quality.SAMPLE)
+    weights = site_quality.train(docs.join(F.broadcast(drawn), "doc_id"), "label")
     return site_quality.score(docs, weights, "source", "lang").withColumn("held_out", held_out)
 
 

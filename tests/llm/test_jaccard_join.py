@@ -3,7 +3,9 @@
 import random
 import re
 
-from cograph.llm import jaccard_join
+from pyspark.sql import functions as F
+
+from cograph.llm import decontamination, jaccard_join
 from cograph.operators.components import components
 
 
@@ -72,3 +74,16 @@ def test_one_of_repeated_rows_stays(spark):
     kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     got = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
     assert got == [(0, text), (2, "alone here"), (3, ""), (3, ""), (4, ""), (4, ""), (5, "another")]
+
+
+def test_other_columns_may_have_any_name(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "other words"), (3, "other words"), (None, None)], "doc_id long, text string")
+    docs = docs.withColumns({n: F.lit("x") for n in ("key", "row", "gone_id", "gone_hash", "text_hash", "worded", "id", "hit_id")})
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, ((r.doc_id, r.text, r.gone_id) for r in kept.collect()))) == sorted(
+        map(str, [(1, text, "x"), (3, "other words", "x"), (None, None, "x")])
+    )
+    items = spark.createDataFrame([("i", "two three four")], "item_id string, text string")
+    assert [r.doc_id for r in decontamination.remove_contaminated(docs, items).select("doc_id").distinct().collect() if r.doc_id] == [3]
