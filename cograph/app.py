@@ -1,18 +1,20 @@
 """Command-line application: one mode per way of running the graph store.
 
     python -m cograph bulk     --store S --archives GLOB
-    python -m cograph lookup   --store S --names FILE_OR_NAME... [--out PATH]
-    python -m cograph persist  --store S --feed DIR --checkpoint C [--every SECONDS]
+    python -m cograph lookup   --store S --names FILE_OR_NAME... [--neighbors] [--out PATH]
+    python -m cograph persist  --store S --feed DIR --checkpoint C [--lines] [--every SECONDS]
     python -m cograph refresh  --store S --feed DIR --checkpoint C [--sample N] [--every SECONDS]
     python -m cograph memory   --store S --feed DIR --checkpoint C [--sample N] [--every SECONDS]
     python -m cograph labels   --store S --labels PARQUET
     python -m cograph compact  --store S --to NEW_STORE
 
 ``bulk`` loads zipped record history; ``lookup`` reports each name's vertex
-and degrees; ``persist`` streams deliveries into the main tables; ``refresh``
+and degrees, or with ``--neighbors`` its community and neighbours; ``persist``
+streams deliveries, or with ``--lines`` text files, into the main tables; ``refresh``
 streams them into the sample table and reloads the sample graph; ``memory``
-grows an in-memory sample graph without writing the store; ``labels`` writes
-detector labels back; ``compact`` rewrites the logs as single batches.  Stream
+grows an in-memory sample graph; ``labels`` writes detector labels back;
+``compact`` rewrites the logs as single batches at a new place, where stopped
+streams go on with their old checkpoints.  Stream
 modes process what has arrived and stop, unless ``--every`` keeps them running
 with that trigger interval.
 """
@@ -28,7 +30,7 @@ from cograph.operators import lookups
 from cograph.plans import batch
 from cograph.session import build_session
 from cograph.sources.archives import archive_files
-from cograph.sources.feed import read_record_stream
+from cograph.sources.feed import read_record_stream, read_text_stream
 from cograph.sources.store import GraphStore
 from cograph.streaming import updates
 
@@ -39,8 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--store", required=True, help="root folder of the graph store")
     p.add_argument("--archives", help="glob of zip archives (bulk)")
     p.add_argument("--names", nargs="*", default=[], help="names, or a Parquet table with a name column (lookup)")
+    p.add_argument("--neighbors", action="store_true", help="report communities and all neighbours (lookup)")
     p.add_argument("--out", help="write the lookup report here instead of printing it")
     p.add_argument("--feed", help="folder where delivery Parquet files land (stream modes)")
+    p.add_argument("--lines", action="store_true", help="the feed is text files of record lines (persist)")
     p.add_argument("--checkpoint", help="stream checkpoint folder (stream modes)")
     p.add_argument("--sample", type=int, default=87_500_000, help="sample size in edges (refresh, memory)")
     p.add_argument("--every", type=float, help="keep streaming with this trigger interval in seconds")
@@ -70,13 +74,15 @@ def run(spark: SparkSession, argv: list[str]) -> int:
         bid = batch.bulk_load(store, archive_files(spark, args.archives))
         print(f"loaded batch {bid}")
     elif args.mode == "lookup":
-        report = lookups.lookup_session(_names(spark, args.names), store.log("entities"), store.log("relations"))
+        look_up = lookups.watch_report if args.neighbors else lookups.lookup_session
+        report = look_up(_names(spark, args.names), store.log("entities"), store.log("relations"))
         if args.out:
             report.write.mode("overwrite").parquet(args.out)
         else:
             report.show(truncate=False)
     elif args.mode in ("persist", "refresh", "memory"):
-        stream = read_record_stream(spark, args.feed, args.files_per_batch)
+        read = read_text_stream if args.lines else read_record_stream
+        stream = read(spark, args.feed, args.files_per_batch)
         if args.mode == "persist":
             query = updates.stream_persist(stream, store, args.checkpoint, _trigger(args))
         elif args.mode == "refresh":
