@@ -509,7 +509,7 @@ def read_record_stream(spark: SparkSession, folder: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{out}/batch={epoch}")
 
     u.run_stream(feed_stream(spark, folder), write, out + "_checkpoint")
-    return spark.read.schema(FEED_SCHEMA).parquet(out)
+    return spark.read.schema(FEED_SCHEMA).parquet(out).drop("batch")
 
 
 def _windowed(spark: SparkSession, folder: str, aggregate, value: str) -> DataFrame:
