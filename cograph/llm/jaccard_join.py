@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.llm.bits import bit_table, drop_documents, listed
-from cograph.operators.components import components
 from cograph.llm.text import NOT_SPACE, counts_per_row, lower_words, mix, ngrams, ngrams_at, repeats, signed, text_runs, whole_ngrams
+from cograph.operators.components import components
+from cograph.sources.store import scratch_path
 
 _U = np.uint64
 #: Ratio of the largest to the smallest set size of a band.
@@ -131,8 +132,8 @@ def _lists(row: np.ndarray, values: np.ndarray, rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, signed(np.ascontiguousarray(values)))
 
 
-def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(doc_id, text_hash, n_shingles, set_id, parts)`` per document; equal sets have equal ``set_id``."""
+def summaries(docs: DataFrame, words: int) -> DataFrame:
+    """``(doc_id, text_hash, n_shingles, set_id)`` per document; equal sets have equal ``set_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,23 +141,90 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 rows = end - first
                 row, shingle = shingle_sets(data, offsets, words)
                 part = batch.slice(first, rows)
-                columns = [
-                    part.column("doc_id"),
-                    part.column("text_hash"),
-                    pa.array(counts_per_row(row, rows)),
-                    pa.array(set_ids(row, shingle, rows)),
-                    _lists(*sketch_parts(row, shingle, rows, percent), rows),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "set_id", "parts"])
+                columns = [part.column("doc_id"), part.column("text_hash"), pa.array(counts_per_row(row, rows)), pa.array(set_ids(row, shingle, rows))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "set_id"])
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    types = {"n_shingles": "long", "set_id": "long", "parts": "array<long>"}
+    types = {"n_shingles": "long", "set_id": "long"}
     schema = keyed.select("doc_id", "text_hash", *(F.lit(None).cast(t).alias(n) for n, t in types.items())).schema
     return keyed.mapInArrow(run, schema)
 
 
-def _whole_sets(docs: DataFrame, holders: DataFrame, words: int) -> DataFrame:
-    """``(set_id, shingles, outline)`` of the documents whose hashed keys are in ``holders.key``, and perhaps of a few more."""
+def _dealt_parts(docs: DataFrame, words: int, percent: int, lots: int) -> DataFrame:
+    """``(lot, set_id, high, low)``: the parts of every set's sketches, dealt to ``lots`` lots by their own leading bits.
+
+    Nearly all of what the join shuffles is these parts, so only 48 bits of each
+    travel, as an ``int`` and a ``short`` in two arrays.  Equal parts meet in one
+    lot.  A task sends the parts of equal sets once.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros(0, np.int64)
+        for batch in batches:
+            for first, end, data, offsets in text_runs(batch):
+                rows = end - first
+                row, shingle = shingle_sets(data, offsets, words)
+                ids = set_ids(row, shingle, rows)
+                fresh = np.zeros(rows, dtype=bool)
+                fresh[np.unique(ids, return_index=True)[1]] = True
+                fresh &= ~np.isin(ids, sent)
+                sent = np.union1d(sent, ids)
+                keep = fresh[row]
+                row, key = sketch_parts(row[keep], shingle[keep], rows, percent)
+                lot = ((key >> _U(32)) * _U(lots) >> _U(32)).astype(np.int64)
+                group = row * lots + lot
+                order = np.argsort(group, kind="stable")
+                group, key = group[order], mix(key[order])
+                begin = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, np.int64)
+                ends = pa.array(np.append(begin, len(group)).astype(np.int32))
+                high = pa.ListArray.from_arrays(ends, (key >> _U(32)).astype(np.uint32).view(np.int32))
+                low = pa.ListArray.from_arrays(ends, (key >> _U(16)).astype(np.uint16).view(np.int16))
+                columns = [pa.array((group[begin] % lots).astype(np.int32)), pa.array(ids[group[begin] // lots]), high, low]
+                yield pa.RecordBatch.from_arrays(columns, ["lot", "set_id", "high", "low"])
+
+    return docs.select("text").mapInArrow(run, "lot int, set_id long, high array<int>, low array<short>")
+
+
+def _shared_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(part, set_id, leader)`` of the parts that several sets have; a part's leader is its smallest set."""
+    lots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _dealt_parts(docs, words, percent, lots).repartitionById(lots, "lot")
+    part = F.expr("shiftleft(CAST(high AS BIGINT), 16) | (low & 65535)")
+    one = dealt.select("lot", "set_id", F.inline(F.arrays_zip("high", "low"))).select("lot", part.alias("part"), "set_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reads sorted rows; carries the last one, and the leader of its part, from batch to batch."""
+        last, leader, several = None, None, False
+        for batch in batches:
+            lot, part, ids = (batch.column(c).to_numpy() for c in ("lot", "part", "set_id"))
+            if not len(ids):
+                continue
+            if last is not None:
+                lot, part, ids = np.append(last[0], lot), np.append(last[1], part), np.append(last[2], ids)
+            same = (part[1:] == part[:-1]) & (lot[1:] == lot[:-1])
+            start = np.flatnonzero(np.append(True, ~same))
+            run_of = np.cumsum(np.append(True, ~same)) - 1
+            first = ids[start]
+            if last is not None:
+                first[0] = leader
+            new = np.append(False, ids[1:] != ids[:-1]) & np.append(False, same)  # a further set of the part before
+            many = np.zeros(len(start), dtype=bool)
+            many[run_of[new]] = True
+            opens = np.zeros(len(ids), dtype=bool)
+            opens[start] = many
+            if last is not None and several:
+                opens[0] = False
+            out = np.flatnonzero(new | opens)
+            name = mix(part[out].view(_U) ^ (lot[out].astype(_U) << _U(48)))
+            yield pa.RecordBatch.from_arrays([pa.array(signed(name)), pa.array(ids[out]), pa.array(first[run_of[out]])], ["part", "set_id", "leader"])
+            several = bool(many[-1]) or (several and len(start) == 1 and last is not None)
+            last, leader = (lot[-1:], part[-1:], ids[-1:]), first[-1]
+
+    return one.sortWithinPartitions("part", "lot", "set_id").mapInArrow(run, "part long, set_id long, leader long")
+
+
+def _whole_sets(docs: DataFrame, holders: DataFrame, words: int, outlined: bool = False) -> DataFrame:
+    """``(set_id, shingles)``, or ``(set_id, size, outline)``, of the documents whose hashed keys are in ``holders.key``, and perhaps of a few more."""
     table = docs.sparkSession.sparkContext.broadcast(bit_table(holders, "key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,12 +234,16 @@ def _whole_sets(docs: DataFrame, holders: DataFrame, words: int) -> DataFrame:
             for first, end, data, offsets in text_runs(batch):
                 rows = end - first
                 row, shingle = shingle_sets(data, offsets, words)
-                outline = _lists(np.repeat(np.arange(rows), OUTLINE), outlines(row, shingle, rows), rows)
-                columns = [pa.array(set_ids(row, shingle, rows)), _lists(row, shingle, rows), outline]
-                yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles", "outline"])
+                ids = pa.array(set_ids(row, shingle, rows))
+                if outlined:
+                    outline = _lists(np.repeat(np.arange(rows), OUTLINE), outlines(row, shingle, rows), rows)
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(counts_per_row(row, rows)), outline], ["set_id", "size", "outline"])
+                else:
+                    yield pa.RecordBatch.from_arrays([ids, _lists(row, shingle, rows)], ["set_id", "shingles"])
 
     keyed = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("key"), "text")
-    return keyed.mapInArrow(run, "set_id long, shingles array<long>, outline array<long>")
+    kind = "size long, outline array<long>" if outlined else "shingles array<long>"
+    return keyed.mapInArrow(run, f"set_id long, {kind}").dropDuplicates(["set_id"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -195,32 +267,36 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     if not 63 <= percent <= 100:
         raise ValueError("percent must be from 63 to 100, so that similar sets lie in one size band or the next")
-    found = sketches(docs, words, percent).checkpoint()
-    worded = found.where("n_shingles > 0")
-    keys = worded.groupBy("set_id").agg(F.first("parts").alias("parts")).select("set_id", F.explode("parts").alias("part"))
-    keys = keys.repartition("part")
-    shared = keys.groupBy("part").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    members = keys.join(shared.select("part"), "part").checkpoint()
-    holders = worded.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("holder"))
-    holders = holders.join(members.select("set_id").distinct(), "set_id").select(F.xxhash64("holder.doc_id", "holder.text_hash").alias("key"))
-    whole = _whole_sets(docs, holders, words).dropDuplicates(["set_id"]).checkpoint()
-    short = whole.select("set_id", F.size("shingles").alias("size"), "outline")
-
-    links, named = None, None
-    for turn in range(LEADERS + 1):
-        if turn == 0:
-            pairs = _best_leaders(members)
-        else:
-            open_parts = _unsettled(members, named).checkpoint()
-            if open_parts.isEmpty():
-                break
-            pairs = _leader_pairs(open_parts, short, percent, turn) if turn < LEADERS else _open_pairs(open_parts, short, percent)
-        new = _similar(pairs, whole, percent).checkpoint()
-        if turn == 0 or not new.isEmpty():
-            links = new if links is None else links.union(new)
+    found = summaries(docs, words).checkpoint()
+    holders = found.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("holder"))
+    holders = holders.select("set_id", F.xxhash64("holder.doc_id", "holder.text_hash").alias("key"))
+    # Written as a table, which takes far less room than a checkpoint.
+    path = scratch_path(docs.sparkSession, "parts")
+    _shared_parts(docs, words, percent).write.parquet(path)
+    members = docs.sparkSession.read.parquet(path)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The similar ones of the pairs; only the sets they name are made again."""
+        pairs = pairs.checkpoint()
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        return _similar(pairs, _whole_sets(docs, holders.join(ids, "set_id"), words), percent).checkpoint()
+
+    links = similar(_best_leaders(members))
+    named, short = components(links), None
+    for turn in range(1, LEADERS + 1):
+        open_parts = _unsettled(members, named).checkpoint()
+        if open_parts.isEmpty():
+            break
+        if short is None:  # Later rounds only open parts that this one has.
+            ids = open_parts.select("set_id").distinct()
+            short = _whole_sets(docs, holders.join(ids, "set_id"), words, outlined=True).checkpoint()
+        pairs = _leader_pairs(open_parts, short, percent, turn) if turn < LEADERS else _open_pairs(open_parts, short, percent)
+        new = similar(pairs)
+        if not new.isEmpty():
+            links = links.union(new)
             named = components(links)
 
-    labelled = found.drop("parts").join(named.withColumnRenamed("node", "set_id"), "set_id", "left")
+    labelled = found.join(named.withColumnRenamed("node", "set_id"), "set_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id")).where("n_shingles > 0")
     lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     columns = ["doc_id", "text_hash", "n_shingles", "component_id"]
@@ -253,16 +329,18 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 def _unsettled(members: DataFrame, named: DataFrame) -> DataFrame:
     """``(part, set_id, component)`` of the parts whose documents are in several components."""
-    placed = members.join(named.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = placed.select("part", "set_id", F.coalesce("component", "set_id").alias("component"))
-    several = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return placed.join(several.select("part"), "part")
+    led = members.where("set_id != leader").select("set_id", "leader").distinct()
+    own, leaders = (named.select(F.col("node").alias(n), F.col("component").alias(f"{n}_component")) for n in ("set_id", "leader"))
+    placed = led.join(own, "set_id", "left").join(leaders, "leader", "left")
+    apart = placed.where("coalesce(set_id_component, set_id) != coalesce(leader_component, leader)").select("set_id", "leader")
+    parts = members.join(apart, ["set_id", "leader"], "left_semi").select("part").distinct()
+    rows = members.join(parts, "part", "left_semi").join(own, "set_id", "left")
+    return rows.select("part", "set_id", F.coalesce("set_id_component", "set_id").alias("component"))
 
 
 def _best_leaders(members: DataFrame) -> DataFrame:
     """``(a, b)``: every set with the one that leads most of its parts."""
-    leader = members.groupBy("part").agg(F.min_by("set_id", F.xxhash64("set_id")).alias("b"))
-    led = members.join(leader, "part").where("set_id != b").groupBy(F.col("set_id").alias("a"), "b").agg(F.count("*").alias("n"))
+    led = members.where("set_id != leader").groupBy(F.col("set_id").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("n"))
     return led.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
 
 
