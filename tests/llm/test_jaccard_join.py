@@ -52,6 +52,23 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
         assert got == groups(rows, words, percent)
 
 
+def test_shared_parts_are_found_across_small_batches(spark):
+    """Whatever the batches, a part is listed with all its sets, each once, if it has several."""
+    texts = [" ".join(f"w{i % 7}{j}" for j in range(30)) + f" end{i % 13}" for i in range(120)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    found, limit = [], "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(limit)
+    for rows in ("10000", "3"):
+        spark.conf.set(limit, rows)
+        found.append(sorted(map(tuple, jaccard_join._shared_parts(docs, 5, 80).collect())))
+    spark.conf.set(limit, usual)
+    assert found[0] == found[1] and len(set(found[0])) == len(found[0])
+    sets = {}
+    for part, set_id, leader in found[0]:
+        sets.setdefault((part, leader), set()).add(set_id)
+    assert sets and all(len(s) > 1 and min(s) == leader for (_, leader), s in sets.items())
+
+
 def test_long_chains_are_one_component(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (103, 101), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
