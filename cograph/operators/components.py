@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -26,11 +26,14 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = hang(both).where("b > a").select(F.col("b").alias("a"), F.col("lowest").alias("b")).where("a != b").distinct()
+        large = hang(both).where("b > a").select(F.col("b").alias("a"), F.col("lowest").alias("b")).where("a != b")
         small = hang(large)
         links = small.select("a", F.col("lowest").alias("b")).union(small.select(F.col("b").alias("a"), F.col("lowest").alias("b")))
-        links = links.where("a != b").distinct().checkpoint()
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        # The table's checksum is observed while it is written, which saves a shuffle a round.
+        seen = Observation()
+        checksum = F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")).alias("checksum")
+        links = links.where("a != b").distinct().observe(seen, F.count("*").alias("n"), checksum).checkpoint()
+        state = seen.get
         if state == before:
             break
         before = state
