@@ -60,3 +60,27 @@ def coverage_tone(feed: DataFrame) -> DataFrame:
     people = r.person_mentions(feed, on_error="drop").select("seq", "name").distinct()
     joined = people.join(days, "seq").join(tones, "seq", "left")
     return joined.groupBy("name", "day").agg(F.count("*").alias("records"), F.avg(F.col("tone").cast("double")).alias("mean_tone"))
+
+
+def coverage_surges(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """``(name, day, records, expected, lift)``: each person's coverage per day of the feed against the history's.
+
+    Both tables have a record's line in ``value``; records whose own date doesn't parse
+    are left out.  ``expected`` is the day's records times the share of the history
+    that mentions the person, and ``lift`` is null where that is 0.
+    """
+
+    def dated(lines: DataFrame) -> DataFrame:
+        date = fx.parse_epoch_time(fx.field(fx.split_fields(F.col("value")), fx.DATE))
+        return lines.select(F.to_date(date).alias("day"), "value").where("day IS NOT NULL")
+
+    def mentioned(lines: DataFrame) -> DataFrame:
+        lists = g.mention_lists(lines, ("day",), on_error="drop")
+        return lists.select("day", F.explode(F.array_distinct("mentions.name")).alias("name"))
+
+    feed, history = dated(feed), dated(history)
+    daily = feed.groupBy("day").agg(F.count("*").alias("of_day"))
+    usual = mentioned(history).groupBy("name").agg(F.count("*").alias("usual")).crossJoin(history.agg(F.count("*").alias("every")))
+    counted = mentioned(feed).groupBy("name", "day").agg(F.count("*").alias("records")).join(daily, "day").join(usual, "name", "left")
+    expected = F.coalesce(F.col("of_day") * F.col("usual") / F.col("every"), F.lit(0.0))
+    return counted.withColumn("expected", expected).select("name", "day", "records", "expected", F.try_divide("records", "expected").alias("lift"))

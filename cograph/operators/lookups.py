@@ -172,3 +172,21 @@ def graph_size(vertex_log: DataFrame, edge_log: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("k") == "v", F.col("n"))), F.lit(0)).cast("bigint").alias("vertices"),
         F.coalesce(F.max(F.when(F.col("k") == "e", F.col("n"))), F.lit(0)).cast("bigint").alias("edges"),
     )
+
+
+def likely_links(names: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(watched, name, shared, score)``: people without a link to a watched one, but with neighbours in common.
+
+    Links have neither direction nor weight.  Each shared neighbour adds
+    ``1 / ln(its links)`` to the score, so one who knows few people says more than one
+    who knows everybody.
+    """
+    pairs = edges.where("src != dst").select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("p"))
+    links = pairs.select(F.col("p.src").alias("a"), F.col("p.dst").alias("b")).distinct().checkpoint()
+    known = links.join(_names(names).withColumnRenamed("name", "a"), "a", "left_semi").select(F.col("a").alias("watched"), F.col("b").alias("between"))
+    # Only the neighbours of watched people need their links counted.
+    near = links.withColumnRenamed("a", "between").join(known.select("between").distinct(), "between", "left_semi")
+    weighed = known.join(near.groupBy("between").agg(F.count("*").alias("links")), "between")
+    reached = weighed.join(near, "between").where("b != watched").groupBy("watched", F.col("b").alias("name"))
+    found = reached.agg(F.count("*").alias("shared"), F.sum(1 / F.ln("links")).alias("score"))
+    return found.join(known.withColumnRenamed("between", "name"), ["watched", "name"], "left_anti")

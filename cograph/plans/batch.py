@@ -193,3 +193,35 @@ def batch_stats(raw: DataFrame, keys: Sequence[str] = ("seq",), distance: int =
     pairs = g.proximity_pairs(lists, keys, distance).select(zero.alias("records"), zero.alias("mentions"), F.lit(1).cast("bigint").alias("pairs"))
     both = sizes.unionByName(pairs)
     return both.agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in ("records", "mentions", "pairs")])
+
+
+def erase_people(store: GraphStore, names: DataFrame, root: str) -> tuple[GraphStore, DataFrame]:
+    """Writes the store anew at ``root`` without any trace of ``names``; the old location isn't changed.
+
+    Vertices and edges of these people are gone.  A community that was named after one
+    of them gets a new, meaningless name, the same for all its vertices.  Also returns
+    ``(name, vertices, edges, sample_edges)``: what each name lost.
+    """
+    erased = names.select("name").where("name IS NOT NULL").distinct().checkpoint()
+    renamed = erased.select("name", F.concat(F.lit("community-"), F.uuid()).alias("new_name")).checkpoint()
+
+    def without_vertices(vertices: DataFrame) -> DataFrame:
+        kept = vertices.join(erased, "name", "left_anti")
+        for column in ("community", "comm2"):
+            kept = kept.join(renamed.withColumnRenamed("name", column), column, "left")
+            kept = kept.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+        return kept
+
+    def without_edges(edges: DataFrame) -> DataFrame:
+        for end in ("src", "dst"):
+            edges = edges.join(erased.withColumnRenamed("name", end), end, "left_anti")
+        return edges
+
+    def lost(table: DataFrame, *columns: str, count: str) -> DataFrame:
+        ends = table.select(F.explode(F.array_distinct(F.array(*columns))).alias("name"))
+        return ends.join(erased, "name", "left_semi").groupBy("name").agg(F.count("*").alias(count))
+
+    report = erased.join(lost(store.vertices(), "name", count="vertices"), "name", "left")
+    report = report.join(lost(store.edges(), "src", "dst", count="edges"), "name", "left")
+    report = report.join(lost(store.sample_edges(), "src", "dst", count="sample_edges"), "name", "left").fillna(0)
+    return store.compact_to(root, without_vertices, without_edges), report

@@ -145,6 +145,12 @@ def organization_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return q.mention_lookup(table(spark, folder, "org_watchlist"), lists, g.edge_weights(g.proximity_pairs(lists)))
 
 
+def likely_links(spark: SparkSession, folder: str) -> DataFrame:
+    """People whom each watched person probably knows, judged by shared neighbours."""
+    work_root(spark)
+    return q.likely_links(watch(spark, folder), log(spark, folder, "relations"))
+
+
 def influence_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Influence of everyone in the stored graph."""
     work_root(spark)
@@ -202,6 +208,15 @@ def community_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return label_communities(spark, folder).groupBy("community").agg(F.count(F.lit(1)).alias("members"))
 
 
+def track_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored community each of the detector's continues; the ended ones are written beside the checkpoints."""
+    root = scratch_path(spark, "communities")
+    before = read_vertices(spark, folder).select("name", "community")
+    tracked = c.track_communities(before, label_communities(spark, folder)).checkpoint()
+    c.ended_communities(before, tracked).write.parquet(f"{root}/ended")
+    return tracked
+
+
 def open_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Vertex side of the unpruned, name-keyed graph."""
     store = GraphStore.over(spark, folder)
@@ -390,6 +405,12 @@ def coverage_tone(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.coverage_tone(feed_records(spark, folder, fx.DATE, fx.PERSON_MENTIONS, fx.TONE))
 
 
+def coverage_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Who is in the news more than the zipped history leads one to expect, per day."""
+    history = read_zip_lines(table(spark, folder, "gkg_archives"))
+    return coverage.coverage_surges(feed_records(spark, folder, fx.DATE, fx.PERSON_MENTIONS), history)
+
+
 # ---------------------------------------------------------------------------
 # Store writes
 # ---------------------------------------------------------------------------
@@ -407,6 +428,14 @@ def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     return compacted.edges()
 
 
+def erase_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The vertex table after erasing the watched people; the report is written beside the new store."""
+    root = scratch_path(spark, "erased")
+    kept, report = batch.erase_people(seeded_store(spark, folder, "logs"), watch(spark, folder), f"{root}/store")
+    report.write.parquet(f"{root}/report")
+    return kept.vertices()
+
+
 def _bulk_loaded(spark: SparkSession, folder: str) -> GraphStore:
     store = seeded_store(spark, folder, "bulk")
     batch.bulk_load(store, table(spark, folder, "gkg_archives"))

@@ -128,6 +128,27 @@ PERSIST_COMMUNITIES = "WITH" + _VERTICES + """
 SELECT v.name, coalesce(l.community, v.name) AS community, v.comm2, true AS fullrun
 FROM v LEFT JOIN community_labels l ON l.id = v.name"""
 
+LIKELY_LINKS = """
+WITH l AS (SELECT src AS a, dst AS b FROM relations WHERE src <> dst UNION SELECT dst, src FROM relations WHERE src <> dst),
+d AS (SELECT a, count(*) AS n FROM l GROUP BY a)
+SELECT x.a AS watched, y.b AS name, count(*) AS shared, sum(1 / ln(d.n)) AS score
+FROM l x JOIN l y ON y.a = x.b JOIN d ON d.a = x.b
+WHERE x.a IN (SELECT name FROM watchlist) AND y.b <> x.a
+  AND NOT EXISTS (SELECT 1 FROM l WHERE l.a = x.a AND l.b = y.b)
+GROUP BY 1, 2"""
+
+TRACK_COMMUNITIES = "WITH" + _VERTICES + """,
+p AS (SELECT v.community AS o, coalesce(l.community, v.name) AS c FROM v LEFT JOIN community_labels l ON l.id = v.name),
+o AS (SELECT o, count(*) AS n FROM p WHERE o IS NOT NULL GROUP BY o),
+c AS (SELECT c, count(*) AS n FROM p GROUP BY c),
+s AS (SELECT c, o, count(*) AS both, count(*) / (any_value(c.n) + any_value(o.n) - count(*)) AS overlap, any_value(o.n) AS n
+      FROM p JOIN o USING (o) JOIN c USING (c) GROUP BY c, o),
+r AS (SELECT *, row_number() OVER (PARTITION BY c ORDER BY overlap DESC, o) AS of_new,
+             row_number() OVER (PARTITION BY o ORDER BY overlap DESC, c) AS of_old FROM s)
+SELECT c.c AS community, c.n AS members, r.o AS previous, coalesce(r.overlap, 0) AS overlap,
+       c.n - coalesce(r.both, 0) AS joined, coalesce(r.n - r.both, 0) AS departed, coalesce(r.of_old = 1, false) AS continues
+FROM c LEFT JOIN r ON r.c = c.c AND r.of_new = 1"""
+
 # -- records ------------------------------------------------------------------
 
 PROJECT_FIELDS = "WITH" + _RECORDS + """
@@ -536,6 +557,8 @@ ORACLES: dict[str, str] = {
     "limit_edges": LIMIT_EDGES,
     "write_edge_sample": LIMIT_EDGES,
     "endpoint_vertices": ENDPOINT_VERTICES,
+    "likely_links": LIKELY_LINKS,
+    "track_communities": TRACK_COMMUNITIES,
     "label_communities": LABEL_COMMUNITIES,
     "community_sizes": COMMUNITY_SIZES,
     "persist_communities": PERSIST_COMMUNITIES,

@@ -26,7 +26,7 @@ batch and moves a start marker, which hides older sample batches from reads.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -175,6 +175,10 @@ def read_log(spark: SparkSession, path: str, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+#: What makes one table of another.
+Change = Callable[[DataFrame], DataFrame]
+
+
 class GraphStore:
     """A graph store rooted at ``root`` (any Hadoop-compatible path).
 
@@ -438,14 +442,16 @@ class GraphStore:
 
     # -- compaction --------------------------------------------------------
 
-    def compact_to(self, root: str) -> "GraphStore":
+    def compact_to(self, root: str, vertices: Change = lambda v: v, edges: Change = lambda e: e) -> "GraphStore":
         """Writes each resolved table as one batch of a new store at ``root``, under an id above all others.
 
         The original logs are not changed.  Reading a compacted table gives the same
         resolved rows as reading the original, without batches that were begun but
         not finished.  Stop the store's streams first; they can then go on at the new
         location with their own checkpoints, where a micro-batch that they repeat is
-        skipped if it is contained and written anew if it isn't.
+        skipped if it is contained and written anew if it isn't.  ``vertices`` and
+        ``edges`` may change the resolved tables on the way; both edge tables pass
+        through ``edges``.
         """
         unwritten = self.unwritten_batches()
         bid = self.max_batch_id() + 1
@@ -456,8 +462,8 @@ class GraphStore:
         target = GraphStore(self.spark, root)
         origin = self.spark.createDataFrame([(bid, unwritten)], ORIGIN_SCHEMA)
         origin.coalesce(1).write.mode("overwrite").parquet(target._meta("origin"))
-        target.write_vertices(resolve_vertices(finished("entities")), bid)
-        target.write_edges(resolve_edges(finished("relations")), bid)
-        target.overwrite_sample(resolve_edges(finished("sample_relations")), bid)
+        target.write_vertices(vertices(resolve_vertices(finished("entities"))), bid)
+        target.write_edges(edges(resolve_edges(finished("relations"))), bid)
+        target.overwrite_sample(edges(resolve_edges(finished("sample_relations"))), bid)
         target.create_tables()
         return target

@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from cograph.operators import copies, coverage, distances, influence, lookups, variants
+from cograph.operators import communities, copies, coverage, distances, influence, lookups, variants
 from cograph.operators import graph as g
+from cograph.plans import batch
+from cograph.sources.store import GraphStore
 
 EDGES = "src string, dst string, weight bigint"
 VERTICES = "name string, community string, comm2 string, fullrun boolean, batch_id bigint"
@@ -157,3 +159,47 @@ def test_chains_of_copies_leave_their_earliest_article(spark):
     assert sum(i < 13 for i in kept) < 7
     named = {r.doc_id: r.kept_id for r in copies.article_copies(docs).collect()}
     assert set(named) == set(range(25)) and set(named.values()) == set(kept)
+
+
+def test_surges_compare_a_day_with_the_history(spark):
+    history = [line("20260101000000", persons="A,0;A,9"), line("20260102000000", persons="B,0"), line("20260102000000"), line("20260103000000"), line("no date", persons="C,0")]
+    rows = [line("20260301000000", persons="A,0;A,5;C,9"), line("20260301000000", persons="A,0"), line("20260301000000"), line("20260302000000", persons="bad;B,1"), line("", persons="A,0")]
+    for copies_of_history in (1, 3):
+        past = spark.createDataFrame([(v,) for v in history * copies_of_history], "value string")
+        feed = spark.createDataFrame([(v,) for v in rows], "value string")
+        got = {(r.name, str(r.day)): (r.records, r.expected, r.lift) for r in coverage.coverage_surges(feed, past).collect()}
+        assert got == {("A", "2026-03-01"): (2, 0.75, 2 / 0.75), ("C", "2026-03-01"): (1, 0, None), ("B", "2026-03-02"): (1, 0.25, 4)}
+    got = coverage.coverage_surges(feed, past.limit(0)).collect()
+    assert len(got) == 3 and all(r.expected == 0 and r.lift is None for r in got)
+
+
+def test_likely_links_share_neighbours(spark):
+    edges = spark.createDataFrame([("A", "B", 1), ("C", "B", 5), ("B", "C", 2), ("A", "A", 1)], EDGES)
+    names = spark.createDataFrame([("A",), ("A",), ("B",), ("nobody",)], "name string")
+    assert [(r.watched, r.name, r.shared, round(r.score, 4)) for r in lookups.likely_links(names, edges).collect()] == [("A", "C", 1, 1.4427)]
+
+
+def test_communities_under_other_names_continue(spark):
+    before = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y"), ("d", "z"), ("e", None)], "name string, community string")
+    after = spark.createDataFrame([("a", "1"), ("b", "1"), ("c", "2"), ("d", "2"), ("e", "3")], "name string, community string")
+    tracked = communities.track_communities(before, after)
+    assert sorted(tuple(r) for r in tracked.collect()) == [("1", 2, "x", 1.0, 0, 0, True), ("2", 2, "y", 0.5, 1, 0, True), ("3", 1, None, 0.0, 1, 0, False)]
+    assert [tuple(r) for r in communities.ended_communities(before, tracked).collect()] == [("z", 1)]
+
+
+def test_erased_people_leave_no_trace(spark, scratch):
+    store = GraphStore(spark, f"{scratch}/old")
+    store.write_vertices(spark.createDataFrame([("A", "A", None), ("B", "A", "A"), ("C", "A", "B"), ("D", None, "A")], "name string, community string, comm2 string"), 1)
+    store.write_vertices(spark.createDataFrame([("C", "B")], "name string, community string"), 2)
+    store.write_edges(spark.createDataFrame([("A", "B", 1), ("B", "C", 2), ("A", "A", 1)], EDGES), 2)
+    store.write_edges(spark.createDataFrame([("B", "C", 3)], EDGES), 3)
+    store.overwrite_sample(spark.createDataFrame([("A", "B", 1), ("C", "D", 1)], EDGES), 4)
+    names = spark.createDataFrame([("A",), ("A",), ("nobody",), (None,)], "name string")
+    kept, report = batch.erase_people(store, names, f"{scratch}/new")
+    rows = {r.name: r for r in kept.vertices().collect()}
+    assert set(rows) == {"B", "C", "D"} and rows["C"].community == "B" and rows["C"].comm2 == "B" and rows["D"].community is None
+    assert rows["B"].comm2 == rows["D"].comm2 and not {rows["B"].comm2, rows["B"].community} & {"A", "B", "C", "D", None}
+    assert [tuple(r) for r in kept.edges().select("src", "dst", "weight").collect()] == [("B", "C", 5)]
+    assert [(r.src, r.dst) for r in kept.sample_edges().collect()] == [("C", "D")]
+    assert sorted(tuple(r) for r in report.collect()) == [("A", 1, 2, 1), ("nobody", 0, 0, 0)]
+    assert store.vertices().count() == 4
