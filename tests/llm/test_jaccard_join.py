@@ -69,6 +69,16 @@ def test_shared_parts_are_found_across_small_batches(spark):
     assert sets and all(len(s) > 1 and min(s) == leader for (_, leader), s in sets.items())
 
 
+def test_texts_that_share_few_shingles_are_not_compared(spark):
+    draw = random.Random(5)
+    common = [" ".join(f"c{i}{j}" for j in range(9)) for i in range(30)]
+    texts = [" ".join(draw.choice(common) if j % 8 == 0 else f"own{i}x{j}" for j in range(900)) for i in range(20)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, texts[3] + " end"]], "text string")
+    assert {r.set_id for r in jaccard_join._shared_parts(docs, 5, 80).collect()} == {
+        r.set_id for r in jaccard_join.summaries(docs.withColumn("doc_id", F.lit(1)).where(F.col("text").startswith(texts[3])), 5).collect()
+    }
+
+
 def test_long_chains_are_one_component(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (103, 101), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
