@@ -40,6 +40,8 @@ def influence_ranks(vertices: DataFrame, edges: DataFrame, damping: float = DAMP
     # A walk that never started anew would visit vertices by their strength; a step then is zero.
     state = linked.select("name", F.lit(1 / (1 - damping)).alias("x"), F.lit(0.0).alias("step")).checkpoint()
     count = state.count()
+    # Every round joins these tables again; as broadcasts, each time they would pass through Spark's driver.
+    shares = shares.hint("merge")
     last, factor = None, 0.0
     while count:
         passed = state.join(shares, state["name"] == shares["a"]).groupBy("b").agg(F.sum(F.col("x") * F.col("share")).alias("passed"))
@@ -47,7 +49,7 @@ def influence_ranks(vertices: DataFrame, edges: DataFrame, damping: float = DAMP
         last, factor = factor, damping if last is None else 1 / (2 / damping - factor)
         # The first step is the plain one.
         step = off if last == 0.0 else factor * last * F.col("step") + 2 * factor / damping * off
-        moved = state.join(passed, state["name"] == passed["b"]).select("name", "x", step.alias("step"), F.abs(off).alias("off")).checkpoint()
+        moved = state.join(passed.hint("merge"), state["name"] == passed["b"]).select("name", "x", step.alias("step"), F.abs(off).alias("off")).checkpoint()
         if moved.agg(F.max("off")).first()[0] <= tolerance:
             break
         state = moved.select("name", (F.col("x") + F.col("step")).alias("x"), "step")
