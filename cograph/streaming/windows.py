@@ -19,6 +19,10 @@ from cograph.operators import graph as g
 from cograph.streaming.updates import run_stream
 
 
+#: Increments, about, that one task sums; sliding windows make several rows of each.
+TASK_INCREMENTS = 100_000
+
+
 def _edges_with_time(records: DataFrame, time_col: str, distance: int) -> DataFrame:
     lists = g.mention_lists(records, ("seq", time_col), on_error="drop")
     pairs = g.proximity_pairs(lists, ("seq", time_col), distance)
@@ -130,4 +134,9 @@ def run_to_table(
     run_stream(stream, write, checkpoint, trigger)
     increments = spark.read.schema(counted.schema).parquet(path)
     keys = [c for c in counted.columns if c != value]
+    # Dealt out by what is counted, not by time, a table needs no other shuffle for its sliding windows.
+    counted_by = [c for c in keys if c not in ("window_start", "window_end")]
+    if counted_by:
+        tasks = max(spark.sparkContext.defaultParallelism, -(-increments.count() // TASK_INCREMENTS))
+        increments = increments.repartition(tasks, *counted_by)
     return increments.groupBy(*keys).agg(F.sum(value).alias(value))

@@ -241,3 +241,12 @@ def test_streams_and_jobs_take_turns_on_one_store(spark, scratch):
     run(1)
     got = {(r.src, r.dst): r.weight for r in store.edges().collect()}
     assert got == {("A", "B"): 2, ("N0", "O"): 1, ("N1", "O"): 1, ("N2", "O"): 1, ("C", "D"): 1, ("C", "E"): 1}
+
+
+def test_increments_are_summed_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(w, "TASK_INCREMENTS", 10)
+    feed = queries.feed_stream(spark, folder("sf0.001"))
+    panes = w.run_to_table(feed, w.pane_edges, "weight", scratch + "/panes", scratch + "/checkpoint")
+    rows = spark.read.parquet(scratch + "/panes").count()
+    assert rows > 100 and panes.rdd.getNumPartitions() == -(-rows // 10)
+    assert panes.count() == panes.select("window_start", "src", "dst").distinct().count()
