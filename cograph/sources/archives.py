@@ -9,15 +9,13 @@ Input is any DataFrame with ``path`` and ``content`` (binary) columns: a table
 of archives, or ``spark.read.format("binaryFile")`` over a glob of zip files.
 
 Memory per Python worker is bounded: an Arrow batch never spans partitions,
-and a partition of either input holds about ``spark.sql.files.maxPartitionBytes``
-of compressed archives at most; ``spark.sql.execution.arrow.maxRecordsPerBatch``
-(small in :data:`cograph.session.SETTINGS`) cuts it further.  One archive is
-expanded at a time and lines leave in batches of :data:`BATCH_LINES`.
+and a partition holds about :data:`TASK_BYTES` of compressed archives.  One archive
+is expanded at a time, and lines leave in batches of :data:`BATCH_LINES` or about
+:data:`BATCH_BYTES`.
 """
 
 from __future__ import annotations
 
-import io
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -26,6 +24,7 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The decoder runs in Python workers; shipping this module's functions by
 # value means executors need pyarrow but not this package installed.
@@ -37,6 +36,10 @@ _ARROW_SCHEMA = pa.schema(
 )
 #: Lines per Arrow batch handed back to Spark.
 BATCH_LINES = 8192
+#: Bytes of text after which a batch is handed back, however few its lines are.
+BATCH_BYTES = 4 << 20
+#: Compressed archives, about, that one task expands.
+TASK_BYTES = 16 << 20
 
 
 def entry_lines(entry: BinaryIO) -> Iterator[str]:
@@ -54,6 +57,7 @@ def entry_lines(entry: BinaryIO) -> Iterator[str]:
 
 def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cols: dict[str, list] = {"path": [], "entry": [], "line_no": [], "value": []}
+    held = 0
 
     def flush() -> pa.RecordBatch:
         batch = pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
@@ -65,10 +69,10 @@ def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            blob = contents[i].as_py()
-            if blob is None:
+            if not contents[i].is_valid:
                 continue
-            with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+            # The archive is read where it lies in the batch.
+            with zipfile.ZipFile(pa.BufferReader(contents[i].as_buffer())) as zf:
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
@@ -78,21 +82,23 @@ def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                             cols["entry"].append(info.filename)
                             cols["line_no"].append(n)
                             cols["value"].append(line)
-                            if len(cols["value"]) >= BATCH_LINES:
+                            held += len(line)
+                            if len(cols["value"]) >= BATCH_LINES or held >= BATCH_BYTES:
                                 yield flush()
+                                held = 0
     if cols["value"]:
         yield flush()
 
 
 def spread(archives: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Archives over at least ``min_partitions`` tasks (default: the cluster's cores).
+    """Archives over at least ``min_partitions`` tasks (default: the cluster's cores), each with about :data:`TASK_BYTES`.
 
     A small archive table may be one file and so one task; moving its
     compressed bytes is cheap and lets every core unzip and parse.  A table
-    that already has enough partitions is left alone, so large loads never
-    pay for an extra shuffle.
+    that already has enough partitions is left alone.
     """
-    want = min_partitions or archives.sparkSession.sparkContext.defaultParallelism
+    size = archives.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    want = max(min_partitions or archives.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
     if archives.rdd.getNumPartitions() >= want:
         return archives
     return archives.repartition(want)

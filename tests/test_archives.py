@@ -5,11 +5,13 @@ from __future__ import annotations
 import io
 import zipfile
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cograph.operators import graph as g
 from cograph.plans import batch
+from cograph.sources import archives
 from cograph.sources.archives import entry_lines, read_zip_lines
 from cograph.sources.store import GraphStore
 
@@ -84,3 +86,16 @@ def test_zip_round_trip(spark, entries):
     archives = spark.createDataFrame([("x.zip", _zip(files))], "path string, content binary")
     got = sorted((r.entry, r.line_no, r.value) for r in read_zip_lines(archives).collect())
     assert got == sorted(expected)
+
+
+def test_archives_are_dealt_out_by_their_bytes_and_lines_leave_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(archives, "TASK_BYTES", 1000)
+    table = spark.range(30).selectExpr("cast(id as string) AS path", "cast(repeat('x', 300) as binary) AS content")
+    assert archives.spread(table.coalesce(1), 2).rdd.getNumPartitions() == 9
+
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("long.csv", "\n".join(["y" * 1_000_000] * 12))
+    batch = pa.RecordBatch.from_pydict({"path": ["a"], "content": [packed.getvalue()]})
+    sizes = [b.num_rows for b in archives._unzip_batches(iter([batch]))]
+    assert sum(sizes) == 12 and max(sizes) <= 5
