@@ -69,6 +69,13 @@ def test_shared_parts_are_found_across_small_batches(spark):
     assert sets and all(len(s) > 1 and min(s) == leader for (_, leader), s in sets.items())
 
 
+def test_sketch_rows_do_not_multiply_with_the_lots(spark):
+    docs = spark.createDataFrame([(" ".join(f"w{i}x{j}" for j in range(80)),) for i in range(300)], "text string").coalesce(1)
+    few, many = (jaccard_join._dealt_parts(docs, 5, 80, lots) for lots in (4, 40))
+    assert few.count() == 4 and many.count() == 40
+    assert few.agg(F.sum(F.size("high"))).first() == many.agg(F.sum(F.size("high"))).first()
+
+
 def test_texts_that_share_few_shingles_are_not_compared(spark):
     draw = random.Random(5)
     common = [" ".join(f"c{i}{j}" for j in range(9)) for i in range(30)]
@@ -85,6 +92,13 @@ def test_long_chains_are_one_component(spark):
     assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100, 103: 100}
 
 
+def test_components_meet_across_tasks(spark, monkeypatch):
+    monkeypatch.setitem(components.__globals__, "TASK_LINKS", 20)
+    links = [(i, i + 5) for i in range(200)] + [(500 + i, 501 + i) for i in range(0, 40, 2)]
+    got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long").repartition(9)).collect()}
+    assert got == {i: i % 5 for i in range(205)} | {i: i - i % 2 for i in range(500, 540)}
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(5, text, 1), (3, text, 2), (4, text + " end", 3), (8, "something else", 4), (9, None, 5), (10, "", 6), (None, "alone here", 7)]
