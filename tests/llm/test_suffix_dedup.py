@@ -1,8 +1,10 @@
 """Repeated strings against a scan that remembers every string."""
 
+import os
 import random
 
 from cograph.llm import suffix_dedup
+from cograph.sources.store import work_root
 
 
 def scan(rows, length):
@@ -64,3 +66,17 @@ def test_a_phrase_in_many_surroundings_is_not_held_in_one_task(spark, monkeypatc
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_dedup.remove_repeated_strings(docs).collect())
     assert got == scan(rows, 100)
+
+
+def test_pieces_of_usual_groups_are_not_stored(spark):
+    def stored():
+        root = work_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names)
+
+    draw = random.Random(8)
+    texts = ["".join(draw.choices("abcdefghijklmnop", k=4000)) for _ in range(60)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, "x" + t[7:]) for i, t in enumerate(texts)]
+    before = stored()
+    found = suffix_dedup.repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(range(100, 160))
+    assert stored() - before < 4000 * 60 / 2
