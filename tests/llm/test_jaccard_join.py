@@ -70,10 +70,15 @@ def test_shared_parts_are_found_across_small_batches(spark):
 
 
 def test_sketch_rows_do_not_multiply_with_the_lots(spark):
-    docs = spark.createDataFrame([(" ".join(f"w{i}x{j}" for j in range(80)),) for i in range(300)], "text string").coalesce(1)
-    few, many = (jaccard_join._dealt_parts(docs, 5, 80, lots) for lots in (4, 40))
-    assert few.count() == 4 and many.count() == 40
-    assert few.agg(F.sum(F.size("high"))).first() == many.agg(F.sum(F.size("high"))).first()
+    docs = spark.createDataFrame([(" ".join(f"w{i}x{j}" for j in range(80)),) for i in range(300)], "text string").repartition(1)
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "10000")
+    try:
+        found = [jaccard_join._dealt_parts(docs, 5, 80, lots).agg(F.count("*"), F.sum(F.size("high"))).first() for lots in (4, 40)]
+    finally:
+        spark.conf.set(limit, usual)
+    assert [f[0] for f in found] == [4, 40] and found[0][1] == found[1][1]
 
 
 def test_texts_that_share_few_shingles_are_not_compared(spark):
