@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+
 from cograph.llm import suffix_dedup
 from cograph.sources.store import work_root
 
@@ -40,6 +42,8 @@ def test_shards_merge_to_the_same_intervals():
     pieces = ["".join(draw.choices("ab", k=draw.randint(5, 40))).encode() for _ in range(40)]
     joined = b"\xff".join(pieces) + b"\xff"
     place, interval = suffix_dedup.merged_intervals(pieces, length=6, shard=100)
+    alone, same = suffix_dedup.merged_intervals(pieces, length=6)
+    assert len(set(zip(interval[np.argsort(place)], same[np.argsort(alone)]))) == len(set(interval)) == len(set(same))
     heads = {}
     for p, i in zip(place, interval):
         head = joined[p : p + 6]
@@ -80,3 +84,29 @@ def test_pieces_of_usual_groups_are_not_stored(spark):
     found = suffix_dedup.repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in found} == set(range(100, 160))
     assert stored() - before < 4000 * 60 / 2
+
+
+def test_rows_grow_with_the_texts_when_groups_outgrow_a_task(spark, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+    draw = random.Random(10)
+    phrases = ["".join(draw.choices("abcdé", k=30)) for _ in range(5)]
+    rows = [(i, "".join(draw.choices("efgh", k=90)) + phrases[i % 5] + "".join(draw.choices("efgh", k=90))) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = type(docs).mapInArrow
+
+    def counted(self, run, schema):
+        def counting(batches):
+            for batch in run(batches):
+                made.add(len(batch))
+                yield batch
+
+        return plain(self, counting, schema)
+
+    def rows_made(n):
+        before = made.value
+        suffix_dedup.repeated_strings(docs.where(f"doc_id < {n}")).collect()
+        return made.value - before
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    monkeypatch.setattr(suffix_dedup, "MERGED", 200 * 50)
+    assert rows_made(500) < 2 * 5 * rows_made(100)
